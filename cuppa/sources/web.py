@@ -34,15 +34,22 @@ def _value(headers: str, values: Column, name: str) -> Column:
     return F.get(values, (idx - 1).cast("int"))["value"]
 
 
-def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str, str]) -> DataFrame:
+def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str, str],
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Explode report rows and pick values by header name.
 
     ``dimensions`` and ``metrics`` map output column to header name; values stay
-    text. ``date`` (from the ``date`` dimension, else the range start) is added.
+    text. ``date`` (from the ``date`` dimension, else the range start) is added,
+    as are the page columns named in ``keep`` and, when ``keep`` is given, the
+    row's position ``pos`` within its page.
     """
+    exploded = F.posexplode("rows").alias("pos", "_r") if keep else F.explode("rows").alias("_r")
     rows = pages.select("property_id", "start_date", "fetched_at", "dimension_headers",
-                        "metric_headers", F.explode("rows").alias("_r"))
-    cols = [F.col("property_id"), F.col("fetched_at"),
+                        "metric_headers", *[c for c in keep if c not in ("property_id", "start_date",
+                                                                         "fetched_at")], exploded)
+    cols = [*[F.col(c) for c in keep if c not in ("property_id", "fetched_at")],
+            *([F.col("pos")] if keep else [])]
+    cols += [F.col("property_id"), F.col("fetched_at"),
             report_date(_value("dimension_headers", F.col("_r.dimension_values"), "date"),
                         F.col("start_date")).alias("date")]
     cols += [_value("dimension_headers", F.col("_r.dimension_values"), h).alias(c)
