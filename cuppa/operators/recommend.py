@@ -6,7 +6,7 @@ already-aggregated inputs, so they cost one pass over a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import contains_any_ci
@@ -82,9 +82,14 @@ def product_actions(top_products_df: DataFrame) -> DataFrame:
 def content_recommendations(page_performance_df: DataFrame, search_term_value_df: DataFrame,
                             strong: int = 3, weak: int = 3, opportunities: int = 5) -> DataFrame:
     """Strong and needs-work product pages (first and last three of the top list),
-    rewrite priority by score, and the best search terms as opportunities."""
-    pages = page_performance_df.filter(F.col("section") == "product")
-    n = pages.select(F.max("rank")).scalar()
+    rewrite priority by score, and the best search terms as opportunities.
+
+    The page input is a top list (at most ten rows per section), so its
+    length is taken with a whole-table window over those few rows.
+    """
+    pages = page_performance_df.filter(F.col("section") == "product") \
+        .withColumn("_n", F.max("rank").over(Window.partitionBy()))
+    n = F.col("_n")
     priority = F.when(F.col("score") < 50, "high").when(F.col("score") < 70, "medium")
     kinds = F.array_compact(F.array(F.when(F.col("rank") <= strong, F.lit("strong")),
                                     F.when(F.col("rank") > n - weak, F.lit("needs_work"))))

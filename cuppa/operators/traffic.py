@@ -1,15 +1,15 @@
 """Web traffic: sources, revenue per session, funnel stages, engagement, correlation.
 
 Inputs are the decoded web tables of :mod:`cuppa.sources.web` (one row per
-property, date and source / page / search term). Whole-table figures such as
-the best source's sessions or all sessions are attached with scalar
-subqueries: Spark evaluates them once and inlines the value, so no row is
-paired with anything and no window has to gather a whole table in one task.
+property, date and source / page / search term). Figures relative to all
+sources (the best source's sessions, all sessions) are taken over the
+per-source aggregate, which holds one row per traffic source: a whole-table
+window there gathers only that short list in one task, never raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import (zero_money, MONEY, contains_any_ci, filter_range, ranked, ratio,
@@ -21,6 +21,11 @@ NOT_SET = "(not set)"
 SOURCE_FAMILIES = ["direct", "instagram", "google"]
 
 
+def over_sources(agg: Column) -> Column:
+    """``agg`` over every row of a per-source aggregate (one row per source)."""
+    return agg.over(Window.partitionBy())
+
+
 def _money_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), zero_money()).cast(MONEY)
 
@@ -113,10 +118,10 @@ def top_efficient_sources(source_revenue_df: DataFrame, k: int = 3, min_sessions
 
 def top_source_share(source_revenue_df: DataFrame, k: int = 5) -> DataFrame:
     """Top k sources by sessions with each one's share of all sessions."""
-    total = source_revenue_df.select(F.sum("sessions")).scalar()
-    top = ranked(source_revenue_df, [F.col("sessions").desc(), F.col("source").asc()], k=k)
+    with_total = source_revenue_df.withColumn("_total", over_sources(F.sum("sessions")))
+    top = ranked(with_total, [F.col("sessions").desc(), F.col("source").asc()], k=k)
     return top.select(F.col("rank").cast("int"), "source", "sessions",
-                      F.when(total != 0, ratio(F.col("sessions") * 100, total)).alias("share_pct"))
+                      F.when(F.col("_total") != 0, ratio(F.col("sessions") * 100, "_total")).alias("share_pct"))
 
 
 # ---------------------------------------------------------------- daily
@@ -185,10 +190,11 @@ def web_summary(web_source: DataFrame, web_page: DataFrame, start=None, end=None
     per = w.groupBy("source").agg(*aggs).select(
         "*", F.lit(None).cast("double").alias("mean_duration"), F.lit(None).cast("double").alias("mean_bounce"))
     p = filter_range(web_page, "date", start, end)
+    page_means = p.select(F.struct(F.avg("average_session_duration").alias("d"),
+                                   F.avg("bounce_rate").alias("b"))).scalar()
     overall = w.agg(*aggs).select(
         F.lit(None).cast("string").alias("source"), "*",
-        p.select(F.avg("average_session_duration")).scalar().alias("mean_duration"),
-        p.select(F.avg("bounce_rate")).scalar().alias("mean_bounce"))
+        page_means["d"].alias("mean_duration"), page_means["b"].alias("mean_bounce"))
     return per.unionByName(overall)
 
 
@@ -232,9 +238,8 @@ def source_engagement(web_source: DataFrame, web_page: DataFrame, web_search: Da
     means = merged_page_means(web_source, web_page, web_search, start, end)
     per = s.join(means, s["source"].eqNullSafe(means["source"]), "left").select(
         s["source"], "sessions", "mean_duration", "mean_bounce")
-    big_s = per.select(F.max("sessions")).scalar()
-    big_d = per.select(F.max("mean_duration")).scalar()
-    small_b = per.select(F.min("mean_bounce")).scalar()
+    big_s, big_d = over_sources(F.max("sessions")), over_sources(F.max("mean_duration"))
+    small_b = over_sources(F.min("mean_bounce"))
     score = (0.4 * ratio("sessions", big_s) + 0.4 * ratio("mean_duration", big_d)
              + 0.2 * ratio(100 - F.col("mean_bounce"), 100 - small_b))
     return per.withColumn("score", F.coalesce(score, F.lit(0.0)))

@@ -11,6 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType, FloatType,
+                               IntegerType, LongType, ShortType, TimestampNTZType, TimestampType)
+
+
+def _fixed_width(t: DataType) -> bool:
+    if isinstance(t, DecimalType):
+        return t.precision <= 18
+    return isinstance(t, (BooleanType, DateType, DoubleType, FloatType, IntegerType, LongType, ShortType,
+                          TimestampType, TimestampNTZType))
 
 
 def latest_by_key(df: DataFrame, keys: list[str], columns: list[str] | None = None,
@@ -23,6 +32,12 @@ def latest_by_key(df: DataFrame, keys: list[str], columns: list[str] | None = No
     when a feed does not promise that such rows are copies.
     """
     keep = [c for c in (columns or df.columns) if c not in keys and c != ts]
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    if not deterministic and all(_fixed_width(types[c]) for c in keep):
+        # Fixed-width values keep the aggregation buffer in Spark's hash table
+        # (no sort). Ties on ``ts`` are copies, so per-column picks agree.
+        out = df.groupBy(*keys).agg(F.max(ts).alias(ts), *[F.max_by(c, ts).alias(c) for c in keep])
+        return out.select(*keys, ts, *keep)
     if deterministic:
         best = F.max(F.struct(F.col(ts).alias(ts), *[F.col(c) for c in keep])).alias("_v")
     else:

@@ -29,10 +29,10 @@ def current_order_totals(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> Da
     Only the four columns needed by the sales jobs are carried through the
     shuffle, so the nested line items are never read for them.
     """
-    cur = current_orders(shop_orders, ["created_at", "total_price"])
-    ts = instant("created_at")
-    return cur.select("id", ts.alias("created_at"), local_date(ts, zone).alias("business_date"),
-                      money("total_price").alias("total_price"))
+    parsed = shop_orders.select("id", "fetched_at", instant("created_at").alias("created_at"),
+                                money("total_price").alias("total_price"))
+    cur = latest_by_key(parsed, ["id"], ["created_at", "total_price"])
+    return cur.select("id", "created_at", local_date("created_at", zone).alias("business_date"), "total_price")
 
 
 def order_lines(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -29,9 +29,9 @@ def latest_report_pages(web_reports: DataFrame, kind: str) -> DataFrame:
     return pages.join(newest, RANGE_KEYS + ["fetched_at"], "left_semi").dropDuplicates(["id"])
 
 
-def _value(headers: str, values: Column, name: str) -> Column:
-    idx = F.array_position(F.transform(headers, lambda h: h["name"]), F.lit(name))
-    return F.get(values, (idx - 1).cast("int"))["value"]
+def _position(headers: str, name: str) -> Column:
+    """0-based position of header ``name`` in a page's header list (-1 when absent)."""
+    return (F.array_position(F.transform(headers, lambda h: h["name"]), F.lit(name)) - 1).cast("int")
 
 
 def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str, str],
@@ -41,21 +41,26 @@ def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str,
     ``dimensions`` and ``metrics`` map output column to header name; values stay
     text. ``date`` (from the ``date`` dimension, else the range start) is added,
     as are the page columns named in ``keep`` and, when ``keep`` is given, the
-    row's position ``pos`` within its page.
+    row's position ``pos`` within its page. Header positions are resolved once
+    per page, before the explode, so each row only does indexed lookups.
     """
+    dims = {"date": "date", **dimensions}
+    positions = [_position("dimension_headers", h).alias(f"_d_{c}") for c, h in dims.items()]
+    positions += [_position("metric_headers", h).alias(f"_m_{c}") for c, h in metrics.items()]
+    extra = [c for c in keep if c not in ("property_id", "start_date", "fetched_at")]
     exploded = F.posexplode("rows").alias("pos", "_r") if keep else F.explode("rows").alias("_r")
-    rows = pages.select("property_id", "start_date", "fetched_at", "dimension_headers",
-                        "metric_headers", *[c for c in keep if c not in ("property_id", "start_date",
-                                                                         "fetched_at")], exploded)
+    rows = pages.select("property_id", "start_date", "fetched_at", *extra, *positions, exploded)
+
+    def value(kind: str, c: str) -> Column:
+        values = "_r.dimension_values" if kind == "d" else "_r.metric_values"
+        return F.get(F.col(values), F.col(f"_{kind}_{c}"))["value"]
+
     cols = [*[F.col(c) for c in keep if c not in ("property_id", "fetched_at")],
             *([F.col("pos")] if keep else [])]
     cols += [F.col("property_id"), F.col("fetched_at"),
-            report_date(_value("dimension_headers", F.col("_r.dimension_values"), "date"),
-                        F.col("start_date")).alias("date")]
-    cols += [_value("dimension_headers", F.col("_r.dimension_values"), h).alias(c)
-             for c, h in dimensions.items()]
-    cols += [_value("metric_headers", F.col("_r.metric_values"), h).alias(c)
-             for c, h in metrics.items()]
+             report_date(value("d", "date"), F.col("start_date")).alias("date")]
+    cols += [value("d", c).alias(c) for c in dimensions]
+    cols += [value("m", c).alias(c) for c in metrics]
     return rows.select(*cols)
 
 
