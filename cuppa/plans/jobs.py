@@ -38,6 +38,12 @@ def load_product_snapshot_history(spark: SparkSession, base_dir: str) -> DataFra
     return _cat(spark, base_dir).product_history
 
 
+def product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price, stock and status change of each product between consecutive fetches."""
+    from cuppa.sources.products import product_changes as changes
+    return changes(_cat(spark, base_dir).product_history)
+
+
 def load_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current version of every in-store payment, flattened to 31 typed columns."""
     return _cat(spark, base_dir).payments

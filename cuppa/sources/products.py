@@ -61,3 +61,29 @@ def product_snapshot_history(shop_products: DataFrame) -> DataFrame:
         stock.alias("total_inventory"),
         F.col("_newest").isNotNull().alias("is_newest"),
     )
+
+
+def product_changes(history: DataFrame) -> DataFrame:
+    """Price, stock and status change of each product between consecutive fetches.
+
+    ``history`` is :func:`product_snapshot_history`. Each version is compared
+    with the same product's previous fetch (NULL previous values for the first
+    one). The window is per product id, and a product has only as many rows as
+    there were catalogue fetches.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("id").orderBy("fetched_at")
+
+    def prev(c):
+        return F.lag(c).over(w)
+
+    return history.select(
+        "id", "fetched_at", prev("fetched_at").alias("previous_fetched_at"), "title", "status",
+        prev("status").alias("previous_status"),
+        "min_variant_price", prev("min_variant_price").alias("previous_min_variant_price"),
+        (F.col("min_variant_price") - prev("min_variant_price")).cast("decimal(18,2)").alias("min_price_change"),
+        "max_variant_price", prev("max_variant_price").alias("previous_max_variant_price"),
+        (F.col("max_variant_price") - prev("max_variant_price")).cast("decimal(18,2)").alias("max_price_change"),
+        "total_inventory", prev("total_inventory").alias("previous_inventory"),
+        (F.col("total_inventory") - prev("total_inventory")).alias("inventory_change"),
+        "variant_count", prev("variant_count").alias("previous_variant_count"))

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cuppa.sources import ads, orders, payments, web
-from tests.rows import ad, frame, line, order, payment, report
+from tests.rows import ad, frame, line, order, payment, report, ts
 
 
 def test_order_lines_keep_newest_fetch_and_empty_orders(spark):
@@ -124,3 +124,24 @@ def test_report_date_formats(spark):
                                 (None, "2024-01-05")], "v string, s string")
     got = [r.d for r in df.select(report_date("v", "s").alias("d")).collect()]
     assert got == [date(2024, 2, 29), date(2024, 2, 29), date(2024, 1, 1), date(2024, 1, 5)]
+
+
+def test_product_changes_between_fetches(spark):
+    from cuppa.sources.products import product_changes, product_snapshot_history
+
+    def product(fetched, price, stock, status="active"):
+        # made-up catalogue rows for the test
+        return {"id": 7, "title": "ケニア", "body_html": None, "vendor": "v", "product_type": "beans", "tags": "",
+                "status": status, "created_at": "2024-01-01T00:00:00+09:00", "updated_at": "2024-01-01T00:00:00+09:00",
+                "published_at": None, "template_suffix": None, "admin_graphql_api_id": "gid://7",
+                "variants": [{"id": 1, "title": "200g", "price": price, "sku": None, "barcode": None, "weight": 0.2,
+                              "weight_unit": "kg", "inventory_quantity": stock, "inventory_policy": "deny",
+                              "fulfillment_service": "manual"}],
+                "fetched_at": ts(fetched)}
+
+    raw = frame(spark, "shop_products", [product("2024-07-01T00:00:00", "1000.00", 5),
+                                         product("2024-07-08T00:00:00", "1200.00", -2, "archived")])
+    got = sorted(product_changes(product_snapshot_history(raw)).collect(), key=lambda r: r.fetched_at)
+    assert got[0].previous_fetched_at is None and got[0].min_price_change is None
+    assert got[1].min_price_change == Decimal("200.00") and got[1].inventory_change == -7
+    assert got[1].previous_status == "active"
