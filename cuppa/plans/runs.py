@@ -17,6 +17,7 @@ from cuppa.functions.exprs import filter_range
 from cuppa.operators import ads as ads_ops
 from cuppa.operators import content, recommend, sales, traffic
 from cuppa.plans.catalog import Catalog
+from cuppa.sources import payments as payments_src
 from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table, write_text_file
 from cuppa.streaming.runner import output_dir
 
@@ -175,3 +176,45 @@ def export_order_snapshot(spark: SparkSession, base_dir: str, start=None, end=No
         .select(*EXPORT_COLUMNS)
     write_csv_snapshot(rows, out, "order_lines")
     return rows
+
+
+def load_tables(spark: SparkSession, base_dir: str, out_dir: str, start=None, end=None) -> dict[str, str]:
+    """Write every typed table of a landing folder into ``out_dir`` (the daily load).
+
+    * order lines and payments are upserted by id into business-day partitions
+      (a newer fetch replaces every line of its order; reruns change nothing);
+    * web and ad tables replace exactly the days of ``[start, end]`` they hold
+      (all days when no range is given), ad rejects go to a quarantine table;
+    * the product-variants table is replaced by the newest catalogue snapshot;
+    * attributed store sales and the campaign rollup are rewritten per day.
+
+    Returns the table locations by name.
+    """
+    from cuppa.sources.sinks import latest_rows, upsert_partitions, write_partitioned
+
+    c = Catalog(spark, base_dir)
+    out = out_dir.rstrip("/")
+    paths = {}
+
+    def in_range(df, col):
+        return filter_range(df, col, start, end)
+
+    upsert_partitions(spark, f"{out}/order_lines", in_range(c.order_lines, "business_date"), "business_date",
+                      latest_rows(["id"], "fetched_at", ["id", "line_number"]))
+    paths["order_lines"] = f"{out}/order_lines"
+    versioned = payments_src.payments(c.raw.pos_payments, c.zone, with_fetch=True)
+    upsert_partitions(spark, f"{out}/payments", in_range(versioned, "business_date"), "business_date",
+                      latest_rows(["id"], "fetched_at", ["id"]))
+    paths["payments"] = f"{out}/payments"
+    dated = {"web_source": c.web_source, "web_page": c.web_page, "web_search": c.web_search,
+             "web_campaign": c.web_campaign, "ads_campaign": c.ads_campaign, "ads_ad_group": c.ads_ad_group,
+             "ads_keyword": c.ads_keyword, "store_sales": c.store_sales, "campaign_rollup": c.campaign_rollup}
+    for name, df in dated.items():
+        write_partitioned(in_range(df, "date"), f"{out}/{name}", "date")
+        paths[name] = f"{out}/{name}"
+    rejects = c.ads_rejects.withColumn("load_stamp", F.lit(run_stamp()))
+    rejects.write.mode("append").partitionBy("load_stamp").parquet(f"{out}/ads_rejects")
+    paths["ads_rejects"] = f"{out}/ads_rejects"
+    write_table(c.product_variants, f"{out}/product_variants")
+    paths["product_variants"] = f"{out}/product_variants"
+    return paths

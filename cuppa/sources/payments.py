@@ -22,9 +22,12 @@ def _money_cols(name: str):
             F.col(f"{name}.currency").alias(f"{name}_currency")]
 
 
-def payments(pos_payments: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def payments(pos_payments: DataFrame, zone: str = DEFAULT_ZONE, with_fetch: bool = False) -> DataFrame:
     """Flatten current payments: money structs to amount/currency pairs, card details
-    to columns, ``source_type`` to ``payment_method``; business_date in ``zone``."""
+    to columns, ``source_type`` to ``payment_method``; business_date in ``zone``.
+
+    ``with_fetch`` keeps the version's ``fetched_at`` (needed to upsert a stored table).
+    """
     cur = current_payments(pos_payments)
     created = instant("created_at")
     card = "card_details.card"
@@ -43,7 +46,7 @@ def payments(pos_payments: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         F.col(f"{card}.exp_year").alias("card_exp_year"),
         F.col(f"{card}.card_type").alias("card_type"),
         F.col("card_details.entry_method").alias("entry_method"),
-        "receipt_url", "note",
+        "receipt_url", "note", *(["fetched_at"] if with_fetch else []),
     )
 
 

@@ -34,8 +34,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` replacing exactly the partitions it holds (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` replacing exactly the partitions it holds (dynamic overwrite).
+
+    Rows are first rebalanced on the partition column: each day is gathered
+    into few tasks (so a day gets a few large files instead of one small file
+    per upstream task), while adaptive execution splits a day too large for one
+    task across several.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -138,6 +144,21 @@ def write_csv_snapshot(df: DataFrame, out_dir: str, prefix: str, stamp: str | No
     return target
 
 
+def read_newest_csv_snapshot(spark: SparkSession, folder: str, prefix: str, schema) -> DataFrame:
+    """Rows of the newest ``<prefix>_<stamp>.csv`` snapshot in ``folder``.
+
+    All snapshots are read in parallel; the newest is the greatest run stamp in
+    the file name (taken from the file metadata column), kept with a semi-join
+    against that one-row maximum, so older snapshots are filtered in the scan
+    tasks and nothing is listed or chosen on the driver.
+    """
+    pattern = rf"{prefix}_(\d{{8}}_\d{{6}})\.csv$"
+    rows = read_csv_snapshot(spark, f"{folder.rstrip('/')}/{prefix}_*.csv", schema) \
+        .withColumn("_stamp", F.regexp_extract(F.col("_metadata.file_name"), pattern, 1))
+    newest = rows.agg(F.max("_stamp").alias("_stamp"))
+    return rows.join(F.broadcast(newest), "_stamp", "left_semi").drop("_stamp")
+
+
 def read_csv_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a snapshot written by :func:`write_csv_snapshot` with its schema (BOM skipped)."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')

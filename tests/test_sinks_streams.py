@@ -89,3 +89,32 @@ def test_ads_stream_restatement_and_quarantine(spark, scratch):
     assert len(got) == 1 and got[0].conversions == Decimal("3.0000")
     rejects = spark.read.parquet(out + "/rejects")
     assert rejects.count() == 1 and rejects.first().reason == "bad_date"
+
+
+def test_newest_csv_snapshot_is_read(spark, scratch):
+    out = str(scratch / "snapshots")
+    schema = "id bigint, v string"
+    sinks.write_csv_snapshot(spark.createDataFrame([(1, "old")], schema), out, "order_lines", stamp="20250101_000000")
+    sinks.write_csv_snapshot(spark.createDataFrame([(2, "new"), (3, "new")], schema), out, "order_lines",
+                             stamp="20250102_000000")
+    got = sinks.read_newest_csv_snapshot(spark, out, "order_lines", spark.createDataFrame([], schema).schema)
+    assert sorted(r.id for r in got.collect()) == [2, 3]
+
+
+def test_daily_load_writes_every_table_and_reruns_identically(spark, scratch, data_dir):
+    from cuppa.plans import jobs, runs
+    base = str(data_dir / "sf0.001")
+    out = str(scratch / "load")
+    week = ("2025-08-01", "2025-08-07")
+    paths = runs.load_tables(spark, base, out, *week)
+    first = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "ads_rejects"}
+    runs.load_tables(spark, base, out, *week)
+    second = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "ads_rejects"}
+    assert first == second
+    lines = spark.read.parquet(paths["order_lines"]).drop("fetched_at")
+    expected = jobs.load_order_lines(spark, base).filter(F.col("business_date").between(*week)).drop("fetched_at")
+    assert lines.select(*expected.columns).exceptAll(expected).count() == 0
+    assert first["order_lines"] == expected.count()
+    days = spark.read.parquet(paths["ads_keyword"]).select("date").distinct().count()
+    assert days <= 7 and first["ads_keyword"] == jobs.load_ads_keyword(spark, base) \
+        .filter(F.col("date").between(*week)).count()
