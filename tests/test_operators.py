@@ -179,3 +179,17 @@ def test_page_sections_and_top_k(spark):
     assert sections.count("product") == 10 and sections.count("blog") == 1
     blog = [r for r in got if r.section == "blog"][0]
     assert blog.score == pytest.approx(0.4 * 5 + 0.2 * 50)
+
+
+def test_display_labels(spark):
+    from cuppa.functions.labels import dollar, signed, yen, yoy_labels
+    df = spark.createDataFrame([(1234567.8, -3.456, None)], "a double, b double, c double")
+    r = df.select(yen("a").alias("y"), dollar("a").alias("d"), signed("b", 2).alias("s"),
+                  signed("c").alias("n")).first()
+    assert (r.y, r.d, r.s, r.n) == ("¥1,234,568", "$1,234,567.80", "-3.46", None)
+    yoy = spark.createDataFrame([("online_revenue", Decimal("1200"), Decimal("1000"), Decimal("200"), 20.0, "up"),
+                                 ("sessions", Decimal("5"), Decimal("0"), Decimal("5"), None, "up")],
+                                "kpi string, current decimal(18,2), prior decimal(18,2), delta decimal(18,2), "
+                                "pct_change double, direction string")
+    got = {r.kpi: (r.current_label, r.delta_label, r.pct_label) for r in yoy_labels(yoy).collect()}
+    assert got == {"online_revenue": ("¥1,200", "+¥200", "+20.0%"), "sessions": ("5", "+5", "N/A")}
