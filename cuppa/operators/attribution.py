@@ -21,6 +21,10 @@ from cuppa.functions.exprs import zero_money, MONEY, guarded_ratio, iso_date, ro
 
 UNATTRIBUTED = "(unattributed)"
 
+ROLLUP_COLUMNS = ["date", "campaign_id", "campaign_name", "cost", "clicks", "impressions", "conversions",
+                  "conversion_value", "sessions", "purchases", "bridge_revenue", "store_orders", "store_revenue",
+                  "cpc", "cpa", "roas"]
+
 
 def query_param(url: str | Column, name: str) -> Column:
     """URL-decoded value ('+' is a blank) of the first ``name`` parameter of a query string."""

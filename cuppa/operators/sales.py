@@ -215,16 +215,17 @@ def category_sales(lines: DataFrame) -> DataFrame:
                       F.when(total != 0, ratio(F.col("revenue") * 100, total)).alias("share_pct"))
 
 
-def line_item_sales(shop_orders_current: DataFrame, k: int = 5) -> DataFrame:
-    """Top k line-item titles by revenue from the nested line items of current orders.
+def line_item_sales(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Top k line-item titles by revenue over every line item of current orders.
 
-    Missing title becomes 'Unknown', missing quantity 0, missing or
-    unparseable price 0; titles are grouped exactly as given.
+    ``lines`` holds one row per line item (product_title, quantity, and price
+    parsed to decimal, NULL when unparseable). Missing title becomes 'Unknown',
+    missing quantity 0, missing price 0; titles are grouped exactly as given.
     """
-    items = shop_orders_current.select(F.explode("line_items").alias("li")).select(
-        F.coalesce(F.col("li.title"), F.lit("Unknown")).alias("title"),
-        F.coalesce(F.col("li.quantity"), F.lit(0)).alias("quantity"),
-        F.coalesce(F.col("li.price").try_cast(MONEY), zero_money()).alias("price"))
+    items = lines.select(
+        F.coalesce(F.col("product_title"), F.lit("Unknown")).alias("title"),
+        F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity"),
+        F.coalesce(F.col("price"), zero_money()).alias("price"))
     per = items.groupBy("title").agg(
         F.sum("quantity").cast("long").alias("quantity"),
         F.coalesce(F.sum(F.col("quantity") * F.col("price")), zero_money()).cast(MONEY).alias("revenue"))

@@ -1,8 +1,9 @@
 """Named jobs over one landing folder: ``job(spark, base_dir, **params) -> DataFrame``.
 
-Each job reads the raw feeds in ``base_dir`` through a :class:`Catalog`,
-applies the operator of the same name and returns the result as a lazy
-DataFrame. Date parameters are inclusive ``yyyy-MM-dd`` bounds; omitted
+Each job reads ``base_dir`` through a catalog -- the raw feeds of a landing
+folder, or the day-partitioned typed tables written there by
+:func:`cuppa.plans.runs.load_tables` -- applies the operator of the same name
+and returns the result as a lazy DataFrame. Date parameters are inclusive ``yyyy-MM-dd`` bounds; omitted
 bounds mean the whole data unless a job documents another default.
 """
 
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from cuppa.operators import ads as ads_ops
 from cuppa.operators import attribution, content, quality, recommend, sales, traffic
-from cuppa.plans.catalog import Catalog
+from cuppa.plans.catalog import Catalog, open_catalog
 from cuppa.sources import ads as ads_src
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
-    return Catalog(spark, base_dir)
+    return open_catalog(spark, base_dir)
 
 
 # ---------------------------------------------------------------- loaders
@@ -148,7 +149,7 @@ def top_products(spark, base_dir, k: int = 10) -> DataFrame:
 
 def line_item_sales(spark, base_dir, k: int = 5) -> DataFrame:
     """Top line-item titles by revenue from the nested line items, with defaults."""
-    return sales.line_item_sales(_cat(spark, base_dir).current_orders, k)
+    return sales.line_item_sales(_cat(spark, base_dir).sale_lines, k)
 
 
 def category_sales(spark, base_dir) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuppa.functions.exprs import filter_range
 from cuppa.operators import ads as ads_ops
 from cuppa.operators import content, recommend, sales, traffic
-from cuppa.plans.catalog import Catalog
+from cuppa.plans.catalog import Catalog, open_catalog
 from cuppa.sources import payments as payments_src
 from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table, write_text_file
 from cuppa.streaming.runner import output_dir
@@ -46,7 +46,7 @@ def thirty_day_cross_analysis(spark: SparkSession, base_dir: str, as_of=None, ou
     efficiency, conversion funnel, source family revenue and the sales/traffic
     correlation for the same window, and a dated report naming them.
     """
-    c = Catalog(spark, base_dir)
+    c = open_catalog(spark, base_dir)
     out = output_dir(spark, "cross_analysis", out_dir)
     end = F.lit(as_of).cast("date") if as_of is not None else c.last_order_date()
     start = F.date_sub(end, days - 1)
@@ -75,7 +75,7 @@ def omnichannel_report(spark: SparkSession, base_dir: str, start=None, end=None,
     """Omnichannel analysis of a date range (default: the calendar month of the last
     order day). Returns channel totals; writes the stacked daily totals, per-channel
     daily statistics, payment-method statistics, the best combined days and a report."""
-    c = Catalog(spark, base_dir)
+    c = open_catalog(spark, base_dir)
     out = output_dir(spark, "omnichannel", out_dir)
     last = c.last_order_date()
     start = F.lit(start).cast("date") if start is not None else F.trunc(last, "month")
@@ -109,7 +109,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
     panel with its row count and location. The range applies to every input;
     the source choice applies to the traffic panels.
     """
-    c = Catalog(spark, base_dir)
+    c = open_catalog(spark, base_dir)
     out = output_dir(spark, "dashboard", out_dir)
     orders, pays, ws, wp, wq, camp, kw, lines = _persist(
         c.order_totals, c.payment_amounts, c.web_source, c.web_page, c.web_search, c.ads_campaign,
@@ -167,7 +167,7 @@ def export_order_snapshot(spark: SparkSession, base_dir: str, start=None, end=No
     """Export current order lines of a business-day range (default: the 30 days ending
     at the last order day) as one header CSV with a byte-order mark named by the run
     time; returns the exported rows."""
-    c = Catalog(spark, base_dir)
+    c = open_catalog(spark, base_dir)
     out = output_dir(spark, "exports", out_dir)
     last = c.last_order_date()
     end_c = F.lit(end).cast("date") if end is not None else last
@@ -217,4 +217,6 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str, start=None, en
     paths["ads_rejects"] = f"{out}/ads_rejects"
     write_table(c.product_variants, f"{out}/product_variants")
     paths["product_variants"] = f"{out}/product_variants"
+    write_table(c.product_history, f"{out}/product_history")
+    paths["product_history"] = f"{out}/product_history"
     return paths

@@ -148,6 +148,11 @@ def derive_metrics(df: DataFrame, level: str) -> DataFrame:
     )
 
 
+def table_columns(level: str) -> list[str]:
+    """Columns of the typed table of ``level``, in order."""
+    return ["date", *_ID_COLUMNS[level], *_METRICS]
+
+
 def ads_level(raw: DataFrame, level: str) -> DataFrame:
     """The typed table of one level: valid rows, newest fetch per key, derived metrics."""
     valid = valid_rows(raw, level)

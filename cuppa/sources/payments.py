@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from cuppa.functions.exprs import DEFAULT_ZONE, instant, local_date
 from cuppa.sources.latest import latest_by_key
 
+PAYMENT_COLUMNS = [
+    "id", "created_at", "updated_at", "business_date", "amount_money_amount", "amount_money_currency", "status",
+    "receipt_number", "order_id", "reference_id", "payment_method", "location_id", "merchant_id", "customer_id",
+    "total_money_amount", "total_money_currency", "approved_money_amount", "approved_money_currency",
+    "processing_fee_amount", "processing_fee_currency", "refunded_money_amount", "refunded_money_currency",
+    "tip_money_amount", "tip_money_currency", "card_brand", "card_last_4", "card_exp_month", "card_exp_year",
+    "card_type", "entry_method", "receipt_url", "note"]
+
 MONEY_FIELDS = ["amount_money", "total_money", "approved_money", "processing_fee",
                 "refunded_money", "tip_money"]
 

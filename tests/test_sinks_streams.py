@@ -118,3 +118,20 @@ def test_daily_load_writes_every_table_and_reruns_identically(spark, scratch, da
     days = spark.read.parquet(paths["ads_keyword"]).select("date").distinct().count()
     assert days <= 7 and first["ads_keyword"] == jobs.load_ads_keyword(spark, base) \
         .filter(F.col("date").between(*week)).count()
+
+
+def test_jobs_read_written_tables_with_partition_pruning(spark, scratch, data_dir):
+    from cuppa.plans import jobs, runs
+    from cuppa.testing import normalised_rows
+    base = str(data_dir / "sf0.001")
+    out = str(scratch / "load_for_jobs")
+    week = ("2025-08-01", "2025-08-07")
+    runs.load_tables(spark, base, out, *week)
+    for job in [jobs.daily_sales, jobs.kpi_summary, jobs.source_revenue, jobs.campaign_summary,
+                jobs.page_performance, jobs.channel_ledger]:
+        from_raw = job(spark, base, *week)
+        from_tables = job(spark, out, *week)
+        assert normalised_rows(from_raw.collect()) == normalised_rows(from_tables.collect()), job.__name__
+    plan = jobs.daily_sales(spark, out, *week)._jdf.queryExecution().executedPlan().toString()
+    import re
+    assert re.search(r"PartitionFilters: \[[^\]]*business_date", plan)
