@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import zero_money, MONEY, QUANTITY, filter_range, ranked, ratio, round_even
+from cuppa.functions.exprs import MONEY, QUANTITY, filter_range, ranked, ratio, round_even, zero_money
 
 
 # Performance targets and alert thresholds from the ad metrics guide (defaults,

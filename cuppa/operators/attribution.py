@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import zero_money, MONEY, guarded_ratio, iso_date, round_even
+from cuppa.functions.exprs import MONEY, guarded_ratio, iso_date, round_even, zero_money
 
 UNATTRIBUTED = "(unattributed)"
 

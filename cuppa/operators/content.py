@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import zero_money, MONEY, contains_any_ci, filter_range, ranked, ratio
+from cuppa.functions.exprs import MONEY, contains_any_ci, filter_range, ranked, ratio, zero_money
 from cuppa.operators.traffic import merged_page_means
 
 NOT_SET = "(not set)"

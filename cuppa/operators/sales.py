@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import zero_money, MONEY, filter_range, in_range, ranked, ratio, round_even
+from cuppa.functions.exprs import MONEY, filter_range, in_range, ranked, ratio, round_even, zero_money
 from cuppa.functions.text import nfc, normalized_title
 
 

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import (zero_money, MONEY, contains_any_ci, filter_range, ranked, ratio,
-                                   round_even)
+from cuppa.functions.exprs import MONEY, contains_any_ci, filter_range, ranked, ratio, round_even, zero_money
 
 NOT_SET = "(not set)"
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuppa.operators import ads as ads_ops
-from cuppa.operators import attribution, content, quality, recommend, sales, traffic
+from cuppa.operators import content, quality, recommend, sales, traffic
 from cuppa.plans.catalog import Catalog, open_catalog
-from cuppa.sources import ads as ads_src
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cuppa.functions.exprs import DEFAULT_ZONE, MONEY, business_date, long_or_zero, money, money_or_zero
 from cuppa.sources import ads as ads_src
 from cuppa.sources.latest import latest_by_key
-from cuppa.sources.sinks import read_table, upsert_partitions, write_partitioned, latest_rows
+from cuppa.sources.schemas import RAW_SCHEMAS
+from cuppa.sources.sinks import latest_rows, read_table, upsert_partitions, write_partitioned
 from cuppa.sources.web import report_rows
 from cuppa.streaming.runner import output_dir, run_available, stream_feed
 
@@ -61,15 +62,10 @@ def order_lines_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     run_available(stream_feed(spark, base_dir, "shop_orders", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")
-    schema = order_line_rows(spark.createDataFrame([], _orders_schema()), zone).schema
+    schema = order_line_rows(spark.createDataFrame([], RAW_SCHEMAS["shop_orders"]), zone).schema
     return _read_or_empty(spark, table, schema).select(*ORDER_STREAM_COLUMNS)
 
 
-def _orders_schema():
-    from cuppa.sources.schemas import SHOP_ORDERS
-    return SHOP_ORDERS
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     df = read_table(spark, path, schema)
     return df if df is not None else spark.createDataFrame([], schema)
@@ -136,17 +132,12 @@ def web_sessions_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
     run_available(stream_feed(spark, base_dir, "web_reports", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")
-    schema = web_source_rows(spark.createDataFrame([], _schema("web_reports"))).schema
+    schema = web_source_rows(spark.createDataFrame([], RAW_SCHEMAS["web_reports"])).schema
     rows = _read_or_empty(spark, table, schema)
     return rows.groupBy("date", "source").agg(F.sum("sessions").cast("long").alias("sessions"),
                                               F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
 
 
-def _schema(name: str):
-    from cuppa.sources.schemas import RAW_SCHEMAS
-    return RAW_SCHEMAS[name]
-
-
 # ---------------------------------------------------------------- ads
 
 ADS_STREAM_COLUMNS = ["date", "campaign_id", "ad_group_id", "keyword", "match_type", "clicks", "cost",
@@ -172,6 +163,6 @@ def ads_stream_latest(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     run_available(stream_feed(spark, base_dir, "ad_report_rows", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")
-    schema = ads_src.valid_rows(spark.createDataFrame([], _schema("ad_report_rows")), "keyword").schema
+    schema = ads_src.valid_rows(spark.createDataFrame([], RAW_SCHEMAS["ad_report_rows"]), "keyword").schema
     state = _read_or_empty(spark, table, schema)
     return ads_src.derive_metrics(state, "keyword").select(*ADS_STREAM_COLUMNS)

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cuppa.sources import sinks
-from cuppa.sources.schemas import RAW_SCHEMAS
 from cuppa.streaming import jobs as streams
 from tests.rows import ad, frame, line, order, payment
 

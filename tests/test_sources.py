@@ -3,8 +3,6 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from cuppa.sources import ads, orders, payments, web
 from tests.rows import ad, frame, line, order, payment, report, ts
 
