@@ -143,3 +143,15 @@ def test_product_changes_between_fetches(spark):
     assert got[0].previous_fetched_at is None and got[0].min_price_change is None
     assert got[1].min_price_change == Decimal("200.00") and got[1].inventory_change == -7
     assert got[1].previous_status == "active"
+
+
+def test_json_landing_reads_like_parquet(spark, scratch, data_dir):
+    from cuppa.plans.catalog import Catalog
+    base = str(data_dir / "sf0.001")
+    landing = scratch / "json_landing"
+    for feed in ["shop_orders", "ad_report_rows", "pos_payments"]:
+        spark.read.parquet(f"{base}/{feed}.parquet").write.mode("overwrite").json(str(landing / f"{feed}.json"))
+    from_json, from_parquet = Catalog(spark, str(landing), fmt="json"), Catalog(spark, base)
+    for name in ["order_lines", "ads_keyword", "payments"]:
+        a, b = getattr(from_json, name), getattr(from_parquet, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
