@@ -46,13 +46,16 @@ def _not_integer(c: Column) -> Column:
     return c.isNotNull() & c.try_cast("long").isNull()
 
 
-def reject_reason(level: str) -> Column:
-    """First failing validation rule of a raw row of ``level``, NULL when valid."""
-    missing = _blank(F.col("campaign.id"))
-    if level in ("ad_group", "keyword"):
-        missing = missing | _blank(F.col("ad_group.id"))
-    if level == "keyword":
-        missing = missing | _blank(F.col("ad_group_criterion.keyword.text"))
+def reject_reason() -> Column:
+    """First failing validation rule of a raw row for its own level, NULL when valid.
+
+    The key check depends on the row's level: campaign id always, the ad group
+    id below campaign level, the keyword text at keyword level.
+    """
+    level = F.col("level")
+    missing = (_blank(F.col("campaign.id"))
+               | (level.isin("ad_group", "keyword") & _blank(F.col("ad_group.id")))
+               | ((level == "keyword") & _blank(F.col("ad_group_criterion.keyword.text"))))
     bad_measure = (_not_integer(F.col("metrics.impressions")) | _not_integer(F.col("metrics.clicks"))
                    | _not_integer(F.col("metrics.cost_micros")))
     return (F.when(missing, F.lit("missing_key"))
@@ -60,21 +63,21 @@ def reject_reason(level: str) -> Column:
             .when(bad_measure, F.lit("bad_measure")))
 
 
-def _flat(raw: DataFrame, level: str) -> DataFrame:
-    """Level rows with their reject reason and raw values pulled out of the structs."""
-    rows = raw.filter(F.col("level") == level).withColumn("_reason", reject_reason(level))
-    ad_group = level != "campaign"
+def _flat(raw: DataFrame, levels) -> DataFrame:
+    """Rows of ``levels`` with their reject reason and raw values pulled out of the structs."""
+    rows = raw.filter(F.col("level").isin(list(levels))).withColumn("_reason", reject_reason())
+    level = F.col("level")
+    below_campaign = level.isin("ad_group", "keyword")
     keyword = level == "keyword"
-    null = F.lit(None).cast("string")
     return rows.select(
         "level", "_reason", "fetched_at",
         F.col("segments.date").alias("date_text"),
         F.col("campaign.id").alias("campaign_id"),
         F.col("campaign.name").alias("campaign_name"),
-        (F.col("ad_group.id") if ad_group else null).alias("ad_group_id"),
-        (F.col("ad_group.name") if ad_group else null).alias("ad_group_name"),
-        (F.col("ad_group_criterion.keyword.text") if keyword else null).alias("keyword"),
-        (F.col("ad_group_criterion.keyword.match_type") if keyword else null).alias("match_type"),
+        F.when(below_campaign, F.col("ad_group.id")).alias("ad_group_id"),
+        F.when(below_campaign, F.col("ad_group.name")).alias("ad_group_name"),
+        F.when(keyword, F.col("ad_group_criterion.keyword.text")).alias("keyword"),
+        F.when(keyword, F.col("ad_group_criterion.keyword.match_type")).alias("match_type"),
         F.col("metrics.impressions").alias("impressions_text"),
         F.col("metrics.clicks").alias("clicks_text"),
         F.col("metrics.cost_micros").alias("cost_micros_text"),
@@ -85,18 +88,17 @@ def _flat(raw: DataFrame, level: str) -> DataFrame:
 
 
 def ads_rejects(raw: DataFrame, levels=LEVELS) -> DataFrame:
-    """Every raw row (repeats kept) failing validation for its level, with the reason."""
-    out = None
-    for level in levels:
-        rej = _flat(raw, level).filter(F.col("_reason").isNotNull()) \
-            .withColumnRenamed("_reason", "reason").select(*REJECT_COLUMNS)
-        out = rej if out is None else out.unionByName(rej)
-    return out
+    """Every raw row (repeats kept) failing validation for its level, with the reason.
+
+    All levels are validated in one pass over the feed.
+    """
+    return (_flat(raw, levels).filter(F.col("_reason").isNotNull())
+            .withColumnRenamed("_reason", "reason").select(*REJECT_COLUMNS))
 
 
 def valid_rows(raw: DataFrame, level: str) -> DataFrame:
     """Rows of ``level`` passing validation, with typed key columns (not yet deduplicated)."""
-    flat = _flat(raw, level).filter(F.col("_reason").isNull())
+    flat = _flat(raw, [level]).filter(F.col("_reason").isNull())
     return flat.select(
         iso_date("date_text").alias("date"), "campaign_id", "campaign_name", "ad_group_id",
         "ad_group_name", "keyword", "match_type", "impressions_text", "clicks_text",
