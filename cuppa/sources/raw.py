@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cuppa.sources.schemas import RAW_SCHEMAS
@@ -18,14 +19,24 @@ def feed_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_feed(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw feed with its declared schema (``fmt`` is parquet or json)."""
+def read_feed(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
+              missing_ok: bool = True) -> DataFrame:
+    """Read one raw feed with its declared schema (``fmt`` is parquet or json).
+
+    A feed that has not been landed yet reads as an empty table of its schema
+    (unless ``missing_ok`` is false), so jobs over the other feeds still run.
+    """
     schema = RAW_SCHEMAS[name]
     reader = spark.read.schema(schema)
     path = feed_path(base_dir, name, fmt)
-    if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.parquet(path)
+    try:
+        if fmt == "json":
+            return reader.option("mode", "PERMISSIVE").json(path)
+        return reader.parquet(path)
+    except AnalysisException:
+        if not missing_ok:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_json_payloads(spark: SparkSession, path: str, name: str) -> DataFrame:

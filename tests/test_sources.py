@@ -155,3 +155,17 @@ def test_json_landing_reads_like_parquet(spark, scratch, data_dir):
     for name in ["order_lines", "ads_keyword", "payments"]:
         a, b = getattr(from_json, name), getattr(from_parquet, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_missing_feed_reads_as_empty_table(spark, scratch, data_dir):
+    import shutil
+    from cuppa.plans import jobs
+    landing = scratch / "partial_landing"
+    landing.mkdir(exist_ok=True)
+    for feed in ["shop_orders", "ad_report_rows", "campaign_aliases"]:
+        shutil.copy(data_dir / "sf0.001" / f"{feed}.parquet", landing / f"{feed}.parquet")
+    # no clicks, payments or web reports landed yet
+    assert jobs.daily_payments(spark, str(landing)).count() == 0
+    kpi = jobs.kpi_summary(spark, str(landing)).first()
+    assert kpi.instore_revenue == 0 and kpi.sessions == 0 and kpi.order_count > 0
+    assert jobs.attribute_orders(spark, str(landing)).count() > 0
