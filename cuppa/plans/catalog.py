@@ -20,11 +20,27 @@ from cuppa.sources import ads, orders, payments, products, web
 from cuppa.sources.raw import RawFeeds
 
 
+WEB_KINDS = ("source", "page", "search", "campaign")
+
+
 class Catalog:
-    def __init__(self, spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE, fmt: str = "parquet"):
+    """Typed tables of a landing folder of raw feeds.
+
+    ``shared_web`` makes the web tables share one newest-fetch and page-dedupe
+    pass over the report feed: set it for jobs that read several report kinds;
+    leave it off for jobs reading one kind, which then read only that kind.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE, fmt: str = "parquet",
+                 shared_web: bool = False):
         self.spark = spark
         self.raw = RawFeeds(spark, base_dir, fmt)
         self.zone = zone
+        self.shared_web = shared_web
+
+    @cached_property
+    def _web_pages(self) -> DataFrame | None:
+        return web.latest_report_pages(self.raw.web_reports, WEB_KINDS) if self.shared_web else None
 
     # orders
     @cached_property
@@ -70,19 +86,19 @@ class Catalog:
     # web
     @cached_property
     def web_source(self) -> DataFrame:
-        return web.web_source(self.raw.web_reports)
+        return web.web_source(self.raw.web_reports, self._web_pages)
 
     @cached_property
     def web_page(self) -> DataFrame:
-        return web.web_page(self.raw.web_reports)
+        return web.web_page(self.raw.web_reports, self._web_pages)
 
     @cached_property
     def web_search(self) -> DataFrame:
-        return web.web_search(self.raw.web_reports)
+        return web.web_search(self.raw.web_reports, self._web_pages)
 
     @cached_property
     def web_campaign(self) -> DataFrame:
-        return web.web_campaign(self.raw.web_reports)
+        return web.web_campaign(self.raw.web_reports, self._web_pages)
 
     # ads
     @cached_property
@@ -233,9 +249,9 @@ class TableCatalog(Catalog):
         return self.table("product_history")
 
 
-def open_catalog(spark: SparkSession, path: str) -> Catalog:
+def open_catalog(spark: SparkSession, path: str, shared_web: bool = False) -> Catalog:
     """A :class:`TableCatalog` when ``path`` holds tables written by the daily load
     (it has an ``order_lines`` table folder), else a :class:`Catalog` of raw feeds."""
     if "://" not in path and os.path.isdir(os.path.join(path, "order_lines")):
         return TableCatalog(spark, path)
-    return Catalog(spark, path)
+    return Catalog(spark, path, shared_web=shared_web)

@@ -17,8 +17,8 @@ from cuppa.operators import content, quality, recommend, sales, traffic
 from cuppa.plans.catalog import Catalog, open_catalog
 
 
-def _cat(spark: SparkSession, base_dir: str) -> Catalog:
-    return open_catalog(spark, base_dir)
+def _cat(spark: SparkSession, base_dir: str, shared_web: bool = False) -> Catalog:
+    return open_catalog(spark, base_dir, shared_web)
 
 
 # ---------------------------------------------------------------- loaders
@@ -91,7 +91,7 @@ def ads_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count and date span of every typed dataset."""
-    c = _cat(spark, base_dir)
+    c = _cat(spark, base_dir, shared_web=True)
     return quality.dataset_profile({
         "order_lines": (c.order_lines, "business_date"),
         "product_variants": (c.product_variants, None),
@@ -231,7 +231,7 @@ def daily_traffic(spark, base_dir, start=None, end=None, sources=None) -> DataFr
 
 def web_summary(spark, base_dir, start=None, end=None) -> DataFrame:
     """Traffic summary per source and overall."""
-    c = _cat(spark, base_dir)
+    c = _cat(spark, base_dir, shared_web=True)
     return traffic.web_summary(c.web_source, c.web_page, start, end)
 
 
@@ -273,7 +273,7 @@ def sales_traffic_correlation(spark, base_dir, start=None, end=None) -> DataFram
 
 def source_engagement(spark, base_dir, start=None, end=None) -> DataFrame:
     """Engagement score per source relative to the best source."""
-    c = _cat(spark, base_dir)
+    c = _cat(spark, base_dir, shared_web=True)
     return traffic.source_engagement(c.web_source, c.web_page, c.web_search, start, end)
 
 
@@ -321,7 +321,7 @@ def search_term_volume(spark, base_dir, start=None, end=None) -> DataFrame:
 
 def source_seo(spark, base_dir, start=None, end=None) -> DataFrame:
     """Top ten sources by revenue per session with mean bounce rate."""
-    c = _cat(spark, base_dir)
+    c = _cat(spark, base_dir, shared_web=True)
     return content.source_seo(c.web_source, c.web_page, c.web_search, start, end)
 
 

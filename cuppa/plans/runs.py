@@ -109,7 +109,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
     panel with its row count and location. The range applies to every input;
     the source choice applies to the traffic panels.
     """
-    c = open_catalog(spark, base_dir)
+    c = open_catalog(spark, base_dir, shared_web=True)
     out = output_dir(spark, "dashboard", out_dir)
     orders, pays, ws, wp, wq, camp, kw, lines = _persist(
         c.order_totals, c.payment_amounts, c.web_source, c.web_page, c.web_search, c.ads_campaign,
