@@ -122,10 +122,18 @@ def write_csv_snapshot(df: DataFrame, out_dir: str, prefix: str, stamp: str | No
     header lines, to the final file behind the byte-order mark, so no row
     passes through driver memory. The work folder is removed afterwards.
     Fields are quoted when needed; timestamps are ISO-8601 instants with offset.
-    ``out_dir`` must be a locally mounted path.
+    When ``out_dir`` is not locally mounted (a remote file system), the snapshot
+    is written as a Spark CSV folder of that name instead (part files with a
+    header each, no byte-order mark).
     """
     stamp = stamp or run_stamp()
-    out_dir = local_path(out_dir).rstrip("/")
+    try:
+        out_dir = local_path(out_dir).rstrip("/")
+    except ValueError:
+        target = f"{out_dir.rstrip('/')}/{prefix}_{stamp}.csv"
+        (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
+        return target
     os.makedirs(out_dir, exist_ok=True)
     work = f"{out_dir}/_work_{prefix}_{stamp}"
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
