@@ -26,21 +26,27 @@ WEB_KINDS = ("source", "page", "search", "campaign")
 class Catalog:
     """Typed tables of a landing folder of raw feeds.
 
-    ``shared_web`` makes the web tables share one newest-fetch and page-dedupe
-    pass over the report feed: set it for jobs that read several report kinds;
-    leave it off for jobs reading one kind, which then read only that kind.
+    ``shared_web`` (the report kinds a job reads, or True for all) makes those
+    web tables share one newest-fetch and page-dedupe pass over the report
+    feed; jobs reading one kind leave it unset and read only that kind.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE, fmt: str = "parquet",
-                 shared_web: bool = False):
+                 shared_web: bool | tuple[str, ...] = False):
         self.spark = spark
         self.raw = RawFeeds(spark, base_dir, fmt)
         self.zone = zone
         self.shared_web = shared_web
 
+    def _shares(self, kind: str) -> bool:
+        return self.shared_web is True or (bool(self.shared_web) and kind in self.shared_web)
+
     @cached_property
     def _web_pages(self) -> DataFrame | None:
-        return web.latest_report_pages(self.raw.web_reports, WEB_KINDS) if self.shared_web else None
+        if not self.shared_web:
+            return None
+        kinds = WEB_KINDS if self.shared_web is True else tuple(self.shared_web)
+        return web.latest_report_pages(self.raw.web_reports, kinds)
 
     # orders
     @cached_property
@@ -86,19 +92,23 @@ class Catalog:
     # web
     @cached_property
     def web_source(self) -> DataFrame:
-        return web.web_source(self.raw.web_reports, self._web_pages)
+        pages = self._web_pages if self._shares("source") else None
+        return web.web_source(self.raw.web_reports, pages)
 
     @cached_property
     def web_page(self) -> DataFrame:
-        return web.web_page(self.raw.web_reports, self._web_pages)
+        pages = self._web_pages if self._shares("page") else None
+        return web.web_page(self.raw.web_reports, pages)
 
     @cached_property
     def web_search(self) -> DataFrame:
-        return web.web_search(self.raw.web_reports, self._web_pages)
+        pages = self._web_pages if self._shares("search") else None
+        return web.web_search(self.raw.web_reports, pages)
 
     @cached_property
     def web_campaign(self) -> DataFrame:
-        return web.web_campaign(self.raw.web_reports, self._web_pages)
+        pages = self._web_pages if self._shares("campaign") else None
+        return web.web_campaign(self.raw.web_reports, pages)
 
     # ads
     @cached_property
@@ -249,7 +259,7 @@ class TableCatalog(Catalog):
         return self.table("product_history")
 
 
-def open_catalog(spark: SparkSession, path: str, shared_web: bool = False) -> Catalog:
+def open_catalog(spark: SparkSession, path: str, shared_web: bool | tuple[str, ...] = False) -> Catalog:
     """A :class:`TableCatalog` when ``path`` holds tables written by the daily load
     (it has an ``order_lines`` table folder), else a :class:`Catalog` of raw feeds."""
     if "://" not in path and os.path.isdir(os.path.join(path, "order_lines")):
