@@ -6,15 +6,32 @@ DataFrame with ids, counts and scores.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import simhash
+from cuppa.llm import decontamination, packing, simhash
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def word_vocabulary() -> str:
+    """The tokenizer file that training sequences are made with, in the folder of public tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of 4,096 tokens as possible."""
+    return packing.pack_documents(_table(spark, base_dir, "documents"), word_vocabulary())
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents by SimHash fingerprints of three-word shingles at most two bits apart."""
     return simhash.near_duplicate_groups(_table(spark, base_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measure how much of every document stands in benchmark items, by windows of ten words."""
+    return decontamination.contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

@@ -20,6 +20,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
             values = entries.flatten()
             simhash = values.field("simhash").to_numpy(zero_copy_only=False).view(np.uint64)
             ids = values.field("id").to_numpy(zero_copy_only=False)
-            ends = np.cumsum(pa.compute.list_value_length(entries).to_numpy(zero_copy_only=False))
+            ends = np.cumsum(pc.list_value_length(entries).to_numpy(zero_copy_only=False))
             nodes, roots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             two = np.diff(np.concatenate([[0], ends])) == 2  # nearly all lists: one vectorised comparison
             a = ends[two] - 1

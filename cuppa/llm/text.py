@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,7 +46,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by one newline, and the start of every text (null: empty)."""
     column = column.cast(pa.large_string()).fill_null("")
     parts = b"\n".join([*(v.as_buffer() for v in column), b""])
-    lengths = pa.compute.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
+    lengths = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(lengths + 1)])
     return np.frombuffer(parts, np.uint8), starts
 
