@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, packing, simhash
+from cuppa.llm import decontamination, packing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure how much of every document stands in benchmark items, by windows of ten words."""
     return decontamination.contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for quality, learning from three quarters of the labelled ones."""
+    return quality.quality_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents for toxicity, learning from four fifths of the labelled ones."""
+    return toxicity.toxicity_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))

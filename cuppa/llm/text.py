@@ -8,7 +8,6 @@ a-z, and other letters keep their case.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +17,9 @@ import pyarrow.compute as pc
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Every ASCII character but letters and digits.
+NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
 _FACTOR = 0x9E3779B97F4A7C15
 _codes = np.random.Generator(np.random.PCG64(20240701)).integers(1, 2**64, 256, np.uint64, endpoint=False)
 _codes[ord("A"):ord("Z") + 1] = _codes[ord("a"):ord("z") + 1]
@@ -51,30 +53,25 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(parts, np.uint8), starts
 
 
-@dataclass
 class Words:
-    """Words of several texts: bounds in ``data``, the text each belongs to, and a hash of each."""
-
-    data: np.ndarray
-    text_starts: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    text: np.ndarray
-    hashes: np.ndarray
-
-
-def words_of(column: pa.Array) -> Words:
-    """All words of the texts in ``column``."""
-    data, text_starts = text_bytes(column)
-    blank = SPACE[data]
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]])))
-    starts, ends = edges[0::2], edges[1::2]
-    size = 1 << max(20, int(data.size).bit_length())
-    powers, inverse = _powers(size)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_codes[data] * powers[:data.size])])
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
-    text = np.searchsorted(text_starts, starts, side="right") - 1
-    return Words(data, text_starts, starts, ends, text, hashes)
+    """Words of several texts: their bounds in ``data``, the text each belongs to, and hashes.
+
+    ``between`` marks the bytes that separate words; white space by default.
+    """
+
+    def __init__(self, column: pa.Array, between: np.ndarray = SPACE) -> None:
+        self.data, self.text_starts = text_bytes(column)
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], between[self.data], [True]])))
+        self.starts, self.ends = edges[0::2], edges[1::2]
+        powers, self._inverse = _powers(1 << max(21, int(self.data.size).bit_length()))
+        sums = np.cumsum(_codes[self.data] * powers[:self.data.size])
+        self._sums = np.concatenate([np.zeros(1, np.uint64), sums])
+        self.text = np.searchsorted(self.text_starts, self.starts, side="right") - 1
+        self.hashes = self.spans(self.starts, self.ends)
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they stand."""
+        return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
