@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, packing, quality, simhash, toxicity
+from cuppa.llm import decontamination, line_dedup, packing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents for toxicity, learning from four fifths of the labelled ones."""
     return toxicity.toxicity_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cut from every document the lines that an earlier line of any document equals or nearly equals."""
+    texts = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(texts)

@@ -141,6 +141,22 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", folds: int
     return fit([np.frombuffer(f, np.int32) for f, _ in rows], np.array([y for _, y in rows], np.int64))
 
 
+def accepted(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int = 4, held_out: int = 2,
+             max_rows: int = 12_000) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns, in one pass over the texts."""
+    model = train(docs, labels, "quality", folds, held_out, max_rows)
+
+    @F.pandas_udf("double")
+    def score(text):
+        import pandas as pd
+        column = pa.array(text, pa.large_string(), from_pandas=True)
+        batch = pa.RecordBatch.from_arrays([column], ["text"])
+        parts = [model.scores(part["text"]) for part in text_steps(iter([batch]))]
+        return pd.Series(np.concatenate([np.zeros(0), *parts]))
+
+    return docs.where(score(F.col("text").cast("string")) >= threshold)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int = 4, held_out: int = 2,
                    max_rows: int = 12_000) -> DataFrame:
     """Add ``score`` (probability of label 1) and ``predicted`` to every document, from its whole text alone.

@@ -81,3 +81,10 @@ def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         out = out * np.uint64(_FACTOR) + hashes[i:i + count]
     return mixed(out)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of words from ``starts`` to before ``ends`` (word numbers)."""
+    powers, inverse = _powers(1 << max(21, int(hashes.size).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:hashes.size])])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
