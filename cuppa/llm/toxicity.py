@@ -115,49 +115,48 @@ class ToxicityModel:
         positions = np.flatnonzero(best)
         return positions, best[positions]
 
-    def passages(self, column: pa.Array) -> Iterator[tuple[int, list[tuple[str, float, float]]]]:
-        """For each text, its number of tokens and its passages as (text, score, surprise)."""
+    def surprise(self, scores: np.ndarray, tokens: int) -> np.ndarray:
+        """How unlikely segments of these scores are in a clean text of so many tokens, as natural logarithms."""
+        return self.decay * scores - np.log(max(self.start_rate * tokens, 1e-12))
+
+    def segments(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, list[str]]]:
+        """For each text, its number of tokens and the scores and texts of its maximal segments."""
         words = Words(column, NOT_ALPHANUMERIC)
         positions, scores = self.token_scores(words)
         bounds = np.searchsorted(words.text, np.arange(len(column) + 1))
         cuts = np.searchsorted(positions, bounds)
         for i in range(len(column)):
-            n, found = int(bounds[i + 1] - bounds[i]), []
-            for a, b, score in maximal_segments(positions[cuts[i]:cuts[i + 1]], scores[cuts[i]:cuts[i + 1]]):
-                surprise = self.decay * score - np.log(max(self.start_rate * n, 1e-12))
-                span = words.data[words.starts[a]:words.ends[b]].tobytes().decode("utf-8", "replace")
-                found.append((span, score, float(surprise)))
-            yield n, found
+            found = maximal_segments(positions[cuts[i]:cuts[i + 1]], scores[cuts[i]:cuts[i + 1]])
+            spans = [words.data[words.starts[a]:words.ends[b]].tobytes().decode("utf-8", "replace") for a, b, _ in found]
+            yield int(bounds[i + 1] - bounds[i]), np.array([s for _, _, s in found], np.float64), spans
 
     def scores(self, evidence: np.ndarray) -> np.ndarray:
         return probability(evidence, self.slope, self.intercept)
 
 
-def evidence_of(passages: list[tuple[str, float, float]]) -> float:
+def evidence_of(surprise: np.ndarray) -> float:
     """The summed surprise, on a log scale, of passages rarer than one in a clean text of this length."""
-    return float(np.log1p(sum(max(0.0, surprise) for _, _, surprise in passages)))
-
-
-def calibrate(model: ToxicityModel, column: pa.Array, y: np.ndarray) -> ToxicityModel:
-    """Fit the extreme-value law on clean texts and the logistic curve on all, from texts not used for the tokens."""
-    lengths, segments, ordinary = [], [], []
-    for (n, found), label in zip(model.passages(column), y):
-        lengths.append(n)
-        segments.append(found)
-        if label == 0:
-            ordinary += [score for _, score, _ in found]
-    tokens = sum(n for n, label in zip(lengths, y) if label == 0) + 1
-    steps = np.concatenate([ordinary, [float(np.mean(model.weights)) if model.weights.size else 1.0]])
-    rate = (len(ordinary) + 0.5) / tokens
+    return float(np.log1p(np.maximum(surprise, 0).sum()))
+
+
+def calibrate(model: ToxicityModel, lengths: np.ndarray, segments: list[np.ndarray], y: np.ndarray) -> ToxicityModel:
+    """Fit the extreme-value law on clean texts and the logistic curve on all.
+
+    Each text comes as its number of tokens and the scores of its segments; the
+    texts are others than those that the token scores were learned from.
+    """
+    clean = y == 0
+    ordinary = np.concatenate([np.zeros(0), *(s for s, c in zip(segments, clean) if c)])
+    steps = np.append(ordinary, model.weights.mean() if model.weights.size else 1.0)
+    rate = (ordinary.size + 0.5) / (lengths[clean].sum() + 1)
     low, high = 1e-6, 50.0
     for _ in range(60):  # the decay solves: mean of exp(decay * score of a token) = 1
         middle = (low + high) / 2
         gain = rate * np.exp(np.minimum(middle * steps, 600)).mean() + (1 - rate) * np.exp(-middle * _DROP)
         low, high = (middle, high) if gain < 1 else (low, middle)
     fitted = ToxicityModel(model.forms, model.weights, low, rate * float(np.exp(low * steps.min())))
-    surprise = [[(t, s, low * s - np.log(max(fitted.start_rate * n, 1e-12))) for t, s, _ in found]
-                for n, found in zip(lengths, segments)]
-    fitted.slope, fitted.intercept = logistic_fit(np.array([evidence_of(p) for p in surprise]), y)
+    evidence = np.array([evidence_of(fitted.surprise(s, int(n))) for s, n in zip(segments, lengths)])
+    fitted.slope, fitted.intercept = logistic_fit(evidence, y)
     return fitted
 
 
@@ -186,13 +185,22 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", folds: int =
     forms = table["form"].to_numpy().view(np.uint64)[keep]
     order = np.argsort(forms)
     model = ToxicityModel(forms[order], weights[keep][order])
-    rest = sample.where("calibration").select("text", "y").toArrow().combine_chunks()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches):
+            lengths, scores, _ = zip(*model.segments(batch["text"]))
+            yield pa.RecordBatch.from_arrays(
+                [batch["y"], pa.array(lengths, pa.int64()), pa.array(scores, pa.list_(pa.float64()))],
+                ["y", "tokens", "scores"])
+
+    rest = sample.where("calibration").select("text", "y").mapInArrow(
+        measure, "y int, tokens long, scores array<double>").toArrow()
     y = rest["y"].to_numpy()
     if not 0 < y.sum() < y.size:  # nothing to learn from: the smoothed share of toxic documents
         share = (y.sum() + 1) / (y.size + 2)
         model.intercept = float(np.log(share / (1 - share)))
         return model
-    return calibrate(model, rest["text"].combine_chunks(), y)
+    return calibrate(model, rest["tokens"].to_numpy(), [np.array(s) for s in rest["scores"].to_pylist()], y)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, folds: int = 5, held_out: int = 0,
@@ -210,9 +218,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches):
-            found = [passages for _, passages in model.passages(batch["text"])]
-            scores = model.scores(np.array([evidence_of(p) for p in found]))
-            spans = [[{"text": t, "surprise": s} for t, _, s in p if s > 0] for p in found]
+            found = [(model.surprise(scores, n), spans) for n, scores, spans in model.segments(batch["text"])]
+            scores = model.scores(np.array([evidence_of(surprise) for surprise, _ in found]))
+            spans = [[{"text": t, "surprise": s} for t, s in zip(texts, surprise.tolist()) if s > 0]
+                     for surprise, texts in found]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), pa.array(spans, kind)],
                                              ["doc_id", "score", "passages"])
 
