@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +59,11 @@ def lines_of(column: pa.Array, rarity: np.ndarray, n: int = 5) -> Lines:
     """Lines of at least ``n`` words. ``rarity`` has the rank of each bucket of hashes, rarest first.
 
     The rank replaces the first 16 bits of a hash, which name its bucket, so that
-    tokens in ascending order are in order of rarity.
+    tokens in ascending order are in order of rarity. They are 63 bits long, which
+    keeps that order in Spark's signed numbers.
     """
     words, line, whole, hashes = _shingles(column, n)
-    tokens = rarity[(hashes >> np.uint64(48)).astype(np.int64)] << np.uint64(48) | hashes & np.uint64((1 << 48) - 1)
+    tokens = rarity[(hashes >> np.uint64(48)).astype(np.int64)] << np.uint64(47) | hashes & np.uint64((1 << 47) - 1)
     owner = line[whole]
     order = np.lexsort((tokens, owner))
     tokens, owner = tokens[order], owner[order]
@@ -121,24 +123,26 @@ def _with_prefixes(docs: DataFrame, rarity: np.ndarray, threshold: float, n: int
     return docs.mapInArrow(extract, _OCCURRENCE + ", prefix array<long>")
 
 
-def _with_sets(docs: DataFrame, wanted: DataFrame, rarity: np.ndarray, n: int) -> DataFrame:
-    """The whole token sets of the ``wanted`` lines, read from the documents where they first stand."""
-    in_docs, lines_wanted = KeyFilter.of(wanted.select("doc_id")), KeyFilter.of(wanted.select("line"))
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` and ``line_text`` of at least the ``wanted`` lines; few others pass the filters."""
+    key = F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line_no").cast("long"), 40))
+    in_docs, places = KeyFilter.of(wanted.select("doc_id")), KeyFilter.of(wanted.select(key.alias("key")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            some = batch.filter(pa.array(in_docs.may_hold(batch["doc_id"].to_numpy(zero_copy_only=False))))
+            some = batch.filter(pa.array(in_docs.may_hold(batch["doc_id"].to_numpy())))
             for part in text_steps(iter([some])):
-                lines = lines_of(part["text"], rarity, n)
-                keep = np.flatnonzero(lines_wanted.may_hold(lines.identity))
-                sets = [lines.tokens[lines.cuts[i]:lines.cuts[i + 1]].tobytes() for i in keep.tolist()]
+                split = [(t or "").split("\n") for t in part["text"].to_pylist()]
+                sizes = [len(lines) for lines in split]
+                doc_id = np.repeat(part["doc_id"].to_numpy(), sizes)
+                line_no = np.concatenate([np.arange(n) for n in sizes])
+                keep = np.flatnonzero(places.may_hold(doc_id ^ (line_no << 40)))
+                texts = [line for lines in split for line in lines]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.identity[keep].view(np.int64)), part["doc_id"].take(pa.array(lines.text[keep])),
-                     pa.array(lines.line_no[keep]), pa.array(sets, pa.binary())],
-                    ["line", "doc_id", "line_no", "tokens"])
+                    [pa.array(doc_id[keep]), pa.array(line_no[keep].astype(np.int32)),
+                     pa.array([texts[i] for i in keep.tolist()], pa.string())], ["doc_id", "line_no", "line_text"])
 
-    found = docs.mapInArrow(extract, _OCCURRENCE + ", tokens binary")
-    return found.join(wanted, ["line", "doc_id", "line_no"], "left_semi").dropDuplicates(["line"])
+    return docs.mapInArrow(extract, "doc_id long, line_no int, line_text string")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -174,31 +178,52 @@ def later_matches(token: int, sets: list[np.ndarray], order: list[tuple], thresh
     return (candidate & (_overlaps(sets) >= needed)).any(axis=1)
 
 
-def _near_repeats(postings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Lines (``line``) that nearly repeat an earlier one."""
-    rows = postings.join(sets, "line")
+def _candidate_lists(postings: DataFrame) -> DataFrame:
+    """The postings (``token``, ``line``) of tokens that several lines have in their prefix.
+
+    Near copies share many prefix tokens and so the same list of lines; each
+    list is kept once, under its rarest token.
+    """
+    neighbours = Window.partitionBy("token").orderBy("line")
+    shared = F.lag("line").over(neighbours).isNotNull() | F.lead("line").over(neighbours).isNotNull()
+    live = staged(postings.withColumn("shared", shared).where("shared").drop("shared"), "postings")
+    lists = live.groupBy("token").agg(F.bit_xor(F.xxhash64("line")).alias("all"), F.count("*").alias("n"),
+                                      F.min("line").alias("least"))
+    return live.join(lists.groupBy("all", "n", "least").agg(F.min("token").alias("token")).select("token"), "token")
+
+
+def _near_repeats(entries: DataFrame, rarity: np.ndarray, threshold: float, n: int) -> DataFrame:
+    """Lines (``line``) that nearly repeat an earlier one of a list.
+
+    ``entries`` has a row for each ``token`` and line of its list, with the
+    line's place and text.
+    """
     by_token = Window.partitionBy("token")
-    size = F.greatest(F.octet_length("tokens") / 8, F.lit(256))
+    size = F.greatest(F.length("line_text") / 6, F.lit(256))
     place = F.sum(size).over(by_token.orderBy("doc_id", "line_no").rowsBetween(Window.unboundedPreceding, -1))
-    blocked = rows.withColumn("block", F.coalesce(F.floor(place / _BLOCK_ENTRIES), F.lit(0)).cast("int"))
+    blocked = entries.withColumn("block", F.coalesce(F.floor(place / _BLOCK_ENTRIES), F.lit(0)).cast("int"))
     blocked = blocked.withColumn("last", F.max("block").over(by_token))
     # A list of one block is compared within itself; of a longer one, every two blocks meet in a task of their own.
     other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
-    entry = F.struct("doc_id", "line_no", "line", "tokens").alias("entry")
+    entry = F.struct("doc_id", "line_no", "line", "line_text").alias("entry")
     met = blocked.select("token", "block", entry, other).groupBy(
         "token", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     lists = met.agg(F.collect_list("entry").alias("entries"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for token, entries in zip(batch["token"].to_pylist(), batch["entries"]):
-                values = entries.values
-                lines = values.field("line").to_numpy(zero_copy_only=False)
-                order = list(zip(values.field("doc_id").to_pylist(), values.field("line_no").to_pylist()))
-                members = [np.frombuffer(t, np.uint64) for t in values.field("tokens").to_pylist()]
-                found.append(lines[later_matches(token % (1 << 64), members, order, threshold)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)))], ["line"])
+            values = batch["entries"].flatten()
+            lines = values.field("line").to_numpy(zero_copy_only=False)
+            order = list(zip(values.field("doc_id").to_pylist(), values.field("line_no").to_pylist()))
+            texts = pa.RecordBatch.from_arrays([values.field("line_text")], ["text"])
+            sets: list[np.ndarray] = []
+            for part in text_steps(iter([texts])):
+                found = lines_of(part["text"], rarity, n)
+                sets += np.split(found.tokens, found.cuts[1:-1])
+            ends = np.cumsum(pc.list_value_length(batch["entries"]).to_numpy()).tolist()
+            later = [lines[a:b][later_matches(token, sets[a:b], order[a:b], threshold)]
+                     for token, a, b in zip(batch["token"].to_pylist(), [0, *ends], ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(later)))], ["line"])
 
     return lists.select("token", "entries").mapInArrow(match, "line long").distinct()
 
@@ -212,19 +237,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     rarity = shingle_rarity(texts, shingle_words)
     lines = staged(_with_prefixes(texts, rarity, threshold, shingle_words), "lines")
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    distinct = lines.groupBy("line").agg(first, F.first("prefix").alias("prefix"))
-    postings = distinct.select(F.explode("prefix").alias("token"), "line", "first")
-    neighbours = Window.partitionBy("token").orderBy("line")
-    shared = F.lag("line").over(neighbours).isNotNull() | F.lead("line").over(neighbours).isNotNull()
-    live = staged(postings.withColumn("shared", shared).where("shared").drop("shared"), "postings")
-    wanted = staged(live.select("line", "first.*").distinct(), "wanted")
-    near = staged(_near_repeats(live.select("token", "line"), _with_sets(texts, wanted, rarity, shingle_words),
-                                threshold), "near")
-    firsts = lines.groupBy("line").agg(first, F.count("*").alias("copies")).join(
-        near.withColumn("near", F.lit(True)), "line", "left").where("copies > 1 OR near")
-    removed = lines.select("line", "doc_id", "line_no").join(firsts, "line").where(
-        F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
+    place = F.struct("doc_id", "line_no")
+    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    repeated = staged(firsts.where("copies > 1"), "repeated")
+    may_repeat = KeyFilter.of(repeated.select("line")).column("line")
+    single = lines.where(~may_repeat)
+    several = lines.where(may_repeat).join(repeated.select("line", "first"), "line", "left").where(
+        F.col("first").isNull() | (place == F.col("first"))).dropDuplicates(["line"])
+    prefixes = single.select("line", "prefix").unionAll(several.select("line", "prefix"))
+    lists = staged(_candidate_lists(prefixes.select(F.explode("prefix").alias("token"), "line")), "lists")
+    wanted = staged(lists.select("line").distinct().join(firsts, "line").select("line", "first.*"), "wanted")
+    entries = _line_texts(texts, wanted).join(wanted, ["doc_id", "line_no"]).dropDuplicates(["line"]).join(lists, "line")
+    near = staged(_near_repeats(entries, rarity, threshold, shingle_words), "near")
+    changed = repeated.select("line", "first").join(near.withColumn("near", F.lit(True)), "line", "full")
+    removed = lines.select("line", "doc_id", "line_no").join(changed, "line").where(
+        F.col("near").isNotNull() | (place != F.col("first")))
     return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
@@ -239,11 +266,6 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     repeats = staged(repeated_lines(docs, threshold, shingle_words), "removed")
     touched = KeyFilter.of(repeats.select("doc_id"))
 
-    @F.pandas_udf("boolean")
-    def may_change(doc_id):
-        import pandas as pd
-        return pd.Series(touched.may_hold(doc_id.fillna(0).to_numpy(np.int64)))
-
     @F.pandas_udf("string")
     def cut(text, removed):
         import pandas as pd
@@ -252,7 +274,7 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
                           for t, r in zip(text, removed) for set_of in [set(() if r is None else r.tolist())]],
                          dtype=object)
 
-    flagged = docs.withColumn("_may_change", F.coalesce(may_change(F.col("doc_id").cast("long")), F.lit(False)))
+    flagged = docs.withColumn("_may_change", touched.column(F.col("doc_id").cast("long")))
     others = [c for c in docs.columns if c != "text"]
     same = flagged.where("NOT _may_change").select(*others, F.col("text").cast("string").alias("text"),
                                                    F.lit(0).alias("removed_lines"))

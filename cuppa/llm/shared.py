@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuppa.session import shared_dir
@@ -105,3 +106,12 @@ class KeyFilter:
         at = _bit_positions(keys, self.BITS)
         hit = (self.words[(at // np.uint64(64)).astype(np.int64)] >> (at % np.uint64(64))) & np.uint64(1)
         return hit.all(axis=0)
+
+    def column(self, key: Column | str) -> Column:
+        """:meth:`may_hold` as a column; false for null keys."""
+        @F.pandas_udf("boolean")
+        def may_hold(keys: pd.Series) -> pd.Series:
+            return pd.Series(self.may_hold(keys.to_numpy(np.int64)))
+
+        key = F.col(key) if isinstance(key, str) else key
+        return key.isNotNull() & may_hold(F.coalesce(key, F.lit(0)))
