@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, line_dedup, packing, quality, simhash, toxicity
+from cuppa.llm import decontamination, language_model, line_dedup, packing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,9 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """Cut from every document the lines that an earlier line of any document equals or nearly equals."""
     texts = _table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(texts)
+
+
+def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents by a subword language model learned from four fifths of them."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return language_model.likelihoods(_table(spark, base_dir, "documents"), pieces)
