@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, language_model, line_dedup, packing, quality, simhash, toxicity
+from cuppa.llm import decontamination, language_model, line_dedup, packing, quality, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents by a subword language model learned from four fifths of them."""
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return language_model.likelihoods(_table(spark, base_dir, "documents"), pieces)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to ZIP-packaged WARC archives and list the records that are read back from them."""
+    return warc.archived(_table(spark, base_dir, "pages")).drop("payload")
