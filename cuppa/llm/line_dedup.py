@@ -165,8 +165,8 @@ def later_matches(token: int, sets: list[np.ndarray], order: list[tuple], thresh
     n = np.array([s.size for s in sets], np.float64)
     after = n - np.array([np.searchsorted(s, np.uint64(token)) for s in sets])
     needed = threshold / (1 + threshold) * (n[:, None] + n[None, :]) - 1e-6
-    ranks = np.empty(len(sets), np.int64)
-    ranks[sorted(range(len(sets)), key=order.__getitem__)] = np.arange(len(sets))
+    places = {place: i for i, place in enumerate(sorted(set(order)))}
+    ranks = np.array([places[place] for place in order])
     candidate = (ranks[:, None] > ranks[None, :]) & (
         np.minimum(n[:, None], n[None, :]) >= threshold * np.maximum(n[:, None], n[None, :]) - 1e-6) & (
         np.minimum(after[:, None], after[None, :]) >= needed)
@@ -238,16 +238,16 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     rarity = shingle_rarity(texts, shingle_words)
     lines = staged(_with_prefixes(texts, rarity, threshold, shingle_words), "lines")
     place = F.struct("doc_id", "line_no")
-    firsts = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    repeated = staged(firsts.where("copies > 1"), "repeated")
+    firsts = staged(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "firsts")
+    repeated = firsts.where("copies > 1")
     may_repeat = KeyFilter.of(repeated.select("line")).column("line")
     single = lines.where(~may_repeat)
-    several = lines.where(may_repeat).join(repeated.select("line", "first"), "line", "left").where(
-        F.col("first").isNull() | (place == F.col("first"))).dropDuplicates(["line"])
+    several = lines.where(may_repeat).join(firsts.where(may_repeat).select("line", "first.*"),
+                                           ["line", "doc_id", "line_no"], "left_semi")
     prefixes = single.select("line", "prefix").unionAll(several.select("line", "prefix"))
     lists = staged(_candidate_lists(prefixes.select(F.explode("prefix").alias("token"), "line")), "lists")
     wanted = staged(lists.select("line").distinct().join(firsts, "line").select("line", "first.*"), "wanted")
-    entries = _line_texts(texts, wanted).join(wanted, ["doc_id", "line_no"]).dropDuplicates(["line"]).join(lists, "line")
+    entries = lists.join(wanted, "line").join(_line_texts(texts, wanted), ["doc_id", "line_no"])
     near = staged(_near_repeats(entries, rarity, threshold, shingle_words), "near")
     changed = repeated.select("line", "first").join(near.withColumn("near", F.lit(True)), "line", "full")
     removed = lines.select("line", "doc_id", "line_no").join(changed, "line").where(

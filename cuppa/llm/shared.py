@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cuppa.session import shared_dir
 
 #: Text bytes that one vectorised step works on; bounds the memory of a task.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
