@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, language_model, line_dedup, packing, quality, simhash, toxicity, warc
+from cuppa.llm import decontamination, language_model, line_dedup, neighbours, packing, quality, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages to ZIP-packaged WARC archives and list the records that are read back from them."""
     return warc.archived(_table(spark, base_dir, "pages")).drop("payload")
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the twenty nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"))
