@@ -29,7 +29,6 @@ from cuppa.llm.text import Words, run_hashes, sequence_hashes
 _BUCKETS = 1 << 16
 #: Set entries compared at once in one task; candidate lists beyond it are cut into blocks.
 _BLOCK_ENTRIES = 1 << 18
-_OCCURRENCE = "line long, doc_id long, line_no int"
 
 
 @dataclass
@@ -106,7 +105,7 @@ def shingle_rarity(docs: DataFrame, n: int = 5) -> np.ndarray:
 
 
 def _with_prefixes(docs: DataFrame, rarity: np.ndarray, threshold: float, n: int) -> DataFrame:
-    """One row per line: its identity, where it stands, and its prefix tokens."""
+    """One row per line: its identity, where it stands, the size of its set, and its prefix tokens."""
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches):
             lines = lines_of(batch["text"], rarity, n)
@@ -116,11 +115,11 @@ def _with_prefixes(docs: DataFrame, rarity: np.ndarray, threshold: float, n: int
             offsets = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lines.identity.view(np.int64)), batch["doc_id"].take(pa.array(lines.text)),
-                 pa.array(lines.line_no),
+                 pa.array(lines.line_no), pa.array(sizes.astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(lines.tokens[inside].view(np.int64)))],
-                ["line", "doc_id", "line_no", "prefix"])
+                ["line", "doc_id", "line_no", "size", "prefix"])
 
-    return docs.mapInArrow(extract, _OCCURRENCE + ", prefix array<long>")
+    return docs.mapInArrow(extract, "line long, doc_id long, line_no int, size int, prefix array<long>")
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -178,17 +177,22 @@ def later_matches(token: int, sets: list[np.ndarray], order: list[tuple], thresh
     return (candidate & (_overlaps(sets) >= needed)).any(axis=1)
 
 
-def _candidate_lists(postings: DataFrame) -> DataFrame:
+def _candidate_lists(postings: DataFrame, threshold: float) -> DataFrame:
     """The postings (``token``, ``line``) of tokens that several lines have in their prefix.
 
-    Near copies share many prefix tokens and so the same list of lines; each
-    list is kept once, under its rarest token.
+    A line whose set has ``at`` tokens before the common one can share no more
+    than the rest, which bounds the size of its partner; it leaves the list if
+    even the smallest other line is larger. Near copies share many prefix tokens
+    and so the same list of lines; each list is kept once, under its rarest token.
     """
-    neighbours = Window.partitionBy("token").orderBy("line")
-    shared = F.lag("line").over(neighbours).isNotNull() | F.lead("line").over(neighbours).isNotNull()
-    live = staged(postings.withColumn("shared", shared).where("shared").drop("shared"), "postings")
+    by_size = Window.partitionBy("token").orderBy("size", "line")
+    smallest = F.when(F.lag("line").over(by_size).isNull(), F.lead("size").over(by_size)).otherwise(
+        F.first("size").over(by_size))
+    largest = (F.col("size") - F.col("at")) * ((1 + threshold) / threshold) - F.col("size") + 1e-6
+    live = staged(postings.withColumn("smallest", smallest).where(F.col("smallest") <= largest).select("token", "line"),
+                  "postings")
     lists = live.groupBy("token").agg(F.bit_xor(F.xxhash64("line")).alias("all"), F.count("*").alias("n"),
-                                      F.min("line").alias("least"))
+                                      F.min("line").alias("least")).where("n > 1")
     return live.join(lists.groupBy("all", "n", "least").agg(F.min("token").alias("token")).select("token"), "token")
 
 
@@ -244,8 +248,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     single = lines.where(~may_repeat)
     several = lines.where(may_repeat).join(firsts.where(may_repeat).select("line", "first.*"),
                                            ["line", "doc_id", "line_no"], "left_semi")
-    prefixes = single.select("line", "prefix").unionAll(several.select("line", "prefix"))
-    lists = staged(_candidate_lists(prefixes.select(F.explode("prefix").alias("token"), "line")), "lists")
+    prefixes = single.select("line", "size", "prefix").unionAll(several.select("line", "size", "prefix"))
+    postings = prefixes.select("line", "size", F.posexplode("prefix").alias("at", "token"))
+    lists = staged(_candidate_lists(postings, threshold), "lists")
     wanted = staged(lists.select("line").distinct().join(firsts, "line").select("line", "first.*"), "wanted")
     entries = lists.join(wanted, "line").join(_line_texts(texts, wanted), ["doc_id", "line_no"])
     near = staged(_near_repeats(entries, rarity, threshold, shingle_words), "near")
