@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuppa.llm import decontamination, language_model, line_dedup, neighbours, packing, quality, simhash, toxicity, warc
+from cuppa.llm import decontamination, html_text, language_model, line_dedup, neighbours, packing, quality, simhash, toxicity, warc
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find the twenty nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the visible text of all pages."""
+    return html_text.with_text(_table(spark, base_dir, "pages"))
