@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -57,7 +58,7 @@ class PieceLattice:
             if self._model.is_byte(i):
                 self._bytes[int(piece[1:-1], 16)] = i
             elif not self._model.is_control(i) and not self._model.is_unknown(i):
-                self._matches.add_word(piece, (len(piece), (i,)))
+                self._matches.add_word(piece, (len(piece), i))
                 if len(piece) == 1:
                     self._chars.add(piece)
         self._matches.make_automaton()
@@ -71,14 +72,14 @@ class PieceLattice:
         """Natural logarithm of the summed probability of all segmentations of ``word``."""
         marked = "\u2581" + word
         arcs = self._matches.iter(marked)
-        odd = [i for i, c in enumerate(marked) if c not in self._chars]
-        if odd:  # characters outside the vocabulary are spelled byte by byte
-            spelled = [(i, (1, [self._bytes[b] for b in marked[i].encode("utf-8", "replace")])) for i in odd]
-            arcs = sorted([*arcs, *spelled], key=lambda arc: arc[0])
+        if not self._chars.issuperset(marked):  # characters outside the vocabulary are spelled byte by byte
+            odd = {c: len(weights) + i for i, c in enumerate(set(marked) - self._chars)}
+            weights = weights + [sum(weights[self._bytes[b]] for b in c.encode("utf-8", "replace")) for c in odd]
+            arcs = sorted([*arcs, *((i, (1, odd[c])) for i, c in enumerate(marked) if c in odd)])
         total = [_NEVER] * (len(marked) + 1)
         total[0] = 0.0
-        for last, (length, pieces) in arcs:
-            value = total[last + 1 - length] + sum(weights[i] for i in pieces)
+        for last, (length, piece) in arcs:
+            value = total[last + 1 - length] + weights[piece]
             known = total[last + 1]
             if value > known:
                 value, known = known, value
@@ -98,7 +99,11 @@ class UnigramModel:
     by_language: np.ndarray  # training tokens and distinct ones of each language
     documents: np.ndarray  # training documents of each language
     piece_weights: np.ndarray
-    frequent: pa.Table
+    frequent: pa.Table | None = None
+
+    def for_tasks(self) -> UnigramModel:
+        """The model without its table, which only the driver can use."""
+        return replace(self, table=None)
 
 
 def _language(docs: DataFrame, languages: list[str]) -> Column:
@@ -185,10 +190,12 @@ def train(docs: DataFrame, vocabulary_file: str, frequent_words: int = 300_000)
         if kept > frequent_words:
             break
         least = at
-    return UnigramModel(vocabulary_file, names, table, int(numbers[0]), int(numbers[1]),
-                        np.array([numbers[2:2 + many], numbers[2 + many:2 + 2 * many]]),
-                        np.array(numbers[2 + 2 * many:]), np.log(weights / weights.sum(axis=1, keepdims=True)),
-                        table.where(level >= least).toArrow())
+    model = UnigramModel(vocabulary_file, names, table, int(numbers[0]), int(numbers[1]),
+                         np.array([numbers[2:2 + many], numbers[2 + many:2 + 2 * many]]),
+                         np.array(numbers[2 + 2 * many:]), np.log(weights / weights.sum(axis=1, keepdims=True)))
+    frequent = table.where(level >= least).repartition(table.sparkSession.sparkContext.defaultParallelism * 2)
+    model.frequent = _with_probabilities(frequent, model).toArrow()
+    return model
 
 
 def _log10_token(model: UnigramModel, count, own, language: int, spelled: np.ndarray) -> np.ndarray:
@@ -201,6 +208,25 @@ def _log10_token(model: UnigramModel, count, own, language: int, spelled: np.nda
         return np.logaddexp(np.log(known), other * math.log(10)) / math.log(10)
 
 
+def _with_probabilities(words: DataFrame, model: UnigramModel) -> DataFrame:
+    """``word``, ``count`` and ``scores``: log10 of the word's probability in each language, spelling included."""
+    m = model.for_tasks()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice, weights = PieceLattice(m.vocabulary_file), m.piece_weights.tolist()
+        for batch in batches:
+            texts = [w.decode("utf-8", "replace") for w in batch["word"].to_pylist()]
+            counts = batch["count"].to_numpy()
+            own = np.array(batch["own"].to_pylist(), np.float64).reshape(-1, len(weights))
+            scores = [_log10_token(m, counts, own[:, i], i, np.array(
+                [lattice.log_probability(t, w) / math.log(10) if t else -np.inf for t in texts]))
+                for i, w in enumerate(weights)]
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["count"], pa.array(list(np.stack(scores, axis=1)))],
+                                             ["word", "count", "scores"])
+
+    return words.mapInArrow(score, "word binary, count long, scores array<double>")
+
+
 def _token_column(model: UnigramModel) -> Column:
     """:func:`_log10_token` as a column over ``count``, ``own``, ``language`` and ``spelled``."""
     tokens, distinct = np.maximum(model.by_language, 1)
@@ -219,23 +245,15 @@ _PARTS = ("row long, doc_id long, n_tokens long, language int, n_known long, bas
 
 def _document_parts(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per document, the sums over its frequent tokens, and its rare words with their spelled probability."""
-    many = len(model.languages) + 1
-    plain = {k: v for k, v in model.__dict__.items() if k != "table"}
+    m = model.for_tasks()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = UnigramModel(table=None, **plain)
-        lattice = PieceLattice(m.vocabulary_file)
-        weights = m.piece_weights.tolist()
-        words = m.frequent["word"].to_pylist()
-        number = {w: i for i, w in enumerate(words)}
-        counts = m.frequent["count"].to_numpy()
-        own = np.array(m.frequent["own"].to_pylist(), np.float64).reshape(-1, many)
-        base = np.log10(counts + 0.5)
-        # Spelling adds next to nothing to a frequent word; it counts once a document needs the word.
-        quick = np.stack([_log10_token(m, counts, own[:, i], i, np.full(counts.size, -np.inf)) for i in range(many)], 1)
-        exact: dict[tuple[int, int], float] = {}
-        spelled: list[dict[bytes, float]] = [{} for _ in range(many)]
-        share = np.log10((m.documents + 0.5) / (m.documents.sum() + 0.5 * many))
+        lattice, weights = PieceLattice(m.vocabulary_file), m.piece_weights.tolist()
+        number = {w: i for i, w in enumerate(m.frequent["word"].to_pylist())}
+        base = np.log10(m.frequent["count"].to_numpy() + 0.5)
+        scores = m.frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(weights))
+        share = np.log10((m.documents + 0.5) / (m.documents.sum() + 0.5 * len(weights)))
+        spelled: list[dict[bytes, float]] = [{} for _ in weights]
 
         def spell(word: bytes, language: int) -> float:
             known = spelled[language]
@@ -245,26 +263,21 @@ def _document_parts(docs: DataFrame, model: UnigramModel) -> DataFrame:
                 known[word] = lattice.log_probability(word.decode("utf-8", "replace"), weights[language]) / math.log(10)
             return known[word]
 
-        def token(i: int, language: int) -> float:
-            if (i, language) not in exact:
-                lattice_part = spell(words[i], language) if words[i] else -np.inf
-                exact[i, language] = float(_log10_token(m, counts[i], own[i, language], language, lattice_part))
-            return exact[i, language]
-
         row = TaskContext.get().partitionId() << 40
         for batch in text_steps(batches):
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 tokens = Counter(words_of_text(text))
                 tokens[_END] = 1
-                found = [(number.get(w), w, n) for w, n in tokens.items()]
-                at = np.array([i for i, _, _ in found if i is not None], np.int64)
-                times = np.array([n for i, _, n in found if i is not None], np.float64)
-                language = int(np.argmax(times @ quick[at] + share))
-                common = share[language] + sum(n * token(i, language) for i, n in zip(at.tolist(), times.tolist()))
-                rare = [{"word": w, "n": n, "spelled": spell(w, language)} for i, w, n in found if i is None]
-                out.append((row, doc_id, sum(tokens.values()), language, int(times.sum()), float(times @ base[at]),
-                            float(common), rare))
+                at = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
+                times = np.fromiter(tokens.values(), np.int64, len(tokens))
+                known, words = at >= 0, list(tokens)
+                sums = times[known] @ scores[at[known]] + share
+                language = int(np.argmax(sums))
+                rare = [{"word": words[i], "n": n, "spelled": spell(words[i], language)}
+                        for i, n in zip(np.flatnonzero(~known).tolist(), times[~known].tolist())]
+                out.append((row, doc_id, int(times.sum()), language, int(times[known].sum()),
+                            float(times[known] @ base[at[known]]), float(sums[language]), rare))
                 row += 1
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.list_(
                 pa.struct([("word", pa.binary()), ("n", pa.int32()), ("spelled", pa.float64())]))]
