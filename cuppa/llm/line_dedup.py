@@ -283,8 +283,8 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     others = [c for c in docs.columns if c != "text"]
     same = flagged.where("NOT _may_change").select(*others, F.col("text").cast("string").alias("text"),
                                                    F.lit(0).alias("removed_lines"))
-    joined = flagged.where("_may_change").join(repeats.withColumnRenamed("doc_id", "_repeat_doc"),
-                                               F.col("doc_id").cast("long") == F.col("_repeat_doc"), "left")
-    changed = joined.select(*others, cut(F.col("text").cast("string"), "removed").alias("text"),
-                            F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+    cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("removed").alias("_repeat_lines"))
+    joined = flagged.where("_may_change").join(cuts, F.col("doc_id").cast("long") == F.col("_repeat_doc"), "left")
+    changed = joined.select(*others, cut(F.col("text").cast("string"), "_repeat_lines").alias("text"),
+                            F.coalesce(F.size("_repeat_lines"), F.lit(0)).alias("removed_lines"))
     return same.unionAll(changed).select(*docs.columns, "removed_lines")
