@@ -30,6 +30,9 @@ _BUCKETS = 1 << 16
 #: Set entries compared at once in one task; candidate lists beyond it are cut into blocks.
 _BLOCK_ENTRIES = 1 << 18
 
+#: Up to so many line numbers (a few bytes each) are sent to every executor; beyond, texts are shuffled to them.
+BROADCAST_ENTRIES = 4_000_000
+
 
 @dataclass
 class Lines:
@@ -284,6 +287,8 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     same = flagged.where("NOT _may_change").select(*others, F.col("text").cast("string").alias("text"),
                                                    F.lit(0).alias("removed_lines"))
     cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("removed").alias("_repeat_lines"))
+    if (repeats.agg(F.sum(F.size("removed") + 8)).first()[0] or 0) <= BROADCAST_ENTRIES:
+        cuts = F.broadcast(cuts)  # spares the texts a shuffle
     joined = flagged.where("_may_change").join(cuts, F.col("doc_id").cast("long") == F.col("_repeat_doc"), "left")
     changed = joined.select(*others, cut(F.col("text").cast("string"), "_repeat_lines").alias("text"),
                             F.coalesce(F.size("_repeat_lines"), F.lit(0)).alias("removed_lines"))

@@ -146,15 +146,11 @@ def accepted(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns, in one pass over the texts."""
     model = train(docs, labels, "quality", folds, held_out, max_rows)
 
-    @F.pandas_udf("double")
-    def score(text):
-        import pandas as pd
-        column = pa.array(text, pa.large_string(), from_pandas=True)
-        batch = pa.RecordBatch.from_arrays([column], ["text"])
-        parts = [model.scores(part["text"]) for part in text_steps(iter([batch]))]
-        return pd.Series(np.concatenate([np.zeros(0), *parts]))
-
-    return docs.where(score(F.col("text").cast("string")) >= threshold)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches):
+            yield batch.filter(pa.array(model.scores(batch["text"]) >= threshold))
+
+    return docs.withColumn("text", F.col("text").cast("string")).mapInArrow(keep, docs.schema)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, folds: int = 4, held_out: int = 2,

@@ -26,7 +26,7 @@ class WordTokenizer:
     Strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000) -> None:
+    def __init__(self, path: str, remember: int = 250_000) -> None:
         self._normal = Tokenizer.from_file(path).normalizer
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.normalizer = normalizers.Sequence([])
