@@ -42,11 +42,6 @@ def round_even(x: str | Column, places: int) -> Column:
     return F.rint(col(x).cast("double") * scale) / scale
 
 
-def round_money(x: str | Column, places: int = 2, precision: int = 18) -> Column:
-    """Round a decimal half to even and fix its type to decimal(precision, places)."""
-    return F.bround(col(x), places).cast(f"decimal({precision},{places})")
-
-
 def money(text: str | Column) -> Column:
     """Money text such as ``"1880.00"`` to decimal(18,2); NULL when unparseable."""
     return col(text).try_cast(MONEY)

@@ -8,16 +8,17 @@ else is '(unattributed)'.
 
 Scale notes: the campaign-name lookup is one row per code, so adaptive
 execution broadcasts it; the click match is an equi-join on ``gclid`` (a
-uniformly spread key). Orders without a click id skip that join entirely, so
-the many orders with no landing page never pile up in one task as NULL keys.
+uniformly spread key). Orders without a code or click id carry a key of their
+own into these joins, so they never pile up in one task as NULL keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import MONEY, guarded_ratio, iso_date, round_even, zero_money
+from cuppa.functions.text import normalized_title
 
 UNATTRIBUTED = "(unattributed)"
 
@@ -51,46 +52,76 @@ def latest_campaign_names(ads_campaign: DataFrame) -> DataFrame:
 
 
 def attributed_orders(orders: DataFrame, ad_clicks: DataFrame, campaign_aliases: DataFrame,
-                      ads_campaign: DataFrame, window_days: int = 30) -> DataFrame:
-    """One row per current order: id, date (business day), total_price, campaign_name.
+                      ads_campaign: DataFrame, windows: tuple[int, ...] = (30,)) -> DataFrame:
+    """One row per current order and window: id, date (business day), total_price,
+    window_days, campaign_name and whether a click decided (``by_click``).
 
-    ``orders`` needs id, business_date, total_price and landing_site.
+    ``orders`` needs id, business_date, total_price and landing_site. Most orders
+    have no campaign code or no click id; in the joins they carry a key of
+    their own that matches nothing, so that they spread over all tasks.
     """
-    o = orders.select("id", F.col("business_date").alias("date"), "total_price", "landing_site")
-    utm = o.select(
-        "*",
-        F.lower(query_param("landing_site", "utm_source")).alias("_src"),
-        F.lower(query_param("landing_site", "utm_medium")).alias("_med"),
-        F.lower(F.trim(query_param("landing_site", "utm_campaign"))).alias("_code"),
-        query_param("landing_site", "gclid").alias("_gclid"))
+    param = lambda name: query_param("landing_site", name)
+    paid = (F.lower(param("utm_source")) == "google") & (F.lower(param("utm_medium")) == "cpc")
+    none = F.concat(F.lit("\n"), F.col("id").cast("string"))
+    coded = orders.select("id", F.col("business_date").alias("date"), "total_price",
+                          F.when(paid, F.lower(F.trim(param("utm_campaign")))).alias("_code"),
+                          F.nullif(param("gclid"), F.lit("")).alias("_gclid"))
     lookup = campaign_lookup(campaign_aliases, ads_campaign)
-    by_utm = utm.join(lookup, (F.col("_src") == "google") & (F.col("_med") == "cpc")
-                      & (F.col("_code") == F.col("code")), "left") \
-        .withColumnRenamed("name", "_utm_name").drop("code")
-
-    need_click = F.col("_utm_name").isNull() & F.col("_gclid").isNotNull() & (F.col("_gclid") != "")
-    with_click = by_utm.filter(need_click)
-    without = by_utm.filter(~need_click).select("id", "date", "total_price",
-                                                F.coalesce("_utm_name", F.lit(UNATTRIBUTED)).alias("campaign_name"))
-    clicks = ad_clicks.select("gclid", iso_date("click_date").alias("click_date"), "campaign_id") \
-        .join(latest_campaign_names(ads_campaign), "campaign_id", "inner")
-    matched = with_click.join(
-        clicks, (F.col("_gclid") == F.col("gclid"))
-        & (F.col("click_date") <= F.col("date"))
-        & (F.col("click_date") >= F.date_sub(F.col("date"), window_days)), "left")
-    # A click id fetched twice (or matching several clicks) credits the order once:
-    # the latest click, then the least name.
-    best = matched.groupBy("id", "date", "total_price").agg(
-        F.min(F.struct(F.datediff("date", "click_date").alias("age"), F.col("name")))["name"].alias("name"))
-    via_click = best.select("id", "date", "total_price",
-                            F.coalesce("name", F.lit(UNATTRIBUTED)).alias("campaign_name"))
-    return without.unionByName(via_click)
+    by_code = coded.withColumn("_code", F.coalesce("_code", none)).join(
+        lookup.select(F.col("code").alias("_code"), F.col("name").alias("_code_name")), "_code", "left")
+    click_key = F.coalesce(F.when(F.col("_code_name").isNull(), F.col("_gclid")), none)
+    clicks = ad_clicks.select(F.col("gclid").alias("_click"), iso_date("click_date").alias("click_date"), "campaign_id",
+                              "fetched_at").join(latest_campaign_names(ads_campaign), "campaign_id").where(
+        F.col("name").isNotNull())
+    age = F.datediff("date", "click_date")
+    matched = by_code.withColumn("_click", click_key).join(clicks, "_click", "left")
+    # Of several clicks with one id, the one fetched latest decides, then the latest click and the least name.
+    best = lambda days: F.min(F.when(age.between(0, days), F.struct(
+        (-F.unix_micros("fetched_at")).alias("fetched"), age.alias("age"), F.col("name"))))["name"]
+    found = matched.groupBy("id", "date", "total_price", "_code_name").agg(
+        *(best(days).alias(f"_within_{days}") for days in windows))
+    each = F.explode(F.array(*(F.struct(F.lit(days).alias("window_days"), F.col(f"_within_{days}").alias("click_name"))
+                               for days in windows))).alias("w")
+    return found.select("id", "date", "total_price", "_code_name", each).select(
+        "id", "date", "total_price", "w.window_days",
+        F.coalesce("_code_name", "w.click_name", F.lit(UNATTRIBUTED)).alias("campaign_name"),
+        (F.col("_code_name").isNull() & F.col("w.click_name").isNotNull()).alias("by_click"))
+
+
+def window_sensitivity(orders: DataFrame, ad_clicks: DataFrame, campaign_aliases: DataFrame, ads_campaign: DataFrame,
+                       windows: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
+    """Store orders and revenue per campaign for each click window, and the part that clicks brought."""
+    a = attributed_orders(orders, ad_clicks, campaign_aliases, ads_campaign, windows)
+    # Each campaign has a column per window first, so that a window without orders still gives a row.
+    sums = [F.struct(F.lit(days).alias("window_days"),
+                     F.count_if(here).alias("store_orders"),
+                     F.coalesce(F.sum(F.when(here, F.col("total_price"))), zero_money()).cast(MONEY).alias("store_revenue"),
+                     F.count_if(here & F.col("by_click")).alias("click_orders"),
+                     F.coalesce(F.sum(F.when(here & F.col("by_click"), F.col("total_price"))), zero_money())
+                     .cast(MONEY).alias("click_revenue"))
+            for days in windows for here in [F.col("window_days") == days]]
+    return a.groupBy("campaign_name").agg(F.array(*sums).alias("w")).select(
+        "campaign_name", F.inline("w"))
+
+
+def campaign_top_products(attributed: DataFrame, lines: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` most sold titles per day and campaign, from attributed orders and their lines."""
+    sold = lines.select("id", "product_title", "quantity").where(F.col("product_title").isNotNull())
+    named = attributed.where(F.col("campaign_name") != UNATTRIBUTED).select("id", "date", "campaign_name")
+    by_title = sold.join(named, "id").groupBy("date", "campaign_name", "product_title").agg(
+        F.sum("quantity").alias("quantity"))  # normalising sees each title once a day
+    sums = by_title.withColumn("product_title", normalized_title("product_title")).groupBy(
+        "date", "campaign_name", "product_title").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"))
+    order = Window.partitionBy("date", "campaign_name").orderBy(F.desc("quantity"), "product_title")
+    return sums.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "date", "campaign_name", "rank", "product_title", "quantity")
 
 
 def attribute_orders(orders: DataFrame, ad_clicks: DataFrame, campaign_aliases: DataFrame,
                      ads_campaign: DataFrame, window_days: int = 30) -> DataFrame:
     """Daily store sales per campaign: order count and summed face-value totals."""
-    a = attributed_orders(orders, ad_clicks, campaign_aliases, ads_campaign, window_days)
+    a = attributed_orders(orders, ad_clicks, campaign_aliases, ads_campaign, (window_days,))
     return a.groupBy("date", "campaign_name").agg(
         F.count("*").alias("store_orders"),
         F.coalesce(F.sum("total_price"), zero_money()).cast(MONEY).alias("store_revenue"))

@@ -167,6 +167,26 @@ def channel_revenue_share(orders: DataFrame, payments: DataFrame, start=None, en
                        F.when(F.col("_total") != 0, ratio(F.col("revenue") * 100, "_total")).alias("share_pct"))
 
 
+def net_online_revenue(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Online revenue per day: gross, of voided orders, refunded, and what is left.
+
+    ``orders`` has one row per order with ``id``, ``business_date``,
+    ``total_price`` and ``financial_status``; ``refunds`` has ``order_id`` and
+    ``refunded``. A refund lowers the day of its order. The orders' own status
+    counts only for voided ones, since their refund entries paid nothing back.
+    """
+    per_order = refunds.groupBy("order_id").agg(F.sum("refunded").alias("refunded"))
+    voided = F.coalesce(F.col("financial_status") == "voided", F.lit(False))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
+    days = orders.where(F.col("business_date").isNotNull()).join(
+        per_order, F.col("id") == F.col("order_id"), "left").groupBy(F.col("business_date").alias("date")).agg(
+        total("total_price").alias("gross_revenue"),
+        total(F.when(voided, F.col("total_price"))).alias("voided_revenue"),
+        total(F.when(~voided, F.col("refunded"))).alias("refunded"))
+    net = F.col("gross_revenue") - F.col("voided_revenue") - F.col("refunded")
+    return days.withColumn("net_revenue", net.cast(MONEY))
+
+
 # ---------------------------------------------------------------- products
 
 def product_sales(lines: DataFrame) -> DataFrame:

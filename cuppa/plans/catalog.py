@@ -8,7 +8,6 @@ the columns the analytics need through the latest-version shuffle.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,37 +15,17 @@ from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import DEFAULT_ZONE, instant, local_date, money
 from cuppa.operators import attribution
-from cuppa.sources import ads, orders, payments, products, web
+from cuppa.sources import ads, files, orders, payments, products, web
 from cuppa.sources.raw import RawFeeds
 
 
-WEB_KINDS = ("source", "page", "search", "campaign")
-
-
 class Catalog:
-    """Typed tables of a landing folder of raw feeds.
-
-    ``shared_web`` (the report kinds a job reads, or True for all) makes those
-    web tables share one newest-fetch and page-dedupe pass over the report
-    feed; jobs reading one kind leave it unset and read only that kind.
-    """
+    """Typed tables of a landing folder of raw feeds."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE, fmt: str = "parquet",
-                 shared_web: bool | tuple[str, ...] = False):
+    def __init__(self, spark: SparkSession, base_dir: str, zone: str = DEFAULT_ZONE, fmt: str = "parquet"):
         self.spark = spark
         self.raw = RawFeeds(spark, base_dir, fmt)
         self.zone = zone
-        self.shared_web = shared_web
-
-    def _shares(self, kind: str) -> bool:
-        return self.shared_web is True or (bool(self.shared_web) and kind in self.shared_web)
-
-    @cached_property
-    def _web_pages(self) -> DataFrame | None:
-        if not self.shared_web:
-            return None
-        kinds = WEB_KINDS if self.shared_web is True else tuple(self.shared_web)
-        return web.latest_report_pages(self.raw.web_reports, kinds)
 
     # orders
     @cached_property
@@ -92,23 +71,19 @@ class Catalog:
     # web
     @cached_property
     def web_source(self) -> DataFrame:
-        pages = self._web_pages if self._shares("source") else None
-        return web.web_source(self.raw.web_reports, pages)
+        return web.web_source(self.raw.web_reports)
 
     @cached_property
     def web_page(self) -> DataFrame:
-        pages = self._web_pages if self._shares("page") else None
-        return web.web_page(self.raw.web_reports, pages)
+        return web.web_page(self.raw.web_reports)
 
     @cached_property
     def web_search(self) -> DataFrame:
-        pages = self._web_pages if self._shares("search") else None
-        return web.web_search(self.raw.web_reports, pages)
+        return web.web_search(self.raw.web_reports)
 
     @cached_property
     def web_campaign(self) -> DataFrame:
-        pages = self._web_pages if self._shares("campaign") else None
-        return web.web_campaign(self.raw.web_reports, pages)
+        return web.web_campaign(self.raw.web_reports)
 
     # ads
     @cached_property
@@ -138,7 +113,7 @@ class Catalog:
                                            self.raw.campaign_aliases)
 
 
-# Tables written by :func:`cuppa.plans.runs.load_tables`, partitioned by day.
+# Tables written by :func:`cuppa.plans.loads.load_tables`, partitioned by day.
 TABLES = ["order_lines", "payments", "web_source", "web_page", "web_search", "web_campaign", "ads_campaign",
           "ads_ad_group", "ads_keyword", "ads_rejects", "store_sales", "campaign_rollup", "product_variants",
           "product_history"]
@@ -259,9 +234,9 @@ class TableCatalog(Catalog):
         return self.table("product_history")
 
 
-def open_catalog(spark: SparkSession, path: str, shared_web: bool | tuple[str, ...] = False) -> Catalog:
+def open_catalog(spark: SparkSession, path: str) -> Catalog:
     """A :class:`TableCatalog` when ``path`` holds tables written by the daily load
     (it has an ``order_lines`` table folder), else a :class:`Catalog` of raw feeds."""
-    if "://" not in path and os.path.isdir(os.path.join(path, "order_lines")):
+    if files.is_folder(spark, f"{path.rstrip('/')}/order_lines"):
         return TableCatalog(spark, path)
-    return Catalog(spark, path, shared_web=shared_web)
+    return Catalog(spark, path)

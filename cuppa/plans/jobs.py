@@ -2,7 +2,7 @@
 
 Each job reads ``base_dir`` through a catalog -- the raw feeds of a landing
 folder, or the day-partitioned typed tables written there by
-:func:`cuppa.plans.runs.load_tables` -- applies the operator of the same name
+:func:`cuppa.plans.loads.load_tables` -- applies the operator of the same name
 and returns the result as a lazy DataFrame. Date parameters are inclusive ``yyyy-MM-dd`` bounds; omitted
 bounds mean the whole data unless a job documents another default.
 """
@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuppa.functions.exprs import business_date, money
 from cuppa.operators import ads as ads_ops
-from cuppa.operators import content, quality, recommend, sales, traffic
+from cuppa.operators import attribution, content, quality, recommend, sales, traffic
 from cuppa.plans.catalog import Catalog, open_catalog
+from cuppa.sources import orders as orders_src
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
@@ -23,16 +25,6 @@ def _cat(spark: SparkSession, base_dir: str) -> Catalog:
 
 # ---------------------------------------------------------------- loaders
 
-def load_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every order flattened to one typed row per line item."""
-    return _cat(spark, base_dir).order_lines
-
-
-def load_product_variants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Newest catalogue fetch flattened to one typed row per product variant."""
-    return _cat(spark, base_dir).product_variants
-
-
 def load_product_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fetched version of each product with variant count, price range and stock."""
     return _cat(spark, base_dir).product_history
@@ -44,51 +36,6 @@ def product_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes(_cat(spark, base_dir).product_history)
 
 
-def load_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every in-store payment, flattened to 31 typed columns."""
-    return _cat(spark, base_dir).payments
-
-
-def load_web_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily sessions and revenue per traffic source from the newest report fetches."""
-    return _cat(spark, base_dir).web_source
-
-
-def load_web_page(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily sessions, mean duration and bounce rate (percent) per page path."""
-    return _cat(spark, base_dir).web_page
-
-
-def load_web_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily sessions and revenue per site-search term."""
-    return _cat(spark, base_dir).web_search
-
-
-def load_web_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily web bridge: sessions and shop funnel counts per campaign, source, medium."""
-    return _cat(spark, base_dir).web_campaign
-
-
-def load_ads_campaign(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated campaign-level ad rows, newest fetch per key, with derived metrics."""
-    return _cat(spark, base_dir).ads_campaign
-
-
-def load_ads_ad_group(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated ad-group-level ad rows, newest fetch per key, with derived metrics."""
-    return _cat(spark, base_dir).ads_ad_group
-
-
-def load_ads_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validated keyword-level ad rows, newest fetch per key, with derived metrics."""
-    return _cat(spark, base_dir).ads_keyword
-
-
-def ads_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every ad report row failing validation, with the first rule it breaks."""
-    return _cat(spark, base_dir).ads_rejects
-
-
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count and date span of every typed dataset."""
     c = _cat(spark, base_dir)
@@ -407,21 +354,27 @@ def bridge_summary(spark, base_dir) -> DataFrame:
     return ads_ops.bridge_summary(_cat(spark, base_dir).web_campaign)
 
 
-def attribute_orders(spark, base_dir) -> DataFrame:
-    """Daily store sales per campaign from utm codes and ad click ids."""
-    return _cat(spark, base_dir).store_sales
-
-
-def campaign_rollup(spark, base_dir) -> DataFrame:
-    """Daily campaign rollup of spend, web sessions and attributed store sales."""
-    return _cat(spark, base_dir).campaign_rollup
-
-
 def daily_ad_performance(spark, base_dir) -> DataFrame:
     """Cost, store revenue and mean roas per day over the rollup."""
-    return ads_ops.daily_ad_performance(campaign_rollup(spark, base_dir))
+    return ads_ops.daily_ad_performance(_cat(spark, base_dir).campaign_rollup)
 
 
 def blended_roas(spark, base_dir, start=None, end=None) -> DataFrame:
     """Total store revenue over total ad cost."""
-    return ads_ops.blended_roas(campaign_rollup(spark, base_dir), start, end)
+    return ads_ops.blended_roas(_cat(spark, base_dir).campaign_rollup, start, end)
+
+
+def net_online_revenue(spark, base_dir) -> DataFrame:
+    """Online revenue per business day net of refunds and voided orders, beside the gross figure."""
+    raw = _cat(spark, base_dir).raw
+    current = orders_src.current_orders(raw.shop_orders, ["created_at", "total_price", "financial_status"])
+    typed = current.select("id", business_date("created_at").alias("business_date"),
+                           money("total_price").alias("total_price"), "financial_status")
+    return sales.net_online_revenue(typed, orders_src.refund_amounts(raw.shop_refunds))
+
+
+def attribution_window_sensitivity(spark, base_dir, windows: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
+    """Attributed store revenue per campaign for several click windows, to see how much the window decides."""
+    c = _cat(spark, base_dir)
+    return attribution.window_sensitivity(c.orders_for_attribution, c.raw.ad_clicks, c.raw.campaign_aliases,
+                                          c.ads_campaign, windows)

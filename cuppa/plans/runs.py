@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cuppa.functions.exprs import filter_range
 from cuppa.operators import ads as ads_ops
 from cuppa.operators import content, recommend, sales, traffic
-from cuppa.plans.catalog import Catalog, open_catalog
-from cuppa.sources import payments as payments_src
-from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table, write_text_file
+from cuppa.plans.catalog import open_catalog
+from cuppa.sources import files
+from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table
 from cuppa.streaming.runner import output_dir
 
 EXPORT_COLUMNS = ["id", "order_number", "created_at", "total_price", "currency", "financial_status",
@@ -29,8 +29,13 @@ def _persist(*dfs: DataFrame) -> list[DataFrame]:
     return [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
 
 
-def _report(path: str, title: str, lines: list[str]) -> str:
-    return write_text_file(path, f"# {title}\n\n" + "\n".join(f"- {line}" for line in lines) + "\n")
+def _release(*dfs: DataFrame) -> None:
+    for df in dfs:
+        df.unpersist()
+
+
+def _report(spark: SparkSession, path: str, title: str, lines: list[str]) -> str:
+    return files.write_text(spark, path, f"# {title}\n\n" + "\n".join(f"- {line}" for line in lines) + "\n")
 
 
 def _window_text(df: DataFrame, start_col: str = "s", end_col: str = "e") -> str:
@@ -59,15 +64,17 @@ def thirty_day_cross_analysis(spark: SparkSession, base_dir: str, as_of=None, ou
         "source_family_revenue": traffic.source_family_revenue(revenue),
         "sales_traffic_correlation": traffic.sales_traffic_correlation(daily),
     }
+    write_table(daily, f"{out}/daily_sales_traffic")
     for name, df in outputs.items():
         write_table(df, f"{out}/{name}")
+    _release(orders, web_source)
     corr = spark.read.parquet(f"{out}/sales_traffic_correlation").first()
     window = _window_text(spark.range(1).select(start.alias("s"), end.alias("e")))
     stamp = run_stamp()
-    _report(f"{out}/cross_analysis_{days}days_{stamp}.md", f"Cross analysis, {days} days",
+    _report(spark, f"{out}/cross_analysis_{days}days_{stamp}.md", f"Cross analysis, {days} days",
             [f"window: {window}", f"correlation of daily revenue and sessions: {corr['correlation']} "
              f"({corr['label']}, {corr['days']} days)"] + [f"{n}: {out}/{n}" for n in outputs])
-    return daily
+    return spark.read.parquet(f"{out}/daily_sales_traffic")
 
 
 def omnichannel_report(spark: SparkSession, base_dir: str, start=None, end=None,
@@ -96,8 +103,9 @@ def omnichannel_report(spark: SparkSession, base_dir: str, start=None, end=None,
     for name, df in outputs.items():
         write_table(df, f"{out}/{name}")
     window = _window_text(spark.range(1).select(start.alias("s"), end.alias("e")))
-    _report(f"{out}/omnichannel_{run_stamp()}.md", "Omnichannel report",
+    _report(spark, f"{out}/omnichannel_{run_stamp()}.md", "Omnichannel report",
             [f"window: {window}", f"omnichannel_daily: {daily_t}"] + [f"{n}: {out}/{n}" for n in outputs])
+    _release(orders, pays)
     return sales.omnichannel_totals(daily)
 
 
@@ -114,13 +122,10 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
     orders, pays, ws, wp, wq, camp, kw, lines = _persist(
         c.order_totals, c.payment_amounts, c.web_source, c.web_page, c.web_search, c.ads_campaign,
         c.ads_keyword, c.sale_lines)
-    if sources:
-        ws_sel = ws.filter(F.col("source").isin(list(sources)))
-    else:
-        ws_sel = ws
+    ws_sel = ws.filter(F.col("source").isin(list(sources))) if sources else ws
     yoy_end = F.lit(end).cast("date") if end is not None else c.last_order_date()
     yoy_start = F.lit(start).cast("date") if start is not None else F.date_sub(yoy_end, 29)
-    rollup = c.campaign_rollup
+    rollup = filter_range(c.campaign_rollup, "date", start, end)
     revenue = traffic.source_revenue(ws_sel, start, end)
     engagement = traffic.source_engagement(ws_sel, wp, wq, start, end)
     pages = content.page_performance(wp, start, end)
@@ -133,7 +138,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
         "top_products": sales.top_products(products, 10),
         "category_sales": sales.category_sales(filter_range(lines, "business_date", start, end)),
         "daily_payments": sales.daily_payments(pays, start, end),
-        "daily_traffic": traffic.daily_traffic(ws, start, end, sources),
+        "daily_traffic": traffic.daily_traffic(ws_sel, start, end, []),
         "source_revenue": revenue,
         "source_engagement": engagement,
         "traffic_type_summary": traffic.traffic_type_summary(engagement),
@@ -145,7 +150,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
         "campaign_summary": ads_ops.campaign_summary(camp, start, end),
         "keyword_summary": ads_ops.keyword_summary(kw, start, end),
         "high_roas_keywords": ads_ops.high_roas_keywords(ads_ops.keyword_summary(kw, start, end)),
-        "bridge_summary": ads_ops.bridge_summary(c.web_campaign),
+        "bridge_summary": ads_ops.bridge_summary(filter_range(c.web_campaign, "date", start, end)),
         "daily_ad_performance": ads_ops.daily_ad_performance(rollup),
         "blended_roas": ads_ops.blended_roas(rollup, start, end),
     }
@@ -154,6 +159,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
         path = f"{out}/{name}"
         write_table(df, path)
         written.append((name, path))
+    _release(orders, pays, ws, wp, wq, camp, kw, lines)
     listing = [spark.read.parquet(p).select(F.lit(n).alias("panel"), F.count("*").alias("rows"),
                                             F.lit(p).alias("path")) for n, p in written]
     result = listing[0]
@@ -176,47 +182,3 @@ def export_order_snapshot(spark: SparkSession, base_dir: str, start=None, end=No
         .select(*EXPORT_COLUMNS)
     write_csv_snapshot(rows, out, "order_lines")
     return rows
-
-
-def load_tables(spark: SparkSession, base_dir: str, out_dir: str, start=None, end=None) -> dict[str, str]:
-    """Write every typed table of a landing folder into ``out_dir`` (the daily load).
-
-    * order lines and payments are upserted by id into business-day partitions
-      (a newer fetch replaces every line of its order; reruns change nothing);
-    * web and ad tables replace exactly the days of ``[start, end]`` they hold
-      (all days when no range is given), ad rejects go to a quarantine table;
-    * the product-variants table is replaced by the newest catalogue snapshot;
-    * attributed store sales and the campaign rollup are rewritten per day.
-
-    Returns the table locations by name.
-    """
-    from cuppa.sources.sinks import latest_rows, upsert_partitions, write_partitioned
-
-    c = Catalog(spark, base_dir)
-    out = out_dir.rstrip("/")
-    paths = {}
-
-    def in_range(df, col):
-        return filter_range(df, col, start, end)
-
-    upsert_partitions(spark, f"{out}/order_lines", in_range(c.order_lines, "business_date"), "business_date",
-                      latest_rows(["id"], "fetched_at", ["id", "line_number"]))
-    paths["order_lines"] = f"{out}/order_lines"
-    versioned = payments_src.payments(c.raw.pos_payments, c.zone, with_fetch=True)
-    upsert_partitions(spark, f"{out}/payments", in_range(versioned, "business_date"), "business_date",
-                      latest_rows(["id"], "fetched_at", ["id"]))
-    paths["payments"] = f"{out}/payments"
-    dated = {"web_source": c.web_source, "web_page": c.web_page, "web_search": c.web_search,
-             "web_campaign": c.web_campaign, "ads_campaign": c.ads_campaign, "ads_ad_group": c.ads_ad_group,
-             "ads_keyword": c.ads_keyword, "store_sales": c.store_sales, "campaign_rollup": c.campaign_rollup}
-    for name, df in dated.items():
-        write_partitioned(in_range(df, "date"), f"{out}/{name}", "date")
-        paths[name] = f"{out}/{name}"
-    rejects = c.ads_rejects.withColumn("load_stamp", F.lit(run_stamp()))
-    rejects.write.mode("append").partitionBy("load_stamp").parquet(f"{out}/ads_rejects")
-    paths["ads_rejects"] = f"{out}/ads_rejects"
-    write_table(c.product_variants, f"{out}/product_variants")
-    paths["product_variants"] = f"{out}/product_variants"
-    write_table(c.product_history, f"{out}/product_history")
-    paths["product_history"] = f"{out}/product_history"
-    return paths

@@ -90,3 +90,12 @@ def current_lines(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
         money("_li.price").alias("price"),
         F.col("_li.price").alias("price_text"),
     )
+
+
+def refund_amounts(shop_refunds: DataFrame) -> DataFrame:
+    """``order_id`` and ``refunded`` of every refund in its newest version: the money that was really paid back."""
+    current = latest_by_key(shop_refunds, ["id"], ["order_id", "transactions"])
+    paid = F.filter("transactions", lambda t: (t["kind"] == "refund") & (t["status"] == "success"))
+    amounts = F.transform(paid, lambda t: F.coalesce(money(t["amount"]), F.lit(0).cast("decimal(18,2)")))
+    total = F.aggregate(amounts, F.lit(0).cast("decimal(28,2)"), lambda a, x: (a + x).cast("decimal(28,2)"))
+    return current.select("order_id", total.alias("refunded"))

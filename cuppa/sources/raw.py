@@ -7,11 +7,9 @@ declared schema, so the typed tables downstream never depend on inference.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cuppa.sources import files
 from cuppa.sources.schemas import RAW_SCHEMAS
 
 
@@ -24,24 +22,17 @@ def read_feed(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet
     """Read one raw feed with its declared schema (``fmt`` is parquet or json).
 
     A feed that has not been landed yet reads as an empty table of its schema
-    (unless ``missing_ok`` is false), so jobs over the other feeds still run.
+    (unless ``missing_ok`` is false), so jobs over the other feeds still run. A
+    landing folder that does not exist is an error.
     """
     schema = RAW_SCHEMAS[name]
-    reader = spark.read.schema(schema)
     path = feed_path(base_dir, name, fmt)
-    try:
-        if fmt == "json":
-            return reader.option("mode", "PERMISSIVE").json(path)
-        return reader.parquet(path)
-    except AnalysisException:
-        if not missing_ok:
-            raise
+    if not files.exists(spark, path):
+        if not missing_ok or not files.exists(spark, base_dir):
+            raise FileNotFoundError(path if files.exists(spark, base_dir) else base_dir)
         return spark.createDataFrame([], schema)
-
-
-def read_json_payloads(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read API payloads landed as JSON lines with the feed's declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.schema(schema)
+    return reader.option("mode", "PERMISSIVE").json(path) if fmt == "json" else reader.parquet(path)
 
 
 class RawFeeds:
@@ -56,8 +47,7 @@ class RawFeeds:
         return read_feed(self.spark, self.base_dir, name, self.fmt)
 
     def exists(self, name: str) -> bool:
-        path = feed_path(self.base_dir, name, self.fmt)
-        return "://" in path or os.path.exists(path)
+        return files.exists(self.spark, feed_path(self.base_dir, name, self.fmt))
 
     shop_orders = property(lambda self: self.read("shop_orders"))
     shop_products = property(lambda self: self.read("shop_products"))
@@ -66,3 +56,4 @@ class RawFeeds:
     ad_report_rows = property(lambda self: self.read("ad_report_rows"))
     ad_clicks = property(lambda self: self.read("ad_clicks"))
     campaign_aliases = property(lambda self: self.read("campaign_aliases"))
+    shop_refunds = property(lambda self: self.read("shop_refunds"))

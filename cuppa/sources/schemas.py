@@ -30,6 +30,12 @@ SHOP_ORDERS = _struct(
     ("fetched_at", TimestampType()),
 )
 
+SHOP_REFUNDS = _struct(
+    ("id", L), ("order_id", L), ("created_at", S), ("note", S),
+    ("transactions", ArrayType(_struct(("kind", S), ("status", S), ("amount", S), ("currency", S)), True)),
+    ("fetched_at", TimestampType()),
+)
+
 VARIANT = _struct(("id", L), ("title", S), ("price", S), ("sku", S), ("barcode", S),
                   ("weight", DoubleType()), ("weight_unit", S), ("inventory_quantity", L),
                   ("inventory_policy", S), ("fulfillment_service", S))
@@ -86,7 +92,7 @@ AD_CLICKS = _struct(("gclid", S), ("click_date", S), ("campaign_id", S), ("ad_gr
 CAMPAIGN_ALIASES = _struct(("alias", S), ("campaign_name", S), ("added_on", S))
 
 RAW_SCHEMAS = {
-    "shop_orders": SHOP_ORDERS,
+    "shop_orders": SHOP_ORDERS, "shop_refunds": SHOP_REFUNDS,
     "shop_products": SHOP_PRODUCTS,
     "pos_payments": POS_PAYMENTS,
     "web_reports": WEB_REPORTS,

@@ -11,8 +11,8 @@ the checkpoint instead of from the overwritten files.
 
 from __future__ import annotations
 
-import os
-import shutil
+import re
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -20,7 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuppa.functions.exprs import filter_range
 from cuppa.session import shared_dir
+from cuppa.sources import files
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -45,6 +47,25 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, partition_col: str, start=None, end=None) -> None:
+    """Make ``df`` the content of the days from ``start`` to ``end`` of a table, and keep all other days.
+
+    Without bounds the whole table is replaced. A day in the range that has no
+    rows any more is overwritten with an empty file.
+    """
+    spark = df.sparkSession
+    if start is None and end is None:
+        df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(partition_col).parquet(path)
+        return
+    before = read_table(spark, path, df.schema)
+    days = lambda rows: {row[0] for row in rows.select(partition_col).distinct().collect()}  # a row a day at most
+    stored = set() if before is None else days(filter_range(before, partition_col, start, end))
+    write_partitioned(df, path, partition_col)
+    for day in stored - days(df) if stored else ():
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole (unpartitioned) table, e.g. a catalogue snapshot or a report."""
     df.write.mode("overwrite").parquet(path)
@@ -84,7 +105,10 @@ def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partitio
     merged = batch
     if existing is not None:
         touched = batch.select(partition_col).distinct()
-        merged = existing.join(touched, partition_col, "left_semi").unionByName(batch)
+        kept = existing.join(touched, partition_col, "left_semi")
+        if not batch.where(F.col(partition_col).isNull()).isEmpty():
+            kept = kept.unionByName(existing.where(F.col(partition_col).isNull()))  # a join never matches null
+        merged = kept.unionByName(batch)
     result = reduce(merged).checkpoint(eager=True)
     write_partitioned(result, path, partition_col)
 
@@ -94,81 +118,39 @@ def run_stamp(now: datetime | None = None) -> str:
     return (now or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI or plain path as a local path; other schemes are refused."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"not a locally mounted path: {path}")
-    return path
-
-
-def write_text_file(path: str, text: str) -> str:
-    """Write a small text artefact (a run report) to a locally mounted path."""
-    target = local_path(path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with open(target, "w", encoding="utf-8") as f:
-        f.write(text)
-    return target
+_CSV = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": '""'}
 
 
 def write_csv_snapshot(df: DataFrame, out_dir: str, prefix: str, stamp: str | None = None) -> str:
-    """Write ``df`` as one header CSV named ``<prefix>_<stamp>.csv`` with a UTF-8 BOM.
-
-    Tasks write their part files in parallel into a work folder of this run;
-    the parts' bytes are then appended, in order and without their repeated
-    header lines, to the final file behind the byte-order mark, so no row
-    passes through driver memory. The work folder is removed afterwards.
-    Fields are quoted when needed; timestamps are ISO-8601 instants with offset.
-    When ``out_dir`` is not locally mounted (a remote file system), the snapshot
-    is written as a Spark CSV folder of that name instead (part files with a
-    header each, no byte-order mark).
+    """Write ``df`` as one header CSV named ``<prefix>_<stamp>.csv`` with a UTF-8 byte-order mark.
+
+    One task writes the file, on any file system, with the mark in front of the
+    first column's name; the file is then moved out of its work folder. Outer
+    blanks stay, an empty text is quoted and a null is not. Timestamps are
+    ISO-8601 instants with offset.
     """
-    stamp = stamp or run_stamp()
-    try:
-        out_dir = local_path(out_dir).rstrip("/")
-    except ValueError:
-        target = f"{out_dir.rstrip('/')}/{prefix}_{stamp}.csv"
-        (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(target))
-        return target
-    os.makedirs(out_dir, exist_ok=True)
-    work = f"{out_dir}/_work_{prefix}_{stamp}"
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("encoding", "UTF-8").csv(work))
-    parts = sorted(p for p in os.listdir(work) if p.startswith("part-") and p.endswith(".csv"))
-    target = f"{out_dir}/{prefix}_{stamp}.csv"
-    with open(target, "wb") as out:
-        out.write("﻿".encode("utf-8"))
-        for i, name in enumerate(parts):
-            with open(os.path.join(work, name), "rb") as src:
-                if i:
-                    src.readline()
-                while chunk := src.read(1 << 20):
-                    out.write(chunk)
-    shutil.rmtree(work)
+    spark = df.sparkSession
+    target = f"{out_dir.rstrip('/')}/{prefix}_{stamp or run_stamp()}.csv"
+    work = f"{out_dir.rstrip('/')}/_work_{uuid.uuid4().hex}"
+    marked = df.withColumnRenamed(df.columns[0], "\ufeff" + df.columns[0])
+    marked.repartition(1).write.options(**_CSV).csv(work)
+    part = next(name for name in files.names(spark, work) if name.startswith("part-"))
+    files.move(spark, f"{work}/{part}", target)
+    files.remove_own_folder(spark, work)
     return target
 
 
 def read_newest_csv_snapshot(spark: SparkSession, folder: str, prefix: str, schema) -> DataFrame:
-    """Rows of the newest ``<prefix>_<stamp>.csv`` snapshot in ``folder``.
-
-    All snapshots are read in parallel; the newest is the greatest run stamp in
-    the file name (taken from the file metadata column), kept with a semi-join
-    against that one-row maximum, so older snapshots are filtered in the scan
-    tasks and nothing is listed or chosen on the driver.
-    """
-    pattern = rf"{prefix}_(\d{{8}}_\d{{6}})\.csv$"
-    rows = read_csv_snapshot(spark, f"{folder.rstrip('/')}/{prefix}_*.csv", schema) \
-        .withColumn("_stamp", F.regexp_extract(F.col("_metadata.file_name"), pattern, 1))
-    newest = rows.agg(F.max("_stamp").alias("_stamp"))
-    return rows.join(F.broadcast(newest), "_stamp", "left_semi").drop("_stamp")
+    """Rows of the ``<prefix>_<stamp>.csv`` in ``folder`` with the greatest stamp; older files are not read."""
+    found = [name for name in files.names(spark, folder) if re.fullmatch(rf"{re.escape(prefix)}_\d{{8}}_\d{{6}}\.csv", name)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return read_csv_snapshot(spark, f"{folder.rstrip('/')}/{max(found)}", schema)
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a snapshot written by :func:`write_csv_snapshot` with its schema (BOM skipped)."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("encoding", "UTF-8")
-            .option("multiLine", True).csv(path))
+    """Read a snapshot written by :func:`write_csv_snapshot` with its schema (byte-order mark skipped)."""
+    # Spark takes a field that equals nullValue for null, so it must not be the empty text here.
+    return spark.read.schema(schema).options(**_CSV | {"emptyValue": "", "nullValue": "\x00"}).option(
+        "multiLine", True).csv(path)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuppa.session import shared_dir
+from cuppa.sources import files
 from cuppa.sources.schemas import RAW_SCHEMAS
 
 
@@ -24,8 +24,10 @@ def stream_feed(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if "://" in path or os.path.isdir(path):
+    if files.is_folder(spark, path):
         return reader.parquet(path)
+    if not files.exists(spark, base_dir):
+        raise FileNotFoundError(base_dir)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 

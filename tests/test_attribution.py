@@ -45,6 +45,34 @@ def test_attribution_rules(spark):
              for r in attribution.attribute_orders(orders, clicks, aliases, camp).collect()}
     assert daily[(d, "Search | Kenya | 001")] == (2, Decimal("300.00"))
     assert sum(v[0] for v in daily.values()) == 7
+    windows = {(r.window_days, r.campaign_name): tuple(r)[2:] for r in
+               attribution.window_sensitivity(orders, clicks, aliases, camp, (3, 31)).collect()}
+    assert windows[3, "Brand | All Products"] == (0, Decimal("0.00"), 0, Decimal("0.00"))
+    assert windows[31, "Brand | All Products"] == (3, Decimal("1300.00"), 3, Decimal("1300.00"))
+    assert windows[3, "(unattributed)"][0] == 5 and windows[31, "(unattributed)"][0] == 2
+    lines = spark.createDataFrame([(3, "b", 2), (3, "a", 2), (6, " a ", 1), (5, "c", 9), (3, None, 5), (6, "d", 1)],
+                                  "id int, product_title string, quantity int")
+    best = attribution.campaign_top_products(attribution.attributed_orders(orders, clicks, aliases, camp), lines, 2)
+    assert [(r.rank, r.product_title, r.quantity) for r in best.orderBy("rank").collect()] == [(1, "a", 3), (2, "b", 2)]
+
+
+def test_net_revenue_counts_each_refund_once_and_voided_orders_never(spark):
+    from cuppa.operators.sales import net_online_revenue
+    from cuppa.sources.orders import refund_amounts
+    refund = lambda i, order, at, *moves: {"id": i, "order_id": order, "fetched_at": ts(at), "transactions": [
+        {"kind": k, "status": s, "amount": a, "currency": "JPY"} for k, s, a in moves]}
+    # made-up refunds: a failed try, one fetched while pending, one void, one of an unknown order
+    refunds = frame(spark, "shop_refunds", [
+        refund(1, 1, "2025-03-02T00:00:00", ("refund", "pending", "30.00")),
+        refund(1, 1, "2025-03-03T00:00:00", ("refund", "failure", "30.00"), ("refund", "success", "30.00")),
+        refund(1, 1, "2025-03-03T00:00:00", ("refund", "failure", "30.00"), ("refund", "success", "30.00")),
+        refund(2, 1, "2025-03-03T00:00:00", ("refund", "success", "5.00"), ("refund", "success", "bad")),
+        refund(3, 2, "2025-03-03T00:00:00", ("void", "success", "200.00")), refund(4, 9, "2025-03-03T00:00:00")])
+    orders = spark.createDataFrame([(1, date(2025, 3, 1), Decimal("100"), "paid"), (2, date(2025, 3, 1), Decimal("200"), "voided"),
+                                    (3, date(2025, 3, 2), None, None)],
+                                   "id bigint, business_date date, total_price decimal(18,2), financial_status string")
+    got = {r.date.day: tuple(map(int, r[1:])) for r in net_online_revenue(orders, refund_amounts(refunds)).collect()}
+    assert got == {1: (300, 200, 35, 65), 2: (0, 0, 0, 0)}
 
 
 def test_rollup_keeps_spend_when_names_are_shared(spark):

@@ -3,17 +3,19 @@
 import pytest
 
 from cuppa.plans import jobs
+from cuppa.plans.catalog import Catalog
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["load_order_lines", "load_payments", "load_web_source", "load_ads_keyword",
-                                  "kpi_summary", "source_engagement", "campaign_rollup", "attribute_orders",
+@pytest.mark.parametrize("name", ["order_lines", "payments", "web_source", "ads_keyword",
+                                  "kpi_summary", "source_engagement", "campaign_rollup", "store_sales",
                                   "page_performance", "daily_sales_traffic"])
 def test_plans_have_no_python_udf_or_pairing(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, str(data_dir / "sf0.001"))
+    base = str(data_dir / "sf0.001")
+    df = getattr(jobs, name)(spark, base) if hasattr(jobs, name) else getattr(Catalog(spark, base), name)
     plan = _plan(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cuppa.plans import jobs
+from cuppa.plans import jobs, loads
 from cuppa.plans.oracle import jobs_with_sql, reference_sql
 from cuppa.streaming import jobs as streams
 from cuppa.testing import compare, duckdb_result
@@ -11,7 +11,8 @@ STREAMING = {"order_lines_stream", "payments_stream_daily", "web_sessions_stream
 
 
 def _job(name):
-    return getattr(streams, name) if name in STREAMING else getattr(jobs, name)
+    module = next(m for m in (streams, loads, jobs) if hasattr(m, name))
+    return getattr(module, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -23,8 +24,8 @@ def test_job_matches_reference_sql(spark, data_dir, scratch, folder, name):
     if not base.exists():
         pytest.skip(f"no {folder} tables")
     job = _job(name)
-    if name in STREAMING:
-        df = job(spark, str(base), out_dir=str(scratch / "streams" / folder / name))
+    if name in STREAMING or hasattr(loads, name):
+        df = job(spark, str(base), out_dir=str(scratch / "written" / folder / name))
     else:
         df = job(spark, str(base))
     rows = df.collect()

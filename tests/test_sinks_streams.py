@@ -15,7 +15,8 @@ from tests.rows import ad, frame, line, order, payment
 def test_csv_snapshot_round_trip_with_bom(spark, scratch):
     # made-up rows with a comma, a quote, a newline and Japanese text
     df = spark.createDataFrame(
-        [(1, 'a, "quoted"\nline', Decimal("1.50"), None), (2, "ケニア", None, 3)],
+        [(1, 'a, "quoted"\nline', Decimal("1.50"), None), (2, "ケニア", None, 3), (3, " outer blanks ", None, 1),
+         (4, "", None, 1), (5, None, None, 1)],
         "id bigint, title string, price decimal(18,2), n bigint")
     out = str(scratch / "csv")
     path = sinks.write_csv_snapshot(df, out, "order_lines", stamp="20250101_000000")
@@ -101,31 +102,60 @@ def test_newest_csv_snapshot_is_read(spark, scratch):
 
 
 def test_daily_load_writes_every_table_and_reruns_identically(spark, scratch, data_dir):
-    from cuppa.plans import jobs, runs
-    base = str(data_dir / "sf0.001")
-    out = str(scratch / "load")
-    week = ("2025-08-01", "2025-08-07")
-    paths = runs.load_tables(spark, base, out, *week)
-    first = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "ads_rejects"}
-    runs.load_tables(spark, base, out, *week)
-    second = {n: spark.read.parquet(p).count() for n, p in paths.items() if n != "ads_rejects"}
-    assert first == second
-    lines = spark.read.parquet(paths["order_lines"]).drop("fetched_at")
-    expected = jobs.load_order_lines(spark, base).filter(F.col("business_date").between(*week)).drop("fetched_at")
-    assert lines.select(*expected.columns).exceptAll(expected).count() == 0
-    assert first["order_lines"] == expected.count()
-    days = spark.read.parquet(paths["ads_keyword"]).select("date").distinct().count()
-    assert days <= 7 and first["ads_keyword"] == jobs.load_ads_keyword(spark, base) \
-        .filter(F.col("date").between(*week)).count()
+    from cuppa.plans import loads
+    base, out, week = str(data_dir / "sf0.001"), str(scratch / "load"), ("2025-08-01", "2025-08-07")
+    first = loads.load_tables(spark, base, out, *week).collect()
+    assert loads.load_tables(spark, base, out, *week).collect() == first
+    rows = {r.table_name: r for r in first}
+    assert len(rows) == 12 and rows["load_product_variants"].days is None
+    for name, day in (("load_order_lines", "business_date"), ("load_ads_keyword", "date")):
+        whole = getattr(loads, name)(spark, base, str(scratch / name)).filter(F.col(day).between(*week))
+        assert rows[name].row_count == whole.count() and rows[name].days == whole.select(day).distinct().count()
+
+
+def test_days_that_became_empty_disappear_and_others_stay(spark, scratch):
+    path, schema = str(scratch / "days"), "v int, date date"
+    day = lambda n: date(2025, 1, n)
+    sinks.replace_days(spark.createDataFrame([(1, day(1)), (2, day(2)), (3, day(3))], schema), path, "date")
+    sinks.replace_days(spark.createDataFrame([(4, day(3))], schema), path, "date", day(2), day(3))
+    assert sorted(r.v for r in spark.read.schema(schema).parquet(path).collect()) == [1, 4]
+    sinks.replace_days(spark.createDataFrame([(5, day(9))], schema), path, "date")
+    assert [r.v for r in spark.read.schema(schema).parquet(path).collect()] == [5]
+
+
+def test_undated_rows_survive_the_next_upsert(spark, scratch):
+    path, schema = str(scratch / "undated"), "id int, fetched_at int, day date"
+    keep = sinks.latest_rows(["id"])
+    for row in ((1, 1, None), (2, 1, None), (3, 1, date(2025, 1, 1)), (1, 2, None)):
+        sinks.upsert_partitions(spark, path, spark.createDataFrame([row], schema), "day", keep)
+    assert sorted((r.id, r.fetched_at) for r in spark.read.schema(schema).parquet(path).collect()) == [
+        (1, 2), (2, 1), (3, 1)]
+
+
+def test_the_form_of_a_path_does_not_matter(spark, scratch, data_dir):
+    import pytest
+    from cuppa.plans import jobs, loads
+    from cuppa.streaming import jobs as streams
+    base, out = str(data_dir / "sf0.001"), str(scratch / "by_uri")
+    loads.write_typed_table(spark, base, "order_lines", out)
+    for folder in (base, out):
+        assert jobs.order_summary(spark, folder).collect() == jobs.order_summary(spark, f"file://{folder}").collect()
+        assert jobs.order_summary(spark, f"file://{folder}").first()[0] > 0
+    counts = {streams.payments_stream_daily(spark, p, str(scratch / f"uri{i}")).count()
+              for i, p in enumerate((base, f"file://{base}"))}
+    assert len(counts) == 1 and counts != {0}
+    for read in (jobs.kpi_summary, streams.payments_stream_daily):
+        with pytest.raises(FileNotFoundError):
+            read(spark, str(scratch / "no_such_folder"))
 
 
 def test_jobs_read_written_tables_with_partition_pruning(spark, scratch, data_dir):
-    from cuppa.plans import jobs, runs
+    from cuppa.plans import jobs, loads
     from cuppa.testing import normalised_rows
     base = str(data_dir / "sf0.001")
     out = str(scratch / "load_for_jobs")
     week = ("2025-08-01", "2025-08-07")
-    runs.load_tables(spark, base, out, *week)
+    loads.load_tables(spark, base, out, *week)
     for job in [jobs.daily_sales, jobs.kpi_summary, jobs.source_revenue, jobs.campaign_summary,
                 jobs.page_performance, jobs.channel_ledger]:
         from_raw = job(spark, base, *week)

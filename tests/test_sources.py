@@ -159,7 +159,7 @@ def test_json_landing_reads_like_parquet(spark, scratch, data_dir):
 
 def test_missing_feed_reads_as_empty_table(spark, scratch, data_dir):
     import shutil
-    from cuppa.plans import jobs
+    from cuppa.plans import jobs, loads
     landing = scratch / "partial_landing"
     landing.mkdir(exist_ok=True)
     for feed in ["shop_orders", "ad_report_rows", "campaign_aliases"]:
@@ -168,4 +168,4 @@ def test_missing_feed_reads_as_empty_table(spark, scratch, data_dir):
     assert jobs.daily_payments(spark, str(landing)).count() == 0
     kpi = jobs.kpi_summary(spark, str(landing)).first()
     assert kpi.instore_revenue == 0 and kpi.sessions == 0 and kpi.order_count > 0
-    assert jobs.attribute_orders(spark, str(landing)).count() > 0
+    assert loads.attribute_orders(spark, str(landing), out_dir=str(scratch / "partial_sales")).count() > 0
