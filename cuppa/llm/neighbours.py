@@ -32,8 +32,8 @@ class CollisionIndex:
     which a vector has to collide. Windows grow by the factor ``growth``.
     """
 
-    def __init__(self, vectors: np.ndarray, projections: int = 64, threshold: float = 0.5, share: float = 0.2,
-                 least: int = 1_000, growth: float = 1.25, seed: int = 7) -> None:
+    def __init__(self, vectors: np.ndarray, projections: int = 64, threshold: float = 0.8, share: float = 0.25,
+                 least: int = 1_000, growth: float = 1.08, seed: int = 7) -> None:
         self.vectors = np.ascontiguousarray(vectors, np.float64)
         squares = np.square(self.vectors).sum(axis=1)
         self._longest = math.sqrt(squares.max())
@@ -42,34 +42,46 @@ class CollisionIndex:
         axes = np.random.Generator(np.random.PCG64(seed)).standard_normal((self.vectors.shape[1] + 1, projections))
         self._axes = axes[:-1]
         hashed = self.vectors @ self._axes + rest[:, None] * axes[-1]
-        self._order = np.argsort(hashed, axis=0, kind="stable").T.astype(np.int32)
-        self._sorted = np.sort(hashed, axis=0, kind="stable").T
+        self._order = np.argsort(hashed, axis=0, kind="stable").T.copy()
+        self._sorted = np.sort(hashed, axis=0, kind="stable").T.copy()
         self._needed = math.ceil(threshold * projections)
         self._enough, self._growth = max(least, math.ceil(share * len(self.vectors))), growth
-        self._width = 0.3 * self._longest
-
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Vectors that collide often enough with ``query``: as many as the index compares, if there are."""
+        self._rough = (self.vectors / self._longest).astype(np.float32)
+        self._width = 0.1 * self._longest
+        # Windows that are too narrow for a few vectors of the block are too narrow for nearly all queries.
+        self._width = min(self._search(v, 1)[1] for v in self.vectors[:: max(1, len(self.vectors) // 5)]) / growth
+
+    def _collisions(self, at: np.ndarray, width: float) -> np.ndarray:
+        """In how many arrays each vector lies in the window; of wide windows, the outside is counted."""
+        bounds = [np.searchsorted(row, (x - width, x + width)) for row, x in zip(self._sorted, at)]
         size = len(self.vectors)
-        enough = min(size, k + self._enough)
+        if sum(right - left for left, right in bounds) < size * len(at) / 2:
+            inside = [row[left:right] for row, (left, right) in zip(self._order, bounds)]
+            return np.bincount(np.concatenate(inside), minlength=size)
+        outside = [part for row, (left, right) in zip(self._order, bounds) for part in (row[:left], row[right:])]
+        return len(at) - np.bincount(np.concatenate(outside), minlength=size)
+
+    def _search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+        enough = min(len(self.vectors), k + self._enough)
         at = (query * (self._longest / math.sqrt(query @ query))) @ self._axes
-        low = np.array([np.searchsorted(row, x) for row, x in zip(self._sorted, at)])
-        high, collisions, width = low.copy(), np.zeros(size, np.int32), self._width
+        width = self._width
         while True:
-            added = []
-            for i, (row, x) in enumerate(zip(self._sorted, at)):
-                left, right = np.searchsorted(row, (x - width, x + width))
-                added += [self._order[i, left:low[i]], self._order[i, high[i]:right]]
-                low[i], high[i] = min(left, low[i]), max(right, high[i])
-            collisions += np.bincount(np.concatenate(added), minlength=size).astype(np.int32)
-            found = np.flatnonzero(collisions >= self._needed)
+            found = np.flatnonzero(self._collisions(at, width) >= self._needed)
             if found.size >= enough:
-                return found
+                return found, width
             width *= self._growth
 
+    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
+        """Vectors that collide often enough with ``query``: as many as the index compares, if there are."""
+        return self._search(query, k)[0]
+
     def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and inner products of the k best candidates and of all that tie with the last of them."""
         found = self.candidates(query, k)
+        if found.size > k:  # single precision tells which cannot be among the k best
+            unit = query / math.sqrt(query @ query)
+            rough = self._rough[found] @ unit.astype(np.float32)
+            found = found[rough >= np.partition(rough, -k)[-k] - 1e-4]
         scores = (self.vectors[found] * query).sum(axis=1)
         if found.size > k:
             keep = scores >= np.partition(scores, -k)[-k]
