@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuppa.llm.shared import small_batches
+
 
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
@@ -20,6 +22,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     same ones. ``calibration`` marks a quarter of them. Null labels and other
     values than 0 and 1 are left out.
     """
+    small_batches(docs.sparkSession)
     known = labels.select(F.col("doc_id").cast("long").alias("_id"), F.col(label).cast("int").alias("y"))
     known = known.where(F.col("y").isin(0, 1) & (fold_of(F.col("_id"), folds) != held_out))
     drawn = known.withColumn("_order", F.xxhash64("_id")).orderBy("_order", "_id").limit(max_rows)

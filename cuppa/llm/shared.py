@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from cuppa.session import shared_dir
 
+#: Rows that Spark sends to Python at once. Its default of 10,000 is far too many for whole texts.
+BATCH_ROWS = 1_000
 #: Text bytes that one vectorised step works on; bounds the memory of a task.
-STEP_BYTES = 1 << 19
+STEP_BYTES = 1 << 18
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -35,12 +37,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound the rows per Arrow batch for this session, unless it already asks for fewer."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read again.
 
     Cuts the lineage: a lost executor costs the later steps nothing, and
     expensive rows are computed once however often they are used.
     """
+    small_batches(df.sparkSession)
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -63,7 +63,7 @@ class Words:
         self.data, self.text_starts = text_bytes(column)
         edges = np.flatnonzero(np.diff(np.concatenate([[True], between[self.data], [True]])))
         self.starts, self.ends = edges[0::2], edges[1::2]
-        powers, self._inverse = _powers(1 << max(20, int(self.data.size).bit_length()))
+        powers, self._inverse = _powers(1 << max(19, int(self.data.size).bit_length()))
         sums = np.cumsum(_codes[self.data] * powers[:self.data.size])
         self._sums = np.concatenate([np.zeros(1, np.uint64), sums])
         self.text = np.searchsorted(self.text_starts, self.starts, side="right") - 1
@@ -85,6 +85,6 @@ def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each run of words from ``starts`` to before ``ends`` (word numbers)."""
-    powers, inverse = _powers(1 << max(20, int(hashes.size).bit_length()))
+    powers, inverse = _powers(1 << max(19, int(hashes.size).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:hashes.size])])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])

@@ -48,7 +48,9 @@ def test_fullest_combination_finds_the_best_sum():
 
 def test_plan_places_every_piece():
     counts = {4096: 3, 4000: 10, 96: 4, 50: 11, 1: 7}
-    assert plan_packing(counts, 4096).sequences == 13
+    plan = plan_packing(counts, 4096)
+    assert plan.sequences == 14  # three full ones, ten around the pieces of 4,000, and one for what is left
+    assert plan.keys.size == plan.times.size >= len(counts)
 
 
 def test_no_documents(spark):
