@@ -79,11 +79,11 @@ def test_maximal_segments_equal_their_definition():
 
     rng = random.Random(2)
     for _ in range(60):
-        scores = [rng.choice([-4, -4, -4, 3, 7, 10, 21]) for _ in range(14)]
+        scores = [-4.0 if rng.random() < 0.6 else rng.uniform(1, 9) for _ in range(16)]
         at = np.array([i for i, s in enumerate(scores) if s > 0], np.int64)
         found = toxicity.maximal_segments(at, np.array([scores[i] for i in at], float), 4)
-        merged = sorted(found)
-        assert sum(s for *_, s in merged) == sum(s for *_, s in split(scores))
+        assert [(a, b) for a, b, _ in found] == [(a, b) for a, b, _ in split(scores)]
+        assert np.allclose([s for *_, s in found], [s for *_, s in split(scores)])
 
 
 def _pieces():
