@@ -17,28 +17,17 @@ from cuppa.functions.exprs import MONEY, double_or_null, long_or_zero, money_or_
 RANGE_KEYS = ["property_id", "start_date", "end_date"]
 
 
-def latest_report_pages(web_reports: DataFrame, kind: str | tuple[str, ...]) -> DataFrame:
-    """Pages of ``kind`` (one kind or several) in the newest fetch of their requested range.
+def latest_report_pages(web_reports: DataFrame, kind: str) -> DataFrame:
+    """Pages of one report kind in the newest fetch of their requested range.
 
     The newest fetch time per range is a small grouped aggregate; joining it
     back is left to adaptive execution, which broadcasts it when it is small
     and falls back to a sort-merge join when it is not. A page landed twice
     counts once (deduplicated by page id).
-
-    With several kinds, one scan, one newest-fetch aggregate and one page
-    shuffle serve them all; each kind's table then filters its pages after
-    that shared shuffle (see :func:`pages_of`).
     """
-    kinds = [kind] if isinstance(kind, str) else list(kind)
-    pages = web_reports.filter(F.col("report_kind").isin(kinds))
-    keys = RANGE_KEYS + ["report_kind"]
-    newest = pages.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
-    return pages.join(newest, keys + ["fetched_at"], "left_semi").dropDuplicates(["id"])
-
-
-def pages_of(pages: DataFrame, kind: str) -> DataFrame:
-    """The pages of one kind out of a multi-kind :func:`latest_report_pages` result."""
-    return pages.filter(F.col("report_kind") == kind)
+    pages = web_reports.filter(F.col("report_kind") == kind)
+    newest = pages.groupBy(*RANGE_KEYS).agg(F.max("fetched_at").alias("fetched_at"))
+    return pages.join(newest, RANGE_KEYS + ["fetched_at"], "left_semi").dropDuplicates(["id"])
 
 
 def _position(headers: str, name: str) -> Column:
@@ -53,14 +42,15 @@ def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str,
     ``dimensions`` and ``metrics`` map output column to header name; values stay
     text. ``date`` (from the ``date`` dimension, else the range start) is added,
     as are the page columns named in ``keep`` and, when ``keep`` is given, the
-    row's position ``pos`` within its page. Header positions are resolved once
+    row's position ``pos`` within its page; a page without rows then gives one
+    row without position, so that an empty fetch leaves a trace. Header positions are resolved once
     per page, before the explode, so each row only does indexed lookups.
     """
     dims = {"date": "date", **dimensions}
     positions = [_position("dimension_headers", h).alias(f"_d_{c}") for c, h in dims.items()]
     positions += [_position("metric_headers", h).alias(f"_m_{c}") for c, h in metrics.items()]
     extra = [c for c in keep if c not in ("property_id", "start_date", "fetched_at")]
-    exploded = F.posexplode("rows").alias("pos", "_r") if keep else F.explode("rows").alias("_r")
+    exploded = F.posexplode_outer("rows").alias("pos", "_r") if keep else F.explode("rows").alias("_r")
     rows = pages.select("property_id", "start_date", "fetched_at", *extra, *positions, exploded)
 
     def value(kind: str, c: str) -> Column:
@@ -76,9 +66,9 @@ def report_rows(pages: DataFrame, dimensions: dict[str, str], metrics: dict[str,
     return rows.select(*cols)
 
 
-def web_source(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def web_source(web_reports: DataFrame) -> DataFrame:
     """Sessions and revenue per (property, date, traffic source), sources exact."""
-    rows = report_rows(pages_of(pages, "source") if pages is not None else latest_report_pages(web_reports, "source"),
+    rows = report_rows(latest_report_pages(web_reports, "source"),
                        {"source": "sessionSource"},
                        {"sessions": "sessions", "total_revenue": "totalRevenue"})
     return (rows.groupBy("property_id", "date", "source")
@@ -86,9 +76,9 @@ def web_source(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFr
                  F.sum(money_or_zero("total_revenue")).cast(MONEY).alias("total_revenue")))
 
 
-def web_search(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def web_search(web_reports: DataFrame) -> DataFrame:
     """Sessions and revenue per (property, date, site-search term)."""
-    rows = report_rows(pages_of(pages, "search") if pages is not None else latest_report_pages(web_reports, "search"),
+    rows = report_rows(latest_report_pages(web_reports, "search"),
                        {"search_term": "searchTerm"},
                        {"sessions": "sessions", "total_revenue": "totalRevenue"})
     term = F.when(F.coalesce(F.col("search_term"), F.lit("")) == "", F.lit("(not set)")) \
@@ -99,14 +89,14 @@ def web_search(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFr
                  F.sum(money_or_zero("total_revenue")).cast(MONEY).alias("total_revenue")))
 
 
-def web_page(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def web_page(web_reports: DataFrame) -> DataFrame:
     """Sessions, mean session duration (s) and bounce rate (percent) per page path.
 
     Repeats of a (property, date, path) within one fetch are merged: sessions
     summed, the two rates averaged weighted by sessions (plainly when all of
     them have no sessions).
     """
-    rows = report_rows(pages_of(pages, "page") if pages is not None else latest_report_pages(web_reports, "page"),
+    rows = report_rows(latest_report_pages(web_reports, "page"),
                        {"page_path": "pagePath"},
                        {"sessions": "sessions", "duration": "averageSessionDuration",
                         "bounce": "bounceRate"})
@@ -127,9 +117,9 @@ def web_page(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFram
                  weighted("bounce").alias("bounce_rate")))
 
 
-def web_campaign(web_reports: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def web_campaign(web_reports: DataFrame) -> DataFrame:
     """Daily web bridge: sessions and shop funnel counts per campaign, source, medium."""
-    rows = report_rows(pages_of(pages, "campaign") if pages is not None else latest_report_pages(web_reports, "campaign"),
+    rows = report_rows(latest_report_pages(web_reports, "campaign"),
                        {"campaign_name": "sessionCampaignName", "source": "sessionSource",
                         "medium": "sessionMedium"},
                        {"sessions": "sessions", "engaged_sessions": "engagedSessions",

@@ -133,7 +133,7 @@ def web_sessions_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     run_available(stream_feed(spark, base_dir, "web_reports", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")
     schema = web_source_rows(spark.createDataFrame([], RAW_SCHEMAS["web_reports"])).schema
-    rows = _read_or_empty(spark, table, schema)
+    rows = _read_or_empty(spark, table, schema).where("pos IS NOT NULL")  # without: a fetch that came back empty
     return rows.groupBy("date", "source").agg(F.sum("sessions").cast("long").alias("sessions"),
                                               F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
 

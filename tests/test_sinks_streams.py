@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cuppa.sources import sinks
 from cuppa.streaming import jobs as streams
-from tests.rows import ad, frame, line, order, payment
+from tests.rows import ad, frame, line, order, payment, report
 
 
 def test_csv_snapshot_round_trip_with_bom(spark, scratch):
@@ -91,6 +91,19 @@ def test_ads_stream_restatement_and_quarantine(spark, scratch):
     assert rejects.count() == 1 and rejects.first().reason == "bad_date"
 
 
+def test_an_empty_newer_web_fetch_clears_the_older_one_in_either_order(spark, scratch):
+    def fetch(page_id, at, rows):
+        return [report(page_id, "source", "2024-07-01", "2024-07-01", at, ["date", "sessionSource"],
+                       ["sessions", "totalRevenue"], rows)]
+
+    older, newer = fetch(1, "2024-07-02T00:00:00", [(["20240701", "google"], ["3", "100"])]), fetch(
+        2, "2024-07-03T00:00:00", [])
+    for i, parts in enumerate(([older, newer], [newer, older], [older])):
+        base = _split_feed(spark, scratch, "web_reports", parts)
+        got = streams.web_sessions_stream(spark, base, str(scratch / f"web{i}"), max_files_per_trigger=1)
+        assert got.count() == (1 if len(parts) == 1 else 0)
+
+
 def test_newest_csv_snapshot_is_read(spark, scratch):
     out = str(scratch / "snapshots")
     schema = "id bigint, v string"
