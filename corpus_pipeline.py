@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier one; a document that loses its whole text this way goes."""
     cleaned = line_dedup.without_repeated_lines(docs)
-    left = cleaned.where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    left = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         changed = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
         left = left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))

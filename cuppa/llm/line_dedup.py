@@ -1,7 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus exactly or nearly.
 
 Lines are compared as sets of five-word shingles by an exact set-similarity join:
-two lines match if the Jaccard similarity of their sets reaches the threshold.
+two lines match if the Jaccard similarity of their sets reaches the threshold. A
+line of fewer words is one shingle as a whole, so it matches only its equals.
 Shingles are ordered by rarity over all documents. Sets that match must share a
 token among the first few of each (the prefix filter), so only lines with a
 common prefix token are candidates. Candidates fall out if their sizes differ too
@@ -36,7 +37,7 @@ BROADCAST_ENTRIES = 4_000_000
 
 @dataclass
 class Lines:
-    """Lines with at least one shingle, their identity, and their shingles in order of rarity.
+    """Lines with at least one word, their identity, and their shingles in order of rarity.
 
     Arrays ``tokens`` from ``cuts[i]`` to ``cuts[i + 1]`` are the set of line i.
     """
@@ -49,24 +50,31 @@ class Lines:
 
 
 def _shingles(column: pa.Array, n: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the texts, the line each is in, where shingles of ``n`` words start, and their hashes."""
+    """Words of the texts, the line each is in, where shingles of ``n`` words start, and their hashes.
+
+    All words of a shorter line are one shingle.
+    """
     words = Words(column)
     breaks = np.flatnonzero(words.data == 0x0A)
     line = np.searchsorted(breaks, words.starts)
     whole = np.flatnonzero(line[:max(0, line.size - n + 1)] == line[n - 1:])
-    return words, line, whole, sequence_hashes(words.hashes, n)[whole]
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    last = np.append(first, line.size)[1:]
+    short = last - first < n
+    return words, line, np.concatenate([whole, first[short]]), np.concatenate(
+        [sequence_hashes(words.hashes, n)[whole], run_hashes(words.hashes, first[short], last[short])])
 
 
 def lines_of(column: pa.Array, rarity: np.ndarray, n: int = 5) -> Lines:
-    """Lines of at least ``n`` words. ``rarity`` has the rank of each bucket of hashes, rarest first.
+    """All lines but blank ones. ``rarity`` has the rank of each bucket of hashes, rarest first.
 
     The rank replaces the first 16 bits of a hash, which name its bucket, so that
     tokens in ascending order are in order of rarity. They are 63 bits long, which
     keeps that order in Spark's signed numbers.
     """
-    words, line, whole, hashes = _shingles(column, n)
+    words, line, starts, hashes = _shingles(column, n)
     tokens = rarity[(hashes >> np.uint64(48)).astype(np.int64)] << np.uint64(47) | hashes & np.uint64((1 << 47) - 1)
-    owner = line[whole]
+    owner = line[starts]
     order = np.lexsort((tokens, owner))
     tokens, owner = tokens[order], owner[order]
     new = np.ones(tokens.size, bool)
@@ -267,8 +275,8 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     """``docs`` with repeated lines cut from ``text``, and ``removed_lines`` with their number.
 
     All rows and other columns stay as they are. Lines of fewer than
-    ``shingle_words`` words hold no shingle and stay. Null and empty texts stay
-    as they are, as do rows without doc_id; rows that share a doc_id are one
+    ``shingle_words`` words go if an earlier line has the same words; blank lines
+    stay. Null and empty texts stay as they are, as do rows without doc_id; rows that share a doc_id are one
     document. An empty table gives an empty result.
     """
     repeats = staged(repeated_lines(docs, threshold, shingle_words), "removed")

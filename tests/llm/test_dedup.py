@@ -5,6 +5,7 @@ import re
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from cuppa.llm import components, line_dedup, simhash
 from tests.llm.rows import documents, empty, texts
 
@@ -67,7 +68,7 @@ def _without_repeats(rows):
         kept = []
         for line in (text or "").split("\n"):
             words = line.translate(LOWER).encode().split()
-            tokens = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+            tokens = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
             if tokens:
                 hit = any(words == other or len(tokens & s) >= 0.8 * len(tokens | s) for other, s in seen)
                 seen.append((words, tokens))
@@ -86,6 +87,16 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_short_lines_go_with_the_copy_of_their_document(spark):
+    text = "Our beans\n\none two three four five six\n \nAll rights reserved."
+    rows = [(1, text), (2, text), (3, "all  rights RESERVED.\nAll rights"), (4, "\n"), (5, "reserved. rights All")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == _without_repeats(rows)
+    assert got == {1: text, 2: "\n ", 3: "All rights", 4: "\n", 5: "reserved. rights All"}
+    assert {r.doc_id for r in corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()} == {1, 3, 4, 5}
+
+
 def test_long_candidate_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_BLOCK_ENTRIES", 1024)
     base = texts()[34].split("\n")[1].split()
