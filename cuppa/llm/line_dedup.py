@@ -195,13 +195,16 @@ def _candidate_lists(postings: DataFrame, threshold: float) -> DataFrame:
     than the rest, which bounds the size of its partner; it leaves the list if
     even the smallest other line is larger. Near copies share many prefix tokens
     and so the same list of lines; each list is kept once, under its rarest token.
+    A line that the table holds in several equal rows is in a list once, as the
+    lists are told apart by a sum in which pairs would cancel out.
     """
     by_size = Window.partitionBy("token").orderBy("size", "line")
-    smallest = F.when(F.lag("line").over(by_size).isNull(), F.lead("size").over(by_size)).otherwise(
+    previous = F.lag("line").over(by_size)
+    smallest = F.when(previous.isNull(), F.lead("size").over(by_size)).otherwise(
         F.first("size").over(by_size))
     largest = (F.col("size") - F.col("at")) * ((1 + threshold) / threshold) - F.col("size") + 1e-6
-    live = staged(postings.withColumn("smallest", smallest).where(F.col("smallest") <= largest).select("token", "line"),
-                  "postings")
+    bounded = postings.select("*", smallest.alias("smallest"), previous.eqNullSafe(F.col("line")).alias("again"))
+    live = staged(bounded.where((F.col("smallest") <= largest) & ~F.col("again")).select("token", "line"), "postings")
     lists = live.groupBy("token").agg(F.bit_xor(F.xxhash64("line")).alias("all"), F.count("*").alias("n"),
                                       F.min("line").alias("least")).where("n > 1")
     return live.join(lists.groupBy("all", "n", "least").agg(F.min("token").alias("token")).select("token"), "token")

@@ -97,6 +97,17 @@ def test_short_lines_go_with_the_copy_of_their_document(spark):
     assert {r.doc_id for r in corpus_pipeline.cut_repeated_lines(spark, docs, "").collect()} == {1, 3, 4, 5}
 
 
+def test_near_repeats_are_found_in_a_table_of_doubled_rows(spark):
+    lists = [(7, 1), (7, 2), (8, 1), (8, 3)]  # token and line: two lists that share their first line
+    postings = spark.createDataFrame([(line, 10, 0, token) for token, line in lists * 2],
+                                     "line long, size int, at int, token long")
+    assert sorted((r.token, r.line) for r in line_dedup._candidate_lists(postings, 0.8).collect()) == lists
+    base = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(base)), (2, " ".join([*base[:-1], "end"])), (3, " ".join(["start", *base[1:]]))]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([*_without_repeats(rows).items()] * 2)
+
+
 def test_long_candidate_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_BLOCK_ENTRIES", 1024)
     base = texts()[34].split("\n")[1].split()
