@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from cuppa.llm.shared import text_steps
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = set("head script style template noscript title datalist object iframe canvas audio video svg math".split())
+_HIDDEN = set("head script style template noscript title datalist object iframe canvas audio video".split())
+#: Elements that may stand in a head; any other ends it.
+_IN_HEAD = set("base link meta title noscript noframes style script template".split())
+_FOREIGN = {"svg", "math"}
+#: Parts of drawings and formulas that describe them and are not shown.
+_DESCRIPTIONS = set("title desc metadata annotation annotation-xml".split())
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())  # blank lines around them
 _BLOCKS = _SPACED | set("html body div article section nav header footer main aside address form fieldset li dt dd "
                         "hr caption figcaption details summary legend option tr".split())
@@ -70,7 +75,17 @@ class TreeBuilder(HTMLParser):
             if self._open[i].tag in barriers:
                 return
 
+    def _end_head(self) -> None:
+        """End a head that is open without an element open in it."""
+        if self._open[-1].tag == "head":
+            self._end({"head"}, set())
+
+    def _in_foreign(self) -> bool:
+        return any(self._count[t] for t in _FOREIGN)
+
     def _start(self, tag: str, attrs: dict[str, str | None]) -> None:
+        if tag in _DESCRIPTIONS and self._in_foreign():
+            attrs = attrs | {"hidden": None}
         node = Node(tag, attrs)
         self._open[-1].children.append(node)
         if tag not in _VOID:
@@ -78,9 +93,9 @@ class TreeBuilder(HTMLParser):
             self._count[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _BLOCKS and tag not in ("option", "tr"):
-            if self._count["head"]:
-                self._end({"head"}, set())
             self._end({"p"}, {"table", "td", "th", "button"})
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
@@ -89,14 +104,18 @@ class TreeBuilder(HTMLParser):
         self._start(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if self._in_foreign() and self._open[-1].tag == tag:  # elsewhere the slash means nothing in HTML
+            self._end({tag}, set())
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
-            self._start("br", {})
+            self.handle_starttag("br", [])
         self._end({tag}, set() if tag == "table" else {"table"})
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         self._open[-1].children.append(data)
 
 
@@ -234,7 +253,7 @@ def render(children: list[Node | str], depth: int = 0) -> list[str]:
                     lists[-1] = number + 1
             page.pre += tag == "pre"
             waiting.append((node, True))
-        elif tag in ("td", "th"):
+        elif tag in ("td", "th", "text"):  # cells outside a table, and labels of a drawing
             page.write(" ")
         waiting += [(child, False) for child in reversed(node.children)]
     page.end_line()

@@ -112,6 +112,19 @@ def test_page_text_layout():
     assert visible_text("<pre>a\n  b</pre>") == "a\n  b"
 
 
+def test_text_after_an_open_head_is_visible():
+    assert visible_text("<head><title>T</title>Hello <b>world</b>") == "Hello world"
+    assert visible_text("<head>\n<meta charset=utf-8><title>T</title>\n<a href=x>Link</a> and text") == "Link and text"
+    assert visible_text("<head><noscript><p>no</p></noscript><style>p {}</style><title>a <b>b</b></title><p>yes") == "yes"
+
+
+def test_formulas_and_labels_of_drawings_are_visible():
+    assert visible_text("<p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> then") == (
+        "If x=1 then")
+    assert visible_text("<svg><title>no</title><desc/><metadata>no</metadata><path d='M0'/><text>North</text>"
+                        "<text>South</text></svg> <desc>pole</desc>") == "North South pole"
+
+
 def test_page_text_of_odd_pages(spark):
     deep = "<div>" * 20_000 + "deep" + "<table><tr><td>" * 200 + "cell"
     random_tags = "".join(random.Random(3).choices(["<p>", "</p>", "<td>", "</table>", "<li", "&#x;", ">", "t "], k=3000))
