@@ -49,16 +49,27 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def page_urn(page_id: int | None) -> str:
+    """The name of a page in record ids; pages without an id share one."""
+    return f"urn:page:{'unknown' if page_id is None else page_id}"
+
+
+def page_of(urn: str) -> int | None:
+    """The page id in a name that :func:`page_urn` made."""
+    name = urn.removeprefix("urn:page:")
+    return None if name == "unknown" else int(name)
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One record as a gzip member: a response with its payload, or a revisit with the HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     revisit = refers_to is not None
     block = http.encode() + (b"" if revisit else payload)
-    target = "".join(c if c.isprintable() else "%20" for c in url or f"urn:page:{page_id}")
-    headers = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    target = "".join(c if c.isprintable() else "%20" for c in url or page_urn(page_id))
+    headers = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{page_urn(page_id)}>",
                f"WARC-Target-URI: {target}", "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}"]
     if revisit:
-        headers += [f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        headers += [f"WARC-Profile: {_REVISIT}", f"WARC-Refers-To: <{page_urn(refers_to)}>"]
     headers += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
     return gzip.compress("\r\n".join(headers).encode() + block + b"\r\n\r\n", 5, mtime=0)
 
@@ -70,7 +81,7 @@ def parse_record(member: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"]
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    page = lambda name: page_of(fields[name].strip("<>")) if name in fields else None
     return {"page_id": page("WARC-Record-ID"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "payload": payload,
             "payload_bytes": int(length)}
@@ -179,15 +190,17 @@ def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``page_id``, ``url``, ``html`` and ``refers_to``: the smallest page with an equal payload, null for itself.
 
     Payloads under ``least_bytes`` are never referred to. Only digests are
-    compared across pages; a page that very many repeat is pre-aggregated.
+    compared across pages; a page that very many repeat is pre-aggregated. Rows
+    that share a page_id refer each by their own payload, and a page without an
+    id keeps its payload.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", F.sha2("html", 256).alias("digest"))
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
+    digests = rows.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     digests = staged(digests, "digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    return rows.join(revisits, "page_id", "left")
+    revisits = digests.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+    return rows.join(revisits, ["page_id", "digest"], "left").drop("digest")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -209,7 +222,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
                 while row is not None and at < archive_bytes:
                     payload = row["html"].encode("utf-8", "surrogatepass")
                     record = warc_record(row["page_id"], row["url"], payload, digest_of(payload), row["refers_to"])
-                    index.append(f"{row['page_id']} {at} {len(record)}\n")
+                    index.append(f"{page_urn(row['page_id'])} {at} {len(record)}\n")
                     at += len(record)
                     yield record
                     row = next(pending, None)
@@ -277,8 +290,8 @@ def archived(pages: DataFrame, folder: str | None = None, least_bytes: int = 0)
     """Write ``pages`` to archives in ``folder`` (a new shared one by default) and read all records back.
 
     Takes ``page_id``, ``url`` and ``html``; null html is an empty payload and a
-    null url becomes a name made from the page id. Rows that share a page_id
-    each get a record. An empty table gives no archive and an empty result.
+    null url becomes a name made from the page id. Rows that share a page_id or
+    have none each get a record. An empty table gives no archive and an empty result.
     """
     folder = folder or new_folder(pages.sparkSession, "archives")
     return read_archives(staged(write_archives(pages, folder, least_bytes), "archive-list"), folder)

@@ -89,6 +89,14 @@ def test_archives_give_back_every_page(spark, scratch):
     assert warc.archived(pages.where("false")).count() == 0
 
 
+def test_archives_keep_pages_with_shared_or_missing_ids(spark):
+    rows = [(1, None, "a"), (2, None, "a"), (2, None, "b"), (None, None, "a"), (None, None, "c"), (3, None, "b")]
+    got = warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0, bytes(r.payload)) for r in got) == [
+        (0, "response", 0, b"a"), (0, "response", 0, b"c"), (1, "response", 0, b"a"), (2, "response", 0, b"b"),
+        (2, "revisit", 1, b""), (3, "revisit", 2, b"")]
+
+
 def test_archives_are_zip_files_with_and_without_64_bit_fields():
     for limit in (0xFFFFFFFF, 10):
         out = io.BytesIO()
