@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuppa.llm.shared import KeyFilter, staged, text_steps
@@ -34,6 +34,9 @@ _BLOCK_ENTRIES = 1 << 18
 #: Up to so many line numbers (a few bytes each) are sent to every executor; beyond, texts are shuffled to them.
 BROADCAST_ENTRIES = 4_000_000
 
+#: What tells a line from all others, in order: texts may share a doc_id, so a hash of the text stands beside it.
+_PLACE = ["doc_id", "text_id", "line_no"]
+
 
 @dataclass
 class Lines:
@@ -126,15 +129,15 @@ def _with_prefixes(docs: DataFrame, rarity: np.ndarray, threshold: float, n: int
             offsets = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(lines.identity.view(np.int64)), batch["doc_id"].take(pa.array(lines.text)),
-                 pa.array(lines.line_no), pa.array(sizes.astype(np.int32)),
+                 batch["text_id"].take(pa.array(lines.text)), pa.array(lines.line_no), pa.array(sizes.astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(lines.tokens[inside].view(np.int64)))],
-                ["line", "doc_id", "line_no", "size", "prefix"])
+                ["line", *_PLACE, "size", "prefix"])
 
-    return docs.mapInArrow(extract, "line long, doc_id long, line_no int, size int, prefix array<long>")
+    return docs.mapInArrow(extract, "line long, doc_id long, text_id long, line_no int, size int, prefix array<long>")
 
 
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and ``line_text`` of at least the ``wanted`` lines; few others pass the filters."""
+    """Place and ``line_text`` of at least the ``wanted`` lines; few others pass the filters."""
     key = F.col("doc_id").bitwiseXOR(F.shiftleft(F.col("line_no").cast("long"), 40))
     in_docs, places = KeyFilter.of(wanted.select("doc_id")), KeyFilter.of(wanted.select(key.alias("key")))
 
@@ -144,15 +147,15 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for part in text_steps(iter([some])):
                 split = [(t or "").split("\n") for t in part["text"].to_pylist()]
                 sizes = [len(lines) for lines in split]
-                doc_id = np.repeat(part["doc_id"].to_numpy(), sizes)
+                doc_id, text_id = (np.repeat(part[name].to_numpy(), sizes) for name in ("doc_id", "text_id"))
                 line_no = np.concatenate([np.arange(n) for n in sizes])
                 keep = np.flatnonzero(places.may_hold(doc_id ^ (line_no << 40)))
                 texts = [line for lines in split for line in lines]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_id[keep]), pa.array(line_no[keep].astype(np.int32)),
-                     pa.array([texts[i] for i in keep.tolist()], pa.string())], ["doc_id", "line_no", "line_text"])
+                    [pa.array(doc_id[keep]), pa.array(text_id[keep]), pa.array(line_no[keep].astype(np.int32)),
+                     pa.array([texts[i] for i in keep.tolist()], pa.string())], [*_PLACE, "line_text"])
 
-    return docs.mapInArrow(extract, "doc_id long, line_no int, line_text string")
+    return docs.mapInArrow(extract, "doc_id long, text_id long, line_no int, line_text string")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -218,12 +221,12 @@ def _near_repeats(entries: DataFrame, rarity: np.ndarray, threshold: float, n: i
     """
     by_token = Window.partitionBy("token")
     size = F.greatest(F.length("line_text") / 6, F.lit(256))
-    place = F.sum(size).over(by_token.orderBy("doc_id", "line_no").rowsBetween(Window.unboundedPreceding, -1))
+    place = F.sum(size).over(by_token.orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, -1))
     blocked = entries.withColumn("block", F.coalesce(F.floor(place / _BLOCK_ENTRIES), F.lit(0)).cast("int"))
     blocked = blocked.withColumn("last", F.max("block").over(by_token))
     # A list of one block is compared within itself; of a longer one, every two blocks meet in a task of their own.
     other = F.explode(F.sequence(F.lit(0), F.col("last"))).alias("other")
-    entry = F.struct("doc_id", "line_no", "line", "line_text").alias("entry")
+    entry = F.struct(*_PLACE, "line", "line_text").alias("entry")
     met = blocked.select("token", "block", entry, other).groupBy(
         "token", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     lists = met.agg(F.collect_list("entry").alias("entries"))
@@ -232,7 +235,7 @@ def _near_repeats(entries: DataFrame, rarity: np.ndarray, threshold: float, n: i
         for batch in batches:
             values = batch["entries"].flatten()
             lines = values.field("line").to_numpy(zero_copy_only=False)
-            order = list(zip(values.field("doc_id").to_pylist(), values.field("line_no").to_pylist()))
+            order = list(zip(*(values.field(name).to_pylist() for name in _PLACE)))
             texts = pa.RecordBatch.from_arrays([values.field("line_text")], ["text"])
             sets: list[np.ndarray] = []
             for part in text_steps(iter([texts])):
@@ -246,32 +249,38 @@ def _near_repeats(entries: DataFrame, rarity: np.ndarray, threshold: float, n: i
     return lists.select("token", "entries").mapInArrow(match, "line long").distinct()
 
 
+def _text_id() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The lines to remove: ``doc_id`` and ``removed``, the numbers of its lines, from 0.
+    """The lines to remove: ``doc_id``, ``text_id`` and ``removed``, the numbers of the text's lines, from 0.
 
     A line goes if an earlier line (by doc_id, then line number) equals it in all
-    words or reaches the similarity ``threshold``.
+    words or reaches the similarity ``threshold``. Different texts of one doc_id
+    follow each other in the order of ``text_id``, a hash of the text.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("long"), _text_id().alias("text_id"),
+                        F.col("text").cast("string")).where("doc_id IS NOT NULL")
     rarity = shingle_rarity(texts, shingle_words)
     lines = staged(_with_prefixes(texts, rarity, threshold, shingle_words), "lines")
-    place = F.struct("doc_id", "line_no")
+    place = F.struct(*_PLACE)
     firsts = staged(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "firsts")
     repeated = firsts.where("copies > 1")
     may_repeat = KeyFilter.of(repeated.select("line")).column("line")
     single = lines.where(~may_repeat)
     several = lines.where(may_repeat).join(firsts.where(may_repeat).select("line", "first.*"),
-                                           ["line", "doc_id", "line_no"], "left_semi")
+                                           ["line", *_PLACE], "left_semi")
     prefixes = single.select("line", "size", "prefix").unionAll(several.select("line", "size", "prefix"))
     postings = prefixes.select("line", "size", F.posexplode("prefix").alias("at", "token"))
     lists = staged(_candidate_lists(postings, threshold), "lists")
     wanted = staged(lists.select("line").distinct().join(firsts, "line").select("line", "first.*"), "wanted")
-    entries = lists.join(wanted, "line").join(_line_texts(texts, wanted), ["doc_id", "line_no"])
+    entries = lists.join(wanted, "line").join(_line_texts(texts, wanted), _PLACE)
     near = staged(_near_repeats(entries, rarity, threshold, shingle_words), "near")
     changed = repeated.select("line", "first").join(near.withColumn("near", F.lit(True)), "line", "full")
-    removed = lines.select("line", "doc_id", "line_no").join(changed, "line").where(
+    removed = lines.select("line", *_PLACE).join(changed, "line").where(
         F.col("near").isNotNull() | (place != F.col("first")))
-    return removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    return removed.groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -279,8 +288,9 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
 
     All rows and other columns stay as they are. Lines of fewer than
     ``shingle_words`` words go if an earlier line has the same words; blank lines
-    stay. Null and empty texts stay as they are, as do rows without doc_id; rows that share a doc_id are one
-    document. An empty table gives an empty result.
+    stay. Null and empty texts stay as they are, as do rows without doc_id; rows
+    that share doc_id and text are one document. An empty table gives an empty
+    result.
     """
     repeats = staged(repeated_lines(docs, threshold, shingle_words), "removed")
     touched = KeyFilter.of(repeats.select("doc_id"))
@@ -297,10 +307,12 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     others = [c for c in docs.columns if c != "text"]
     same = flagged.where("NOT _may_change").select(*others, F.col("text").cast("string").alias("text"),
                                                    F.lit(0).alias("removed_lines"))
-    cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("removed").alias("_repeat_lines"))
-    if (repeats.agg(F.sum(F.size("removed") + 8)).first()[0] or 0) <= BROADCAST_ENTRIES:
+    cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("text_id").alias("_repeat_text"),
+                          F.col("removed").alias("_repeat_lines"))
+    if (repeats.agg(F.sum(F.size("removed") + 10)).first()[0] or 0) <= BROADCAST_ENTRIES:
         cuts = F.broadcast(cuts)  # spares the texts a shuffle
-    joined = flagged.where("_may_change").join(cuts, F.col("doc_id").cast("long") == F.col("_repeat_doc"), "left")
+    same_text = (F.col("doc_id").cast("long") == F.col("_repeat_doc")) & (_text_id() == F.col("_repeat_text"))
+    joined = flagged.where("_may_change").join(cuts, same_text, "left")
     changed = joined.select(*others, cut(F.col("text").cast("string"), "_repeat_lines").alias("text"),
                             F.coalesce(F.size("_repeat_lines"), F.lit(0)).alias("removed_lines"))
     return same.unionAll(changed).select(*docs.columns, "removed_lines")

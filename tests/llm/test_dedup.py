@@ -108,6 +108,15 @@ def test_near_repeats_are_found_in_a_table_of_doubled_rows(spark):
     assert sorted((r.doc_id, r.text) for r in got) == sorted([*_without_repeats(rows).items()] * 2)
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    words = [f"w{i}" for i in range(40)]
+    line, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(1, line), (2, f"first text of its own here\n{near}"), (2, "short\nsecond text with a line of its own")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [
+        (1, line), (2, "first text of its own here"), (2, "short\nsecond text with a line of its own")]
+
+
 def test_long_candidate_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_BLOCK_ENTRIES", 1024)
     base = texts()[34].split("\n")[1].split()
