@@ -31,7 +31,7 @@ from cuppa.llm.shared import staged
 _SEED = 42
 #: Shingles whose bits are added up at once.
 _BLOCK = 1 << 16
-#: Posting lists up to this length are compared pair by pair, longer ones by looking up flipped bits.
+#: Posting lists up to this length are compared pair by pair, longer ones for two bits by looking up flipped bits.
 _PAIRWISE = 48
 
 
@@ -72,7 +72,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def _list_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (a, b), a > b, of positions in one posting list whose fingerprints are close enough."""
-    if prints.size <= _PAIRWISE or max_bits > 2:
+    if prints.size <= _PAIRWISE or max_bits != 2:
         found = []
         for at in range(0, prints.size, 1024):  # a block of rows against the whole list
             differ = prints[at:at + 1024, None] ^ prints[None, :]
@@ -82,11 +82,9 @@ def _list_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
             found.append(np.stack([a[keep] + at, b[keep]]))
         return tuple(np.concatenate(found, axis=1))
     # Fingerprints at most two bits apart meet at a value one flipped bit away from each;
-    # the first one there stands for the others.
+    # the first one there stands for the others, which are all within two bits of it.
     free = int(np.bitwise_or.reduce(prints ^ prints[0]))
     flips = np.array([0, *(1 << i for i in range(64) if free >> i & 1)], np.uint64)
-    if max_bits < 2:
-        flips = flips[:1] if max_bits == 0 else flips
     near = (prints[:, None] ^ flips[None, :]).ravel()
     owner = np.repeat(np.arange(prints.size), flips.size)
     order = np.lexsort((owner, near))

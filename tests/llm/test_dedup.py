@@ -55,6 +55,17 @@ def test_dense_groups_of_fingerprints_keep_every_connection(spark):
     assert {i: found.get(i, i) for i in ids} == _components(ids, prints, 2)
 
 
+def test_long_lists_keep_links_of_a_single_bit():
+    chain = [0b0000, 0b0111, 0b0001, 0b0011]  # linked one after another, but not in this order
+    apart = [x << 4 for x in range(1, 16) if x.bit_count() % 2 == 0]
+    prints = np.array([*chain, *(x | y for x in apart for y in (0b1001, 0b1010, 0b1100, 0b1111, 0, 0b0011, 0b0101))],
+                      np.uint64)
+    assert prints.size > simhash._PAIRWISE
+    later, earlier = simhash._list_links(prints, 1)
+    assert set(zip(later.tolist(), earlier.tolist())) == {
+        (i, j) for i in range(prints.size) for j in range(i) if int(prints[i] ^ prints[j]).bit_count() <= 1}
+
+
 def test_components_of_a_chain_a_star_and_odd_links(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 199), (None, 5)]
     found = components.smallest_reachable(spark.createDataFrame(pairs, "node long, root long")).collect()
