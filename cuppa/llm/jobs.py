@@ -9,17 +9,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cuppa.llm import decontamination, html_text, language_model, line_dedup, neighbours, packing, quality, simhash, toxicity, warc
+from cuppa.llm import (alignment, byte_bpe, decontamination, html_text, language_model, line_dedup, neighbours, packing,
+                       quality, simhash, toxicity, warc, whitening)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """A file in the folder of public tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary() -> str:
-    """The tokenizer file that training sequences are made with, in the folder of public tokenizers."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The tokenizer file that training sequences are made with."""
+    return vocabulary("word_bpe_49k.json")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,8 +62,7 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
 
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents by a subword language model learned from four fifths of them."""
-    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return language_model.likelihoods(_table(spark, base_dir, "documents"), pieces)
+    return language_model.likelihoods(_table(spark, base_dir, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +78,26 @@ def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract the visible text of all pages."""
     return html_text.with_text(_table(spark, base_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Project all vectors on their first four principal components, each scaled to variance one.
+
+    ``deviation`` is null where it exceeds the range of a long.
+    """
+    found = whitening.whitened(_table(spark, base_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode all documents with a multilingual byte-level vocabulary, decode the ids, and give digests of both."""
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.with_decoded(byte_bpe.encoded(_table(spark, base_dir, "documents"), ranks), ranks)
+    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies in all documents and weigh their links by corpus-wide counts."""
+    return alignment.aligned(_table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"),
+                             vocabulary("piece_bpe_32k.model"))
