@@ -20,9 +20,11 @@ every document is one entry per run, and its runs are read back by many tasks.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heapreplace
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuppa.llm.byte_bpe import ByteBpe, TokenBytes, byte_bpe
+from cuppa.llm.merging import PieceMemory, cut_bytes
 from cuppa.llm.shared import staged, text_steps
 
 #: Parts that the second vocabulary is dealt to. Pairs are bounded by the vocabularies, and so is the list of a part.
@@ -60,18 +63,37 @@ def _unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(values[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-class Pieces:
-    """The second tokenizer, whose pieces show spaces as U+2581 and single bytes as <0xHH>."""
+class Pieces(PieceMemory):
+    """The second tokenizer, whose pieces show spaces as U+2581 and single bytes as <0xHH>.
+
+    None of its pieces has a space after another character, so every word is encoded for itself, with the spaces
+    before it, and remembered.
+    """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = {i: self._model.id_to_piece(i) for i in range(self._model.get_piece_size())}
+        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        if any("▁" in piece.lstrip("▁") for piece in pieces):
+            raise ValueError(f"{path} has pieces that span words")
         self.tokens = TokenBytes({
             i: bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in pieces.items()})
+            for i, piece in enumerate(pieces)})
+
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """New words; the model puts back the first space of each, but gives nothing for one that is no more."""
+        ids = [found or [self._model.piece_to_id("▁")]
+               for found in self._model.encode([piece[1:] for piece in pieces], num_threads=1)]
+        return cut_bytes(np.array(list(chain.from_iterable(ids)), np.int64), np.array([len(i) for i in ids]))
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self._model.encode(texts, num_threads=1)]
+        """The ids of every text with a space before it."""
+        words = [_WORD.findall(" " + text) if text else [] for text in texts]
+        found = iter(self.ids_of(list(chain.from_iterable(words))))
+        return [np.frombuffer(b"".join(islice(found, len(w))), "<u4") for w in words]
+
+
+_WORD = re.compile(" +[^ ]*")
 
 
 @lru_cache(maxsize=1)
@@ -79,35 +101,40 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-@lru_cache(maxsize=2)
-def _written_ids(size: int, last: str) -> tuple[list[str], list[str]]:
-    """Every id in decimal, followed by a comma or, as the last of its side of a group, by ``last``."""
-    return [f"{i}," for i in range(size)], [f"{i}{last}" for i in range(size)]
+@lru_cache(maxsize=1)
+def _written_ids(a_size: int, b_size: int) -> list[str]:
+    """Every id in decimal with what follows it: twice the A ids, within and at the end of a group, then the B ids."""
+    return [f"{i}{end}" for size, ends in ((a_size, ",|"), (b_size, ",;")) for end in ends for i in range(size)]
 
 
 class Alignment:
-    """One text cut into groups at the bytes where tokens of both vocabularies end."""
+    """Tokens of several texts, one after the other, cut into groups at the bytes where tokens of both sides end.
+
+    ``a_last`` and ``b_last`` are the last tokens of every group.
+    """
 
     def __init__(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> None:
-        self.a, self.b = a, b
+        self.a, self.b, self._sizes = a, b, (a_sizes.size, b_sizes.size)
         a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
         place = np.searchsorted(b_ends, a_ends)
-        self.a_last = np.flatnonzero(b_ends[np.minimum(place, b.size - 1)] == a_ends) if b.size else place[:0]
+        self.a_last = np.flatnonzero(b_ends[place] == a_ends)
         self.b_last = place[self.a_last]
 
-    def text(self, a_size: int, b_size: int) -> str:
-        """``a1,a2|b1;a3|b2``: the ids of both sides of every group."""
-        words = np.empty(self.a.size + self.b.size, object)
-        for ids, last, other_last, size, end, first in (
-                (self.a, self.a_last, self.b_last, a_size, "|", True), (self.b, self.b_last, self.a_last, b_size, ";", False)):
-            inner, outer = _written_ids(size, end)
-            written = [inner[i] for i in ids.tolist()]
-            for i in last.tolist():
-                written[i] = outer[ids[i]]
-            group = np.searchsorted(last, np.arange(ids.size))  # tokens of the other side that stand before this group
-            before = np.concatenate([[0], other_last + 1])[group + (not first)]
-            words[np.arange(ids.size) + before] = written
-        return "".join(words.tolist())[:-1]
+    def texts(self, tokens: np.ndarray) -> list[str]:
+        """``a1,a2|b1;a3|b2`` for each text: the ids of both sides of every group. ``tokens`` counts both sides."""
+        a_size, b_size = self._sizes
+        order = np.empty(self.a.size + self.b.size, np.int64)
+        sides = ((self.a, self.a_last, self.b_last, 0, a_size, 0), (self.b, self.b_last, self.a_last, 2 * a_size, b_size, 1))
+        for ids, last, other_last, base, size, second in sides:
+            written = ids.astype(np.int64) + base
+            written[last] += size
+            own = np.diff(last, prepend=-1)  # tokens of each group
+            before = np.concatenate([[0], other_last + 1])[second:last.size + second]  # tokens of the other side so far
+            order[np.arange(ids.size) + np.repeat(before, own)] = written
+        names, codes, out = _written_ids(a_size, b_size), order.tolist(), []
+        for end, size in zip(np.cumsum(tokens).tolist(), tokens.tolist()):
+            out.append("".join([names[code] for code in codes[end - size:end]])[:-1])
+        return out
 
 
 class _Runs:
@@ -117,21 +144,18 @@ class _Runs:
         self._a_size, self._per_part = a_size, -(-b_size // _PARTS)
         self._pairs: list[np.ndarray] = []
         self._rows: list[np.ndarray] = []
-        self._held = self._written = 0
+        self.held = self._written = 0
 
-    def add(self, row: int, a: np.ndarray, b: np.ndarray) -> None:
-        """Links of the document ``row``. Ids in use are dealt out one by one, so that parts are of equal size."""
+    def add(self, rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+        """Links and the document of each. Neighbouring ids go to different parts, so that parts are of equal size."""
         self._pairs.append((b % _PARTS * self._per_part + b // _PARTS) * self._a_size + a)
-        self._rows.append(np.full(a.size, row))
-        self._held += a.size
-
-    def full(self) -> bool:
-        return self._held >= _RUN_LINKS
+        self._rows.append(rows)
+        self.held += a.size
 
     def write(self, task: int) -> pa.RecordBatch:
         """A row for every part of the run."""
         pairs, rows = np.concatenate(self._pairs), np.concatenate(self._rows)
-        self._pairs, self._rows, self._held = [], [], 0
+        self._pairs, self._rows, self.held = [], [], 0
         order = np.lexsort((rows, pairs))
         pairs, rows = pairs[order], rows[order]
         first = np.flatnonzero((np.diff(pairs, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0))
@@ -151,7 +175,7 @@ class _Runs:
                         records=[o[3] for o in out])
 
 
-def _rows_of(**columns: list) -> pa.RecordBatch:
+def _rows_of(**columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
     """A batch with the spilled columns; those not given are null."""
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
     size = len(next(iter(columns.values())))
@@ -160,15 +184,17 @@ def _rows_of(**columns: list) -> pa.RecordBatch:
                                       [name for name, _ in fields])
 
 
-def _tokens(bpe: ByteBpe, pieces: Pieces, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of both tokenizers for a space and the text; none where their bytes are not exactly that."""
+def _tokens(bpe: ByteBpe, pieces: Pieces, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The ids of both tokenizers for a space and the text; none where their bytes are not exactly that.
+
+    The byte-level vocabulary always gives back what it was given.
+    """
     given = [t or "" for t in texts]
-    none = np.zeros(0, np.int64)
-    for text, a, b in zip(given, bpe.encode_batch([" " + t for t in given]), pieces.encode_batch(given)):
-        whole = b" " + text.encode()
-        same = text and all(side.decode(ids, side.offsets(ids)) == whole
-                            for side, ids in ((bpe.tokens, a), (pieces.tokens, b)))
-        yield (a.astype(np.int64), b) if same else (none, none)
+    a, b = bpe.encode_batch([" " + t if t else "" for t in given]), pieces.encode_batch(given)
+    for i, text in enumerate(given):
+        if text and pieces.tokens.decode(b[i], pieces.tokens.offsets(b[i])) != b" " + text.encode():
+            a[i], b[i] = a[i][:0], b[i][:0]
+    return a, b
 
 
 def _spilled(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -178,20 +204,19 @@ def _spilled(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         a_sizes, b_sizes = bpe.tokens.lengths, pieces.tokens.lengths
         runs, row = _Runs(a_sizes.size, b_sizes.size), task << 36
         for batch in text_steps(batches):
-            rows = []
-            for doc_id, (a, b) in zip(batch["doc_id"].to_pylist(), _tokens(bpe, pieces, batch["text"].to_pylist())):
-                groups = Alignment(a, b, a_sizes, b_sizes)
-                written = groups.text(a_sizes.size, b_sizes.size)
-                digest = hashlib.sha256(written.encode()).hexdigest() if written else ""
-                rows.append((row, doc_id, a.size, b.size, groups.a_last.size, digest))
-                if groups.a_last.size:
-                    runs.add(row, a[groups.a_last], b[groups.b_last])
-                row += 1
-                if runs.full():
-                    yield runs.write(task)
-            names = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
-            yield _rows_of(**dict(zip(names, map(list, zip(*rows)))))
-        if runs._held:
+            a_texts, b_texts = _tokens(bpe, pieces, batch["text"].to_pylist())
+            n_a, n_b = (np.array([ids.size for ids in side], np.int64) for side in (a_texts, b_texts))
+            a, b = (np.concatenate(side).astype(np.int64) for side in (a_texts, b_texts))
+            groups = Alignment(a, b, a_sizes, b_sizes)
+            n_groups = np.diff(np.searchsorted(groups.a_last, np.cumsum(n_a)), prepend=0)
+            rows = np.arange(row, row + batch.num_rows)
+            digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in groups.texts(n_a + n_b)]
+            yield _rows_of(row=rows, doc_id=batch["doc_id"], n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=digests)
+            runs.add(np.repeat(rows, n_groups), a[groups.a_last], b[groups.b_last])
+            row += batch.num_rows
+            if runs.held >= _RUN_LINKS:
+                yield runs.write(task)
+        if runs.held:
             yield runs.write(task)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align, _SPILLED)

@@ -12,13 +12,13 @@ import base64
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuppa.llm.merging import PairTable, PieceMemory, cut_bytes
 from cuppa.llm.pretokens import split
 from cuppa.llm.shared import small_batches, text_steps
 
@@ -57,56 +57,31 @@ class TokenBytes:
         return self._data[source].tobytes()
 
 
-class ByteBpe(dict):
-    """Encodes pieces by always merging the neighbours whose union has the smallest id, the first of equals.
+class ByteBpe(PieceMemory):
+    """Encodes by always merging the neighbours whose union has the smallest id, the first of equals."""
 
-    The dictionary itself holds the ids of known pieces. Once it has ``remember``
-    entries they become the older half of the memory: what is asked for again
-    moves back, the rest is forgotten with the next turn.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], remember: int = 200_000) -> None:
-        super().__init__()
-        self._ranks, self._remember = ranks, remember
-        self._older: dict[bytes, bytes] = {}
+    def __init__(self, ranks: dict[bytes, int], remember: int = 250_000) -> None:
+        super().__init__(remember)
+        self._ranks = ranks
+        self._of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        self._pairs = PairTable(*np.array(pairs, np.int64).T)
         self.tokens = TokenBytes({rank: token for token, rank in ranks.items()})
 
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self._older.get(piece)
-        if ids is None:
-            ids = np.array(self.merged(piece), "<u4").tobytes()
-        self[piece] = ids
-        return ids
-
-    def merged(self, piece: bytes) -> list[int]:
-        """Ids of one piece, in time n log n for n bytes."""
-        ranks, size = self._ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        ends = list(range(1, size + 1))  # where the part that starts here ends; 0 inside a part
-        before = list(range(-1, size))  # where the part to the left starts
-        pairs = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(size - 1) if piece[i:i + 2] in ranks]
-        heapify(pairs)
-        while pairs:
-            _, start, end = heappop(pairs)
-            middle = ends[start]
-            if not 0 < middle < end or ends[middle] != end:
-                continue  # one of the two has been merged with another part
-            ends[start], ends[middle], before[end] = end, 0, start
-            if start and (rank := ranks.get(piece[before[start]:end])) is not None:
-                heappush(pairs, (rank, before[start], end))
-            if end < size and (rank := ranks.get(piece[start:ends[end]])) is not None:
-                heappush(pairs, (rank, start, ends[end]))
-        return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+    def learn(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge new pieces; one that is a token as a whole is that token."""
+        whole = [self._ranks.get(piece) for piece in pieces]
+        parts = [piece for piece, rank in zip(pieces, whole) if rank is None]
+        symbols = self._of_byte[np.frombuffer(b"".join(parts), np.uint8)]
+        merged = iter(cut_bytes(*self._pairs.merge(symbols, np.array([len(p) for p in parts], np.int64))))
+        return [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of every text (null: none)."""
-        if len(self) > self._remember:
-            self._older = dict(self)
-            self.clear()
         data, starts, text_ends = split([t or "" for t in texts])
         bounds = starts.tolist()
-        found = list(map(self.__getitem__, [data[a:b] for a, b in zip(bounds, bounds[1:])]))
+        found = self.ids_of([data[a:b] for a, b in zip(bounds, bounds[1:])])
         cuts = [-1, *np.searchsorted(starts, text_ends).tolist()]  # the end of a text is a piece that is left out
         return [np.frombuffer(b"".join(found[a + 1:b]), "<u4") for a, b in zip(cuts, cuts[1:])]
 

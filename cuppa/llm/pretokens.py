@@ -45,7 +45,8 @@ _BLOCK = 256
 @lru_cache(maxsize=1)
 def _code_point_classes() -> np.ndarray:
     kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)], np.uint8)
+    table = np.full(0x110000, OTHER, np.uint8)  # no letters or numbers from plane 4 on
+    table[:0x40000] = [kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x40000)]
     for kind, ranges in ((LETTER, _NEW_LETTERS), (NUMBER, _NEW_NUMBERS)):
         for first, last in ranges:
             table[first:last + 1] = kind
