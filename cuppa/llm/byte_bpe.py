@@ -23,16 +23,23 @@ from cuppa.llm.pretokens import split
 from cuppa.llm.shared import small_batches, text_steps
 
 
+def byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies.
+
+    Visible Latin-1 characters stand for their own byte; those from U+0100 on for the other bytes, in order.
+    """
+    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a vocabulary file: lines of base64 and id, or JSON with byte-level characters."""
     with open(path, "rb") as file:
         if not path.endswith(".json"):
             return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         vocabulary = json.load(file)["model"]["vocab"]
-    # Visible Latin-1 characters stand for their own byte; the other bytes, in order, for the characters from U+0100.
-    shown = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD]
-    hidden = [b for b in range(256) if b not in shown]
-    byte_of = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+    byte_of = byte_characters()
     return {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
 
 

@@ -141,12 +141,20 @@ class PieceMemory(ABC):
     def ids_of(self, pieces: list) -> list[bytes]:
         if len(self._known) > self._remember:
             self._known, self._older = {}, self._known
-        new = set(pieces).difference(self._known)
-        again = [piece for piece in new if piece in self._older]
-        self._known.update((piece, self._older[piece]) for piece in again)
-        if unknown := list(new.difference(again)):
-            self._known.update(zip(unknown, self.learn(unknown)))
-        return list(map(self._known.__getitem__, pieces))
+        return self.recall(pieces)
+
+    def recall(self, pieces: list) -> list[bytes]:
+        """:meth:`ids_of` without forgetting anything."""
+        known, older = self._known, self._older
+        found = list(map(known.get, pieces))
+        if None in found:
+            new = {piece for piece, ids in zip(pieces, found) if ids is None}
+            again = [piece for piece in new if piece in older]
+            known.update((piece, older[piece]) for piece in again)
+            if unknown := list(new.difference(again)):
+                known.update(zip(unknown, self.learn(unknown)))
+            found = [known[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+        return found
 
 
 def cut_bytes(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:

@@ -31,7 +31,7 @@ _NEW_LETTERS = [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0,
 _NEW_NUMBERS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79),
                 (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 #: The characters with the Unicode property White_Space.
-_WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # Classes of characters.
 LETTER, NUMBER, OTHER, GAP, LAST_SPACE, LAST_WHITE, SHORT_ENDING, LONG_ENDING, TEXT_END = range(9)
@@ -50,10 +50,16 @@ def _code_point_classes() -> np.ndarray:
     for kind, ranges in ((LETTER, _NEW_LETTERS), (NUMBER, _NEW_NUMBERS)):
         for first, last in ranges:
             table[first:last + 1] = kind
-    table[_WHITE] = GAP
+    table[WHITE_SPACE] = GAP
     return table
 
 
+def character_set(kind: int) -> str:
+    """The letters or numbers as ranges for a character set of a regular expression."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], _code_point_classes() == kind, [False]]).astype(np.int8)))
+    return "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in edges.reshape(-1, 2).tolist())
+
+
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
     """For class c and state s, at ``8 * c + s``: the next state, and whether a piece begins at the character."""
     to, begins = np.zeros((9, 8), np.uint8), np.ones((9, 8), bool)

@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
+from itertools import chain, islice
 
 import numpy as np
-import regex
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
+
+from cuppa.llm.byte_bpe import byte_characters
+from cuppa.llm.merging import PairTable, PieceMemory, cut_bytes
+from cuppa.llm.pretokens import LETTER, NUMBER, WHITE_SPACE, character_set
 
-#: How the vocabulary file splits text before merging; ids never span two of these pieces.
-_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: White space to ``str.split`` but not to the vocabulary.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+_VISIBLE = re.compile(f"[^{''.join(map(chr, WHITE_SPACE))}]+")
+
 
+def _word_pattern() -> re.Pattern:
+    """How the vocabulary splits text without white space into words; ids never span two of these."""
+    letters, numbers = (character_set(kind) for kind in (LETTER, NUMBER))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^{letters}{numbers}]+")
 
-class WordTokenizer:
+
+class WordTokenizer(PieceMemory):
     """Ids as ``Tokenizer.encode(text, add_special_tokens=False)`` gives them, several times faster.
 
     The vocabulary never merges across white space, so each run of other
-    characters is encoded once and remembered. ``remember`` bounds the runs
-    kept; when it is reached the memory starts anew, which changes no result.
-    Strings of special tokens in a text are ordinary text.
+    characters is encoded once and remembered. The few texts that hold the name of
+    a special token are left to the library.
     """
 
-    def __init__(self, path: str, remember: int = 250_000) -> None:
-        self._normal = Tokenizer.from_file(path).normalizer
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.normalizer = normalizers.Sequence([])
-        self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._remember = remember
-        self._known: dict[str, bytes] = {}
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self._path, self._words = path, _word_pattern()
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        ids, merges = content["model"]["vocab"], content["model"]["merges"]
+        self._special = re.compile("|".join(re.escape(token["content"]) for token in content["added_tokens"]) or "(?!)")
+        self._pairs = PairTable(*np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], np.int64).T)
+        self._symbols = np.zeros((2, 256), np.int32)  # of bytes within and at the end of a word
+        for character, byte in byte_characters().items():
+            self._symbols[:, byte] = ids[character], ids[character + "</w>"]
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
 
     def _runs(self, text: str | None) -> list[str]:
         if not text:
@@ -43,28 +56,30 @@ class WordTokenizer:
         if text.isascii():
             text = text.lower()
         elif "Σ" in text or "İ" in text:  # Python lower-cases these by their neighbours
-            text = self._normal.normalize_str(text)
+            text = self._library.normalizer.normalize_str(text)
         else:
             text = unicodedata.normalize("NFC", text).lower()
-        return regex.findall(r"\S+", text) if _SEPARATORS.search(text) else text.split()
+        return re.findall(_VISIBLE, text) if _SEPARATORS.search(text) else text.split()
 
-    def _learn(self, runs: list[str]) -> None:
-        """Encode new runs in one call; words tell where each run's ids end."""
-        words = [len(_SPLIT.findall(run)) for run in runs]
-        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
-        word_ends = np.concatenate([[0], np.flatnonzero(self._ends_word[ids]) + 1]) * 4
-        cuts, raw = word_ends[np.cumsum([0, *words])].tolist(), ids.tobytes()
-        self._known.update((run, raw[a:b]) for run, a, b in zip(runs, cuts, cuts[1:]))
+    def learn(self, pieces: list[str]) -> list[bytes]:
+        """Merge the symbols of new words side by side; runs of several words are put together from their words."""
+        split = [None if run.isalpha() or len(words := self._words.findall(run)) == 1 else words for run in pieces]
+        several = iter(self.recall(list(chain.from_iterable(words for words in split if words))))
+        encoded = [run.encode() for run, words in zip(pieces, split) if words is None]
+        sizes = np.array([len(word) for word in encoded], np.int64)
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        ends = np.zeros(data.size, np.int64)
+        ends[np.cumsum(sizes) - 1] = 1
+        single = iter(cut_bytes(*self._pairs.merge(self._symbols[ends, data], sizes)))
+        return [b"".join(islice(several, len(words))) if words else next(single) for words in split]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit numbers (null: none)."""
-        if len(self._known) > self._remember:
-            self._known = {}
-        split = [self._runs(t) for t in texts]
-        new = [run for run in set(chain.from_iterable(split)) if run not in self._known]
-        if new:
-            self._learn(new)
-        return [b"".join(map(self._known.__getitem__, runs)) for runs in split]
+        special = {i: np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                   for i, text in enumerate(texts) if text and self._special.search(text)}
+        split = [[] if i in special else self._runs(text) for i, text in enumerate(texts)]
+        found = iter(self.ids_of(list(chain.from_iterable(split))))
+        return [special.get(i) or b"".join(islice(found, len(runs))) for i, runs in enumerate(split)]
 
 
 @lru_cache(maxsize=1)

@@ -13,8 +13,9 @@ from tests.llm.rows import documents, empty
 
 def test_pieces_are_whole_texts_and_fill_sequences(spark):
     docs = documents(spark)
+    odd = ["It's <|endoftext|> HERE", "<|startoftext|>", "we'LL 12ab34 don't--stop", "ΣΑΣ\x1dİx", "x" * 300, "a\u0301é ½Ⅷ"]
+    docs = docs.unionAll(spark.createDataFrame([(1000 + i, t, None, 1, None, None) for i, t in enumerate(odd)], docs.schema))
     tokenizer = Tokenizer.from_file(word_vocabulary())
-    tokenizer.encode_special_tokens = True
     expected = {}
     for row in docs.collect():
         ids = np.array([*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1], "<u4")
