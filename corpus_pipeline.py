@@ -16,7 +16,7 @@ from cuppa.llm.shared import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; every row is judged by its own text."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet")
     return quality.accepted(docs, labels)
 
@@ -32,10 +32,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every SimHash group."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every SimHash group, and one of equal rows."""
+    return simhash.without_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -112,6 +112,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark window, with all their columns."""
-    touched = passage_hits(docs, benchmark, window_words).select(F.col("doc_id").alias("hit_doc")).distinct()
-    return docs.join(touched, F.col("doc_id").eqNullSafe(F.col("hit_doc")), "left_anti")
+    """The rows of ``docs`` that hold no benchmark window, with all their columns.
+
+    Every text is judged for itself, whatever doc_id it has. Null and empty texts stay.
+    """
+    text_id = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.select(text_id.alias("doc_id"), "text")
+    touched = passage_hits(texts, benchmark, window_words).select(F.col("doc_id").alias("hit_text")).distinct()
+    return docs.join(touched, text_id == F.col("hit_text"), "left_anti")

@@ -153,3 +153,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
         "simhash", F.coalesce("root", "id").alias("component_id"))
     return scored.join(groups, "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for every group of near-duplicates, with all its columns: the one with the smallest doc_id.
+
+    Texts are told apart by a hash of their own, so rows that share a doc_id but
+    not their text are judged each for itself, and of equal rows one stays. Null
+    doc_ids come after all others. Null and empty texts are one group.
+    """
+    texts = docs.withColumn("_text_id", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    keys = ["doc_id", "_text_id"]
+    groups = near_duplicate_groups(texts.select(F.col("_text_id").alias("doc_id"), "text"), shingle_words, max_bits)
+    members = staged(texts.groupBy(*keys).count().join(
+        groups.select(F.col("doc_id").alias("_text_id"), "component_id").distinct(), "_text_id"), "members")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), *keys)
+    firsts = members.groupBy("component_id").agg(F.min(place).alias("first"))
+    kept = members.join(firsts, "component_id").withColumn("stays", place == F.col("first"))
+    among = lambda rows: rows.select(F.col("doc_id").alias("_id"), F.col("_text_id").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_id") == F.col("_hash"))
+    once = texts.join(among(kept.where("NOT stays OR count > 1")), same, "left_anti")
+    again = texts.join(among(kept.where("stays AND count > 1")), same, "left_semi").dropDuplicates(keys)
+    return once.unionAll(again).select(*docs.columns)

@@ -1,6 +1,12 @@
 """The stages of the corpus pipeline one after another."""
 
+import random
+from collections import defaultdict
+
 import corpus_pipeline
+from cuppa.llm.decontamination import without_contaminated
+from cuppa.llm.simhash import fingerprint, without_near_duplicates
+from tests.llm.rows import documents, empty, sentence
 
 
 def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
@@ -14,3 +20,41 @@ def test_every_stage_works_on_what_the_last_one_kept(spark, data_dir):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_one_row_of_every_group_of_near_duplicates_stays(spark):
+    """Made-up rows: texts that stand twice, ids shared by different texts, and rows without an id."""
+    docs = documents(spark)
+    rng = random.Random(8)
+    unique, copied = sentence(rng, 40), docs.where("doc_id = 1").first().text
+    odd = [(1, unique), (2, copied), (2, sentence(rng, 50)), (None, copied), (None, sentence(rng, 30))]
+    docs = docs.unionAll(spark.createDataFrame([(i, t, None, 1, None, None) for i, t in odd], docs.schema))
+    docs = docs.unionAll(docs.limit(9)).unionAll(docs.where("doc_id IS NULL"))
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    group = {text: text for _, text in rows}
+    prints = {text: fingerprint(text) for text in group}
+    for a in group:
+        for b in group:
+            if (prints[a] ^ prints[b]).bit_count() <= 2 and group[a] != group[b]:
+                old, new = group[a], group[b]
+                group = {text: new if of == old else of for text, of in group.items()}
+    members = defaultdict(set)
+    for doc_id, text in rows:
+        members[group[text]].add((doc_id is None, doc_id))
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(kept) == len(members) and {group[t] for _, t in kept} == set(members)
+    assert all((i is None, i) == min(members[group[t]], key=lambda m: (m[0], m[1] or 0)) for i, t in kept)
+    assert (1, unique) in kept
+    assert without_near_duplicates(empty(spark)).count() == 0
+
+
+def test_a_clean_text_is_kept_whatever_its_id(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, "x " + passage, None, 1, None, None), (1, "clean", None, 1, None, None), (None, passage, None, 1, None, None),
+            (None, None, None, 1, None, None), (2, "clean", None, 1, None, None)]
+    docs = spark.createDataFrame(rows, documents(spark).schema)
+    kept = without_contaminated(docs, spark.createDataFrame([("b", passage)], "item_id string, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(1, "clean"), (2, "clean")]
+    assert kept.count() == 3
