@@ -109,14 +109,6 @@ def ads_metric_ranges(levels: dict[str, DataFrame]) -> DataFrame:
         F.min("cpc").alias("min_cpc"), F.max("cpc").alias("max_cpc"))
 
 
-def ads_segment_report(level_table: DataFrame, dimensions: list[str], start=None, end=None) -> DataFrame:
-    """Ad metrics summed by any set of dimension columns of a finer level table
-    (for example ad group by keyword), with cpc, ctr, cvr, cpa and roas of the sums."""
-    per = _summed(filter_range(level_table, "date", start, end), dimensions)
-    return per.select("*", ratio("conversions", "clicks").alias("cvr"),
-                      ratio("cost", "conversions").alias("cpa"))
-
-
 def bridge_summary(web_campaign: DataFrame) -> DataFrame:
     """Per exact campaign name in the web bridge: sessions, purchases, bridge revenue."""
     return web_campaign.groupBy("campaign_name").agg(

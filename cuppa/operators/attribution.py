@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import MONEY, guarded_ratio, iso_date, round_even, zero_money
+from cuppa.functions.exprs import MONEY, guarded_ratio, iso_date, ratio, round_even, zero_money
 from cuppa.functions.text import normalized_title
 
 UNATTRIBUTED = "(unattributed)"
@@ -104,6 +104,30 @@ def window_sensitivity(orders: DataFrame, ad_clicks: DataFrame, campaign_aliases
         "campaign_name", F.inline("w"))
 
 
+def keyword_store_roas(orders: DataFrame, ad_clicks: DataFrame, ads_keyword: DataFrame, window_days: int = 30) -> DataFrame:
+    """Ad cost per keyword beside the store revenue of the orders that its clicks brought.
+
+    An order belongs to the keyword of the click whose id its landing page names, if
+    the click was made at most ``window_days`` before; of several such clicks the one
+    fetched latest decides. Keywords found on one side only have zeros for the other.
+    """
+    clicked = orders.select("id", "business_date", "total_price",
+                            F.nullif(query_param("landing_site", "gclid"), F.lit("")).alias("gclid")).where("gclid IS NOT NULL")
+    key = ["campaign_id", "ad_group_id", "keyword"]
+    clicks = ad_clicks.select("gclid", "fetched_at", iso_date("click_date").alias("click_date"), "campaign_id",
+                              "ad_group_id", F.col("keyword_text").alias("keyword"))
+    matched = clicked.join(clicks, "gclid").where(F.datediff("business_date", "click_date").between(0, window_days))
+    credited = matched.groupBy("id").agg(F.max(F.struct("fetched_at", "click_date", *key)).alias("click"),
+                                         F.first("total_price").alias("total_price"))
+    store = credited.select(*(F.col(f"click.{c}") for c in key), F.lit(None).cast(MONEY).alias("cost"),
+                            F.lit(0).cast("long").alias("clicks"), F.lit(1).alias("store_orders"), "total_price")
+    spent = ads_keyword.select(*key, "cost", "clicks", F.lit(0).alias("store_orders"), F.lit(None).cast(MONEY).alias("total_price"))
+    total = lambda c: F.coalesce(F.sum(c), zero_money()).cast(MONEY)
+    return store.unionAll(spent).groupBy(*key).agg(
+        total("cost").alias("cost"), F.sum("clicks").alias("clicks"), F.sum("store_orders").alias("store_orders"),
+        total("total_price").alias("store_revenue")).withColumn("store_roas", ratio("store_revenue", "cost"))
+
+
 def campaign_top_products(attributed: DataFrame, lines: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most sold titles per day and campaign, from attributed orders and their lines."""
     sold = lines.select("id", "product_title", "quantity").where(F.col("product_title").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import iso_date
+from cuppa.functions.exprs import DEFAULT_ZONE, iso_date, local_date
 
 QUALITY_RULES = ["negative_measure", "ctr_out_of_range", "date_out_of_range"]
 
@@ -58,3 +58,28 @@ def dataset_profile(datasets: dict[str, tuple[DataFrame, str | None]]) -> DataFr
                           (F.datediff("last_date", "first_date") + 1).cast("int").alias("span_days"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+#: What identifies a record of each feed.
+FEED_KEYS = {"shop_orders": ["id"], "shop_products": ["id"], "pos_payments": ["id"],
+             "web_reports": ["property_id", "report_kind", "start_date", "end_date", "row_offset"],
+             "ad_clicks": ["gclid"], "shop_refunds": ["id"]}
+
+
+def feed_quality(feed: DataFrame, name: str, key: list[str], zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row on the fetches of a feed: repeated rows, superseded versions, records, and days without a fetch.
+
+    A version is a record with one ``fetched_at``. An empty feed gives zeros.
+    """
+    versions = feed.groupBy(*key, "fetched_at").agg(F.count("*").alias("rows"))
+    records = versions.groupBy(*key).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("versions"), F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"))
+    fetched = feed.select(local_date("fetched_at", zone).alias("day")).distinct().select(F.count("day")).scalar()
+    sums = records.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("versions"), F.lit(0)).alias("versions"),
+                       F.count("*").alias("records"), F.min("first").alias("first_fetch"), F.max("last").alias("last_fetch"))
+    span = F.datediff(local_date("last_fetch", zone), local_date("first_fetch", zone)) + 1
+    return sums.select(F.lit(name).alias("feed"), F.col("rows").alias("row_count"),
+                       (F.col("rows") - F.col("versions")).alias("repeats"),
+                       (F.col("versions") - F.col("records")).alias("superseded"), "records", "first_fetch", "last_fetch",
+                       (span - fetched).cast("long").alias("missing_days"))

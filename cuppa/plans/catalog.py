@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,10 @@ class Catalog:
     def sale_lines(self) -> DataFrame:
         return orders.current_lines(self.raw.shop_orders, self.zone)
 
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return orders.customer_orders(self.raw.shop_orders, self.zone)
+
     def last_order_date(self) -> Column:
         """Greatest business day of current orders, as a scalar subquery."""
         return self.order_totals.select(F.max("business_date")).scalar()
@@ -143,7 +148,14 @@ class TableCatalog(Catalog):
         return RawFeeds(self.spark, self._landing)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        """A written table; one that a load left without any row has no files to read a schema from."""
+        try:
+            return self.spark.read.parquet(f"{self.tables_dir}/{name}")
+        except AnalysisException:
+            if not files.exists(self.spark, f"{self.tables_dir}/{name}"):
+                raise
+        empty = getattr(Catalog(self.spark, self.tables_dir), name)  # as for feeds that have not landed
+        return empty.withColumn("load_stamp", F.lit("")) if name == "ads_rejects" else empty
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -162,7 +174,12 @@ class TableCatalog(Catalog):
     @cached_property
     def sale_lines(self) -> DataFrame:
         return self.order_lines.filter(F.col("line_number").isNotNull()).select(
-            "id", "line_number", "business_date", "product_id", "product_title", "quantity", "price")
+            "id", "line_number", "business_date", "product_id", "variant_id", "product_title", "quantity", "price")
+
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        first = self.order_lines.filter(F.coalesce(F.col("line_number"), F.lit(1)) == 1)
+        return first.select("id", "business_date", "total_price", "customer_id")
 
     @cached_property
     def payments(self) -> DataFrame:

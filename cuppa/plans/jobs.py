@@ -9,14 +9,19 @@ bounds mean the whole data unless a job documents another default.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import business_date, money
+from cuppa.functions.exprs import DEFAULT_ZONE, business_date, filter_range, money
 from cuppa.operators import ads as ads_ops
-from cuppa.operators import attribution, content, quality, recommend, sales, traffic
+from cuppa.operators import attribution, content, customers, quality, recommend, sales, stock, traffic
 from cuppa.plans.catalog import Catalog, open_catalog
 from cuppa.sources import orders as orders_src
+from cuppa.sources.ads import ads_segments
+from cuppa.sources.schemas import ORDER_SNAPSHOT
+from cuppa.sources.sinks import read_newest_csv_snapshot
 
 
 def _cat(spark: SparkSession, base_dir: str) -> Catalog:
@@ -344,9 +349,14 @@ def ads_quality_rules(spark, base_dir, start=None, end=None) -> DataFrame:
 
 
 def ads_segment_report(spark, base_dir, start=None, end=None) -> DataFrame:
-    """Ad metrics per ad group and keyword (the finest segment the feed carries)."""
-    return ads_ops.ads_segment_report(_cat(spark, base_dir).ads_keyword,
-                                      ["campaign_id", "ad_group_id", "ad_group_name", "keyword"], start, end)
+    """Daily ad metrics by conversion action and by search term."""
+    return filter_range(ads_segments(_cat(spark, base_dir).raw.ad_segment_rows), "date", start, end)
+
+
+def keyword_store_roas(spark, base_dir) -> DataFrame:
+    """Which keywords really sell: ad cost beside the store revenue of the orders their clicks brought."""
+    c = _cat(spark, base_dir)
+    return attribution.keyword_store_roas(c.orders_for_attribution, c.raw.ad_clicks, c.ads_keyword)
 
 
 def bridge_summary(spark, base_dir) -> DataFrame:
@@ -378,3 +388,34 @@ def attribution_window_sensitivity(spark, base_dir, windows: tuple[int, ...] = (
     c = _cat(spark, base_dir)
     return attribution.window_sensitivity(c.orders_for_attribution, c.raw.ad_clicks, c.raw.campaign_aliases,
                                           c.ads_campaign, windows)
+
+
+# ---------------------------------------------------------------- customers, stock and feeds
+
+def products_bought_together(spark, base_dir) -> DataFrame:
+    """Product pairs that share orders, for related-product suggestions and bundles."""
+    return customers.products_bought_together(_cat(spark, base_dir).sale_lines)
+
+
+def customer_cohorts(spark, base_dir) -> DataFrame:
+    """How many customers of each month of first order buy again later, and for how much."""
+    return customers.customer_cohorts(_cat(spark, base_dir).customer_orders)
+
+
+def stock_cover(spark, base_dir, as_of=None) -> DataFrame:
+    """Days that the current stock of each variant lasts; ``as_of`` is the last order day unless given."""
+    c = _cat(spark, base_dir)
+    day = c.last_order_date() if as_of is None else F.lit(as_of).cast("date")
+    return stock.stock_cover(c.product_variants, c.sale_lines, day)
+
+
+def feed_quality_report(spark, base_dir) -> DataFrame:
+    """Repeated rows, superseded versions, records and days without a fetch for every raw feed."""
+    c = _cat(spark, base_dir)
+    return reduce(DataFrame.unionAll, [quality.feed_quality(c.raw.read(name), name, key, c.zone)
+                                       for name, key in quality.FEED_KEYS.items()])
+
+
+def latest_order_snapshot(spark, folder) -> DataFrame:
+    """The order lines of the newest snapshot in ``folder`` by the time in its name, with that time."""
+    return read_newest_csv_snapshot(spark, folder, "order_lines", ORDER_SNAPSHOT, DEFAULT_ZONE)

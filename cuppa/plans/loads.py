@@ -1,13 +1,15 @@
 """Loads: build typed tables from the raw feeds, write them by day, and return what is stored.
 
-Order lines and payments are upserted by id into business-day partitions, where
-a newer fetch replaces every row of its id. Web and ad tables, store sales and
-the campaign rollup replace exactly the requested days. Rejected ad rows go to a
+Loaded alone, order lines and payments are upserted by id into business-day
+partitions, where a newer fetch replaces every row of its id, on whichever day it
+stands. All other tables, and those two in a load of all tables, replace exactly
+the requested days. Rejected ad rows go to a
 quarantine table with the rule they break. Running a load again changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +22,33 @@ from cuppa.sources import payments as payments_src
 from cuppa.sources.sinks import latest_rows, replace_days, run_stamp, upsert_partitions, write_table
 from cuppa.streaming.runner import output_dir
 
+#: Tables kept current by id, with what tells the rows of one version apart.
+_UPSERTED = {"order_lines": ["id", "line_number"], "payments": ["id"]}
 #: Tables whose days are replaced, and so hold what the feed holds now.
 _REPLACED = ("web_source", "web_page", "web_search", "web_campaign", "ads_campaign", "ads_ad_group", "ads_keyword",
              "store_sales", "campaign_rollup")
 
 
-def write_typed_table(spark: SparkSession, base_dir: str, name: str, out: str, start=None, end=None) -> None:
-    """Write one typed table of the landing folder ``base_dir`` under ``out``."""
+def write_typed_table(spark: SparkSession, base_dir: str, name: str, out: str, start=None, end=None,
+                      replace: bool = False) -> None:
+    """Write one typed table of the landing folder ``base_dir`` under ``out``.
+
+    With ``replace``, orders and payments take over the requested days as the other tables do, instead of by id.
+    """
     c, path = Catalog(spark, base_dir), f"{out}/{name}"
-    if name == "order_lines":
-        upsert_partitions(spark, path, filter_range(c.order_lines, "business_date", start, end), "business_date",
-                          latest_rows(["id"], "fetched_at", ["id", "line_number"]))
-    elif name == "payments":
-        rows = payments_src.payments(c.raw.pos_payments, c.zone, with_fetch=True)
-        upsert_partitions(spark, path, filter_range(rows, "business_date", start, end), "business_date",
-                          latest_rows(["id"], "fetched_at", ["id"]))
+    if name in _UPSERTED:
+        rows = c.order_lines if name == "order_lines" else payments_src.payments(c.raw.pos_payments, c.zone, with_fetch=True)
+        rows = filter_range(rows, "business_date", start, end)
+        if replace:
+            replace_days(rows, path, "business_date", start, end)
+        else:
+            newest = latest_rows(["id"], "fetched_at", _UPSERTED[name])
+            upsert_partitions(spark, path, rows, "business_date", newest, ["id"], reduced=True)
     elif name in _REPLACED:
         replace_days(filter_range(getattr(c, name), "date", start, end), path, "date", start, end)
     elif name == "ads_rejects":
-        c.ads_rejects.withColumn("load_stamp", F.lit(run_stamp())).write.mode("append").partitionBy(
-            "load_stamp").parquet(path)
+        load = f"{run_stamp()}_{uuid.uuid4().hex}"
+        c.ads_rejects.withColumn("load_stamp", F.lit(load)).write.mode("append").partitionBy("load_stamp").parquet(path)
     else:
         write_table(getattr(c, name), path)
 
@@ -145,7 +154,7 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """
     out = output_dir(spark, "tables", out_dir)
     for name in (*LOADED, "ads_rejects", "product_history"):
-        write_typed_table(spark, base_dir, name, out, start, end)
+        write_typed_table(spark, base_dir, name, out, start, end, replace=True)
     tables = TableCatalog(spark, out)
     counts = []
     for name, load in LOADED.items():

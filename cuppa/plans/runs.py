@@ -10,7 +10,7 @@ newest-version shuffles run once per run instead of once per output.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import filter_range
@@ -18,12 +18,10 @@ from cuppa.operators import ads as ads_ops
 from cuppa.operators import content, recommend, sales, traffic
 from cuppa.plans.catalog import open_catalog
 from cuppa.sources import files
+from cuppa.sources.schemas import ORDER_SNAPSHOT
 from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table
 from cuppa.streaming.runner import output_dir
 
-EXPORT_COLUMNS = ["id", "order_number", "created_at", "total_price", "currency", "financial_status",
-                  "customer_id", "product_id", "product_title", "quantity", "price", "line_number"]
-
 
 def _persist(*dfs: DataFrame) -> list[DataFrame]:
     return [df.persist(StorageLevel.MEMORY_AND_DISK) for df in dfs]
@@ -168,17 +166,19 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
     return result
 
 
+def snapshot_lines(lines: DataFrame, last: Column, start=None, end=None) -> DataFrame:
+    """The order lines that a snapshot holds: a range of business days, by default the 30 days up to ``last``."""
+    end_c = F.lit(end).cast("date") if end is not None else last
+    start_c = F.lit(start).cast("date") if start is not None else F.date_sub(end_c, 29)
+    return lines.filter(F.col("business_date").between(start_c, end_c)).select(*ORDER_SNAPSHOT.names)
+
+
 def export_order_snapshot(spark: SparkSession, base_dir: str, start=None, end=None,
                           out_dir: str | None = None) -> DataFrame:
     """Export current order lines of a business-day range (default: the 30 days ending
     at the last order day) as one header CSV with a byte-order mark named by the run
     time; returns the exported rows."""
     c = open_catalog(spark, base_dir)
-    out = output_dir(spark, "exports", out_dir)
-    last = c.last_order_date()
-    end_c = F.lit(end).cast("date") if end is not None else last
-    start_c = F.lit(start).cast("date") if start is not None else F.date_sub(end_c, 29)
-    rows = c.order_lines.filter((F.col("business_date") >= start_c) & (F.col("business_date") <= end_c)) \
-        .select(*EXPORT_COLUMNS)
-    write_csv_snapshot(rows, out, "order_lines")
+    rows = snapshot_lines(c.order_lines, c.last_order_date(), start, end)
+    write_csv_snapshot(rows, output_dir(spark, "exports", out_dir), "order_lines")
     return rows

@@ -22,6 +22,7 @@ KEYS = {
     "campaign": ["date", "campaign_id"],
     "ad_group": ["date", "campaign_id", "ad_group_id"],
     "keyword": ["date", "campaign_id", "ad_group_id", "keyword", "match_type"],
+    "segment": ["report", "date", "campaign_id", "ad_group_id", "segment"],
 }
 
 _ID_COLUMNS = {
@@ -29,6 +30,7 @@ _ID_COLUMNS = {
     "ad_group": ["campaign_id", "campaign_name", "ad_group_id", "ad_group_name"],
     "keyword": ["campaign_id", "campaign_name", "ad_group_id", "ad_group_name", "keyword",
                 "match_type"],
+    "segment": ["report", "campaign_id", "campaign_name", "ad_group_id", "ad_group_name", "segment"],
 }
 
 _METRICS = ["impressions", "clicks", "ctr", "cost_micros", "cost", "avg_cpc", "conversions",
@@ -56,6 +58,11 @@ def reject_reason() -> Column:
     missing = (_blank(F.col("campaign.id"))
                | (level.isin("ad_group", "keyword") & _blank(F.col("ad_group.id")))
                | ((level == "keyword") & _blank(F.col("ad_group_criterion.keyword.text"))))
+    return _first_broken_rule(missing)
+
+
+def _first_broken_rule(missing: Column) -> Column:
+    """``missing`` tells whether a part of the key is missing; dates and measures are checked for all reports alike."""
     bad_measure = (_not_integer(F.col("metrics.impressions")) | _not_integer(F.col("metrics.clicks"))
                    | _not_integer(F.col("metrics.cost_micros")))
     return (F.when(missing, F.lit("missing_key"))
@@ -173,3 +180,29 @@ def ads_ad_group(raw: DataFrame) -> DataFrame:
 
 def ads_keyword(raw: DataFrame) -> DataFrame:
     return ads_level(raw, "keyword")
+
+
+def ads_segments(raw_segments: DataFrame) -> DataFrame:
+    """Daily metrics of two breakdowns of the ad reports, told apart by ``report``.
+
+    A ``conversion_action`` row is keyed by campaign and action, a ``search_term``
+    row by campaign, ad group and term; ``segment`` holds the action or the term
+    exactly as given. Of several valid rows of one key the latest fetch counts, of
+    equally late ones the greatest row id. A conversion action carries its
+    campaign's whole traffic and cost, so these must not be added up over actions.
+    """
+    by_term = F.col("report") == "search_term"
+    segment = F.when(by_term, F.col("search_term_view.search_term")).otherwise(F.col("conversion_action.name"))
+    missing = _blank(F.col("campaign.id")) | _blank(segment) | (by_term & _blank(F.col("ad_group.id")))
+    known = raw_segments.where(F.col("report").isin("conversion_action", "search_term"))
+    valid = known.where(_first_broken_rule(missing).isNull()).select(
+        "report", iso_date("segments.date").alias("date"), F.col("campaign.id").alias("campaign_id"),
+        F.when(by_term, F.col("ad_group.id")).alias("ad_group_id"), segment.alias("segment"), "fetched_at", "id",
+        F.col("campaign.name").alias("campaign_name"), F.when(by_term, F.col("ad_group.name")).alias("ad_group_name"),
+        F.col("metrics.impressions").alias("impressions_text"), F.col("metrics.clicks").alias("clicks_text"),
+        F.col("metrics.cost_micros").alias("cost_micros_text"), F.col("metrics.average_cpc").alias("average_cpc"),
+        F.col("metrics.conversions").alias("conversions_raw"),
+        F.col("metrics.conversions_value").alias("conversions_value_raw"))
+    keep = [c for c in valid.columns if c not in KEYS["segment"] and c != "fetched_at"]  # the id comes first
+    newest = latest_by_key(valid, KEYS["segment"], keep, deterministic=True)
+    return derive_metrics(newest, "segment").select("report", "date", *_ID_COLUMNS["segment"][1:], *_METRICS)

@@ -85,6 +85,7 @@ def current_lines(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     return exploded.select(
         "id", (F.col("_pos") + 1).cast("int").alias("line_number"), "business_date",
         F.col("_li.product_id").alias("product_id"),
+        F.col("_li.variant_id").alias("variant_id"),
         F.col("_li.title").alias("product_title"),
         F.col("_li.quantity").alias("quantity"),
         money("_li.price").alias("price"),
@@ -92,6 +93,14 @@ def current_lines(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     )
 
 
+def customer_orders(shop_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row per current order: id, business_date, total_price and customer_id."""
+    narrow = shop_orders.select("id", "fetched_at", F.col("customer.id").alias("customer_id"),
+                                business_date("created_at", zone).alias("business_date"),
+                                money("total_price").alias("total_price"))
+    return latest_by_key(narrow, ["id"]).select("id", "business_date", "total_price", "customer_id")
+
+
 def refund_amounts(shop_refunds: DataFrame) -> DataFrame:
     """``order_id`` and ``refunded`` of every refund in its newest version: the money that was really paid back."""
     current = latest_by_key(shop_refunds, ["id"], ["order_id", "transactions"])

@@ -54,6 +54,7 @@ class RawFeeds:
     pos_payments = property(lambda self: self.read("pos_payments"))
     web_reports = property(lambda self: self.read("web_reports"))
     ad_report_rows = property(lambda self: self.read("ad_report_rows"))
+    ad_segment_rows = property(lambda self: self.read("ad_segment_rows"))
     ad_clicks = property(lambda self: self.read("ad_clicks"))
     campaign_aliases = property(lambda self: self.read("campaign_aliases"))
     shop_refunds = property(lambda self: self.read("shop_refunds"))

@@ -5,7 +5,7 @@ feed on the same types, lets Parquet prune nested fields, and makes JSON
 landings read the same way as Parquet ones.
 """
 
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 
@@ -86,6 +86,12 @@ AD_REPORT_ROWS = _struct(
     ("fetched_at", TimestampType()),
 )
 
+AD_SEGMENT_ROWS = _struct(
+    ("id", L), ("report", S), *((f.name, f.dataType) for f in AD_REPORT_ROWS if f.name in (
+        "segments", "campaign", "ad_group", "metrics", "fetched_at")),
+    ("conversion_action", _struct(("name", S))), ("search_term_view", _struct(("search_term", S))),
+)
+
 AD_CLICKS = _struct(("gclid", S), ("click_date", S), ("campaign_id", S), ("ad_group_id", S),
                     ("keyword_text", S), ("fetched_at", TimestampType()))
 
@@ -97,6 +103,14 @@ RAW_SCHEMAS = {
     "pos_payments": POS_PAYMENTS,
     "web_reports": WEB_REPORTS,
     "ad_report_rows": AD_REPORT_ROWS,
+    "ad_segment_rows": AD_SEGMENT_ROWS,
     "ad_clicks": AD_CLICKS,
     "campaign_aliases": CAMPAIGN_ALIASES,
 }
+
+#: Columns of an exported order snapshot.
+ORDER_SNAPSHOT = _struct(
+    ("id", L), ("order_number", L), ("created_at", TimestampType()), ("total_price", DecimalType(18, 2)), ("currency", S),
+    ("financial_status", S), ("customer_id", L), ("product_id", L), ("product_title", S), ("quantity", L),
+    ("price", DecimalType(18, 2)), ("line_number", IntegerType()),
+)

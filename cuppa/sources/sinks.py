@@ -3,7 +3,8 @@
 Partitioned tables are written with dynamic partition overwrite: a write
 replaces exactly the partitions (days) it carries and leaves every other day
 untouched, so a reload of a date range rewrites only that range. Upserts
-merge a batch into the days it touches and keep, per key, the newest rows.
+merge a batch into the days that it or older versions of its rows stand on, and
+keep, per key, the newest rows.
 Merged data is checkpointed into the shared folder first, which cuts its
 lineage from the table being replaced and lets a lost executor recompute from
 the checkpoint instead of from the overwritten files.
@@ -15,6 +16,7 @@ import re
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,23 +49,32 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
+def _days(df: DataFrame, partition_col: str) -> set:
+    """The distinct days of ``df``: a row a day at most."""
+    return {row[0] for row in df.select(partition_col).distinct().collect()}
+
+
+def write_days(df: DataFrame, path: str, partition_col: str, days: set) -> None:
+    """Make ``df`` the content of ``days`` of a table; a day without rows is overwritten with an empty file."""
+    write_partitioned(df, path, partition_col)
+    for day in days - _days(df, partition_col) if days else ():
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+
+
 def replace_days(df: DataFrame, path: str, partition_col: str, start=None, end=None) -> None:
     """Make ``df`` the content of the days from ``start`` to ``end`` of a table, and keep all other days.
 
     Without bounds the whole table is replaced. A day in the range that has no
     rows any more is overwritten with an empty file.
     """
-    spark = df.sparkSession
     if start is None and end is None:
         df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(partition_col).parquet(path)
         return
-    before = read_table(spark, path, df.schema)
-    days = lambda rows: {row[0] for row in rows.select(partition_col).distinct().collect()}  # a row a day at most
-    stored = set() if before is None else days(filter_range(before, partition_col, start, end))
-    write_partitioned(df, path, partition_col)
-    for day in stored - days(df) if stored else ():
-        df.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
+    before = read_table(df.sparkSession, path, df.schema)
+    stored = set() if before is None else _days(filter_range(before, partition_col, start, end), partition_col)
+    write_days(df, path, partition_col, stored)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -91,26 +102,32 @@ def latest_rows(key: list[str], ts: str = "fetched_at", distinct_on: list[str] |
 
 
 def upsert_partitions(spark: SparkSession, path: str, batch: DataFrame, partition_col: str,
-                      reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge ``batch`` into the partitioned table at ``path``.
-
-    Only the partitions the batch touches are read (a semi-join on the
-    partition column, which dynamic partition pruning turns into a file
-    filter), merged with the batch by ``reduce`` and rewritten. Replaying the
-    same batch after a failure gives the same table, because ``reduce`` keeps
-    the newest version of each key whichever copy it sees.
+                      reduce: Callable[[DataFrame], DataFrame], key: list[str] | None = None,
+                      reduced: bool = False) -> set:
+    """Merge ``batch`` into the partitioned table at ``path`` and return the days that were rewritten.
+
+    The batch's own days are merged with it by ``reduce``. A newer version of a
+    row may stand on another day than the stored one; with ``key``, the days on
+    which the table holds the batch's keys are found first (a scan of the key
+    columns alone) and rewritten as well. Without it, the partition column must
+    be part of what identifies a row. Replaying a batch after a failure gives the
+    same table, because ``reduce`` keeps the newest version of each key whichever
+    copy it sees. A batch that is ``reduced`` already is the first content of a
+    new table as it stands.
     """
+    if not files.exists(spark, path):
+        write_partitioned(batch if reduced else reduce(batch), path, partition_col)
+        return _days(read_table(spark, path, batch.schema), partition_col)
     ensure_checkpoint_dir(spark)
-    existing = read_table(spark, path, batch.schema)
-    merged = batch
-    if existing is not None:
-        touched = batch.select(partition_col).distinct()
-        kept = existing.join(touched, partition_col, "left_semi")
-        if not batch.where(F.col(partition_col).isNull()).isEmpty():
-            kept = kept.unionByName(existing.where(F.col(partition_col).isNull()))  # a join never matches null
-        merged = kept.unionByName(batch)
-    result = reduce(merged).checkpoint(eager=True)
-    write_partitioned(result, path, partition_col)
+    batch = batch.checkpoint(eager=True)
+    existing, days = read_table(spark, path, batch.schema), _days(batch, partition_col)
+    if key:
+        days |= _days(existing.join(batch.select(*key).distinct(), key, "left_semi"), partition_col)
+    day = F.col(partition_col)
+    touched = day.isin([d for d in days if d is not None]) | (day.isNull() if None in days else F.lit(False))
+    result = reduce(existing.where(touched).unionByName(batch)).checkpoint(eager=True)
+    write_days(result, path, partition_col, days)
+    return days
 
 
 def run_stamp(now: datetime | None = None) -> str:
@@ -141,12 +158,21 @@ def write_csv_snapshot(df: DataFrame, out_dir: str, prefix: str, stamp: str | No
     return target
 
 
-def read_newest_csv_snapshot(spark: SparkSession, folder: str, prefix: str, schema) -> DataFrame:
-    """Rows of the ``<prefix>_<stamp>.csv`` in ``folder`` with the greatest stamp; older files are not read."""
+def read_newest_csv_snapshot(spark: SparkSession, folder: str, prefix: str, schema,
+                             zone: str | None = None) -> DataFrame:
+    """Rows of the ``<prefix>_<stamp>.csv`` in ``folder`` with the greatest stamp; older files are not read.
+
+    The name decides, not the time the file was written. With ``zone``, a column
+    ``snapshot_ts`` holds the instant that the stamp means there. A folder
+    without snapshots gives no rows.
+    """
     found = [name for name in files.names(spark, folder) if re.fullmatch(rf"{re.escape(prefix)}_\d{{8}}_\d{{6}}\.csv", name)]
-    if not found:
-        return spark.createDataFrame([], schema)
-    return read_csv_snapshot(spark, f"{folder.rstrip('/')}/{max(found)}", schema)
+    newest = max(found, default=None)
+    rows = read_csv_snapshot(spark, f"{folder.rstrip('/')}/{newest}", schema) if found else spark.createDataFrame([], schema)
+    if zone is None:
+        return rows
+    stamp = newest and datetime.strptime(newest[len(prefix) + 1:-4], "%Y%m%d_%H%M%S").replace(tzinfo=ZoneInfo(zone))
+    return rows.withColumn("snapshot_ts", F.lit(stamp).cast("timestamp"))
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -14,7 +14,7 @@ from cuppa.functions.exprs import DEFAULT_ZONE, MONEY, business_date, long_or_ze
 from cuppa.sources import ads as ads_src
 from cuppa.sources.latest import latest_by_key
 from cuppa.sources.schemas import RAW_SCHEMAS
-from cuppa.sources.sinks import latest_rows, read_table, upsert_partitions, write_partitioned
+from cuppa.sources.sinks import latest_rows, read_table, upsert_partitions, write_days
 from cuppa.sources.web import report_rows
 from cuppa.streaming.runner import output_dir, run_available, stream_feed
 
@@ -58,7 +58,7 @@ def order_lines_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
     reduce = latest_rows(["id"], "fetched_at", distinct_on=["id", "line_number"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        upsert_partitions(spark, table, order_line_rows(batch, zone), "business_date", reduce)
+        upsert_partitions(spark, table, order_line_rows(batch, zone), "business_date", reduce, ["id"])
 
     run_available(stream_feed(spark, base_dir, "shop_orders", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")
@@ -90,14 +90,14 @@ def payments_stream_daily(spark: SparkSession, base_dir: str, out_dir: str | Non
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = payment_rows(batch, zone)
-        upsert_partitions(spark, state, rows, "business_date", reduce)
-        touched = rows.select("business_date").distinct()
-        current = read_table(spark, state, rows.schema).join(touched, "business_date", "left_semi")
+        days = upsert_partitions(spark, state, rows, "business_date", reduce, ["id"])
+        day = F.col("business_date")
+        current = read_table(spark, state, rows.schema).where(day.isin([d for d in days if d is not None]))
         per_day = current.groupBy(F.col("business_date").alias("date")).agg(
             F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("amount"),
             F.coalesce(F.sum("refunded"), F.lit(0)).cast("long").alias("refunded"),
             F.count("*").alias("payments"))
-        write_partitioned(per_day, daily, "date")
+        write_days(per_day, daily, "date", days - {None})
 
     run_available(stream_feed(spark, base_dir, "pos_payments", max_files_per_trigger),
                   _persisted(process), out + "/_checkpoint")

@@ -6,7 +6,7 @@ import math
 from decimal import Decimal
 
 FEEDS = ["shop_orders", "shop_products", "pos_payments", "web_reports", "ad_report_rows", "ad_clicks",
-         "campaign_aliases"]
+         "campaign_aliases", "shop_refunds", "ad_segment_rows"]
 
 
 def duckdb_result(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

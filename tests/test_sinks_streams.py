@@ -110,6 +110,7 @@ def test_newest_csv_snapshot_is_read(spark, scratch):
     sinks.write_csv_snapshot(spark.createDataFrame([(1, "old")], schema), out, "order_lines", stamp="20250101_000000")
     sinks.write_csv_snapshot(spark.createDataFrame([(2, "new"), (3, "new")], schema), out, "order_lines",
                              stamp="20250102_000000")
+    sinks.write_csv_snapshot(spark.createDataFrame([(4, "written last")], schema), out, "order_lines", stamp="20241231_235959")
     got = sinks.read_newest_csv_snapshot(spark, out, "order_lines", spark.createDataFrame([], schema).schema)
     assert sorted(r.id for r in got.collect()) == [2, 3]
 
@@ -136,6 +137,35 @@ def test_days_that_became_empty_disappear_and_others_stay(spark, scratch):
     assert [r.v for r in spark.read.schema(schema).parquet(path).collect()] == [5]
 
 
+def test_a_newer_version_on_another_day_replaces_the_older_one(spark, scratch):
+    path, schema = str(scratch / "moved"), "id int, fetched_at int, v string, day date"
+    newest, day = sinks.latest_rows(["id"]), lambda n: date(2025, 1, n)
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    sinks.upsert_partitions(spark, path, rows((1, 1, "a", day(1)), (2, 1, "b", day(1)), (3, 1, "c", day(2))), "day", newest, ["id"])
+    sinks.upsert_partitions(spark, path, rows((1, 2, "A", day(3)), (3, 2, "C", None)), "day", newest, ["id"])
+    found = sorted((r.id, r.v, r.day) for r in spark.read.schema(schema).parquet(path).collect())
+    assert found == [(1, "A", day(3)), (2, "b", day(1)), (3, "C", None)]
+    sinks.upsert_partitions(spark, path, rows((1, 1, "a", day(1)), (3, 3, "c", day(2))), "day", newest, ["id"])
+    found = sorted((r.id, r.v, r.day) for r in spark.read.schema(schema).parquet(path).collect())
+    assert found == [(1, "A", day(3)), (2, "b", day(1)), (3, "c", day(2))]
+
+
+def test_orders_that_left_a_reloaded_day_are_gone(spark, scratch):
+    """Made-up orders: one moves to the next day with its newer fetch, one vanishes from the feed."""
+    from cuppa.plans import loads
+    week, out = ("2025-01-01", "2025-01-07"), str(scratch / "emptied-tables")
+    feeds = [[order(1, "2025-01-02T12:00:00+09:00", "10.00", [line()], "2025-01-02T12:00:00"),
+              order(2, "2025-01-04T12:00:00+09:00", "20.00", [line(), line()], "2025-01-04T12:00:00")],
+             [order(1, "2025-01-03T12:00:00+09:00", "10.00", [line()], "2025-01-05T12:00:00")]]
+    for i, feed in enumerate(feeds):
+        landing = str(scratch / f"emptied-feed-{i}")
+        frame(spark, "shop_orders", feed).write.parquet(f"{landing}/shop_orders.parquet")
+        found = {r.table_name: r for r in loads.load_tables(spark, landing, out, *week).collect()}
+        assert (found["load_order_lines"].row_count, found["load_order_lines"].days) == ((3, 2), (1, 1))[i]
+        alone = loads.load_order_lines(spark, landing, str(scratch / "upserted-orders"))
+        assert sorted((r.id, r.business_date.day) for r in alone.collect()) == ([(1, 2), (2, 4), (2, 4)], [(1, 3), (2, 4), (2, 4)])[i]
+
+
 def test_undated_rows_survive_the_next_upsert(spark, scratch):
     path, schema = str(scratch / "undated"), "id int, fetched_at int, day date"
     keep = sinks.latest_rows(["id"])
