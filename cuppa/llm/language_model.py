@@ -150,7 +150,7 @@ def train(docs: DataFrame, vocabulary_file: str, frequent_words: int = 300_000)
 
     Pieces are weighted by the distinct words they occur in, since spelling is
     for rare and new words. ``frequent_words`` bounds the words kept in every
-    task and changes no result.
+    task. They also decide which language a text is scored in, so a very small bound changes scores.
     """
     names = []
     if "lang" in docs.columns:

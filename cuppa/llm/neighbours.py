@@ -24,6 +24,12 @@ from cuppa.llm.shared import staged
 _SCHEMA = "query_id long, vec_id long, score double"
 
 
+def _direction(vector: np.ndarray) -> np.ndarray:
+    """The vector with length one."""
+    scaled = vector / np.abs(vector).max()
+    return scaled / math.sqrt(scaled @ scaled)
+
+
 class CollisionIndex:
     """Sorted projections of one block of vectors.
 
@@ -35,18 +41,19 @@ class CollisionIndex:
     def __init__(self, vectors: np.ndarray, projections: int = 64, threshold: float = 0.8, share: float = 0.25,
                  least: int = 1_000, growth: float = 1.08, seed: int = 7) -> None:
         self.vectors = np.ascontiguousarray(vectors, np.float64)
-        squares = np.square(self.vectors).sum(axis=1)
+        scaled = self.vectors / np.abs(self.vectors).max()  # squares of very large or small numbers leave the range
+        squares = np.square(scaled).sum(axis=1)
         self._longest = math.sqrt(squares.max())
         # One more coordinate gives all vectors the same length; the nearest is then the one of largest inner product.
         rest = np.sqrt(np.maximum(squares.max() - squares, 0))
         axes = np.random.Generator(np.random.PCG64(seed)).standard_normal((self.vectors.shape[1] + 1, projections))
         self._axes = axes[:-1]
-        hashed = self.vectors @ self._axes + rest[:, None] * axes[-1]
+        hashed = scaled @ self._axes + rest[:, None] * axes[-1]
         self._order = np.argsort(hashed, axis=0, kind="stable").T.copy()
         self._sorted = np.sort(hashed, axis=0, kind="stable").T.copy()
         self._needed = math.ceil(threshold * projections)
         self._enough, self._growth = max(least, math.ceil(share * len(self.vectors))), growth
-        self._rough = (self.vectors / self._longest).astype(np.float32)
+        self._rough = (scaled / self._longest).astype(np.float32)
         self._width = 0.1 * self._longest
         # Windows that are too narrow for a few vectors of the block are too narrow for nearly all queries.
         self._width = min(self._search(v, 1)[1] for v in self.vectors[:: max(1, len(self.vectors) // 5)]) / growth
@@ -63,7 +70,7 @@ class CollisionIndex:
 
     def _search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, float]:
         enough = min(len(self.vectors), k + self._enough)
-        at = (query * (self._longest / math.sqrt(query @ query))) @ self._axes
+        at = (_direction(query) * self._longest) @ self._axes
         width = self._width
         while True:
             found = np.flatnonzero(self._collisions(at, width) >= self._needed)
@@ -79,8 +86,7 @@ class CollisionIndex:
         """Positions and inner products of the k best candidates and of all that tie with the last of them."""
         found = self.candidates(query, k)
         if found.size > k:  # single precision tells which cannot be among the k best
-            unit = query / math.sqrt(query @ query)
-            rough = self._rough[found] @ unit.astype(np.float32)
+            rough = self._rough[found] @ _direction(query).astype(np.float32)
             found = found[rough >= np.partition(rough, -k)[-k] - 1e-4]
         scores = (self.vectors[found] * query).sum(axis=1)
         if found.size > k:

@@ -140,3 +140,13 @@ def test_page_text_of_odd_pages(spark):
     got = {r.page_id: r.text for r in with_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert (got[0], got[1], got[2]) == ("", "", "plain")
     assert "deep" in got[3] and "cell" in got[3]
+
+
+def test_very_large_and_very_small_vectors():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 8))
+    for scale in (1e160, 1e-170):
+        index = neighbours.CollisionIndex(vectors * scale, least=200, share=0.1)
+        plain = neighbours.CollisionIndex(vectors, least=200, share=0.1)
+        for query in vectors[:5]:
+            assert set(index.candidates(query * scale, 5)) == set(plain.candidates(query, 5))
