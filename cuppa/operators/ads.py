@@ -7,7 +7,7 @@ date and key with derived metrics) and the campaign rollup of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import MONEY, QUANTITY, filter_range, ranked, ratio, round_even, zero_money
@@ -132,3 +132,29 @@ def blended_roas(rollup: DataFrame, start=None, end=None) -> DataFrame:
     return t.withColumn("blended_roas", F.when(F.col("total_cost") > 0,
                                                round_even(ratio("total_store_revenue", "total_cost"), 2))
                         .otherwise(F.lit(0.0)))
+
+
+def search_term(text: str | Column) -> Column:
+    """Search text in lower case, without outer white space and with one blank for each inner run of it."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\s\p{Z}]+", " "))
+
+
+def search_term_actions(segments: DataFrame, ads_keyword: DataFrame, max_cpa: float = TARGETS["cpa_max"]) -> DataFrame:
+    """What to do with each search term of an ad group: exclude it, add it as a keyword, or keep things as they are.
+
+    A term that cost more than ``max_cpa`` without a conversion is to be excluded. One
+    that converts within that cost and isn't a keyword of its ad group yet is to be added.
+    """
+    group = ["campaign_id", "ad_group_id", "term"]
+    terms = segments.where(F.col("report") == "search_term").groupBy(
+        "campaign_id", "ad_group_id", search_term("segment").alias("term")).agg(
+        F.sum("clicks").cast("long").alias("clicks"), F.sum("cost").cast(MONEY).alias("cost"),
+        F.sum("conversions").cast(QUANTITY).alias("conversions"), F.sum("conversion_value").cast(MONEY).alias("conversion_value"))
+    keywords = ads_keyword.select("campaign_id", "ad_group_id", search_term("keyword").alias("term"),
+                                  F.lit(True).alias("found")).distinct()
+    sells = F.col("conversions") > 0
+    limit = F.lit(max_cpa).cast(MONEY)
+    action = (F.when((F.col("conversions") == 0) & (F.col("cost") > limit), "exclude")
+              .when(~F.col("is_keyword") & sells & (F.col("cost") <= limit * F.col("conversions")), "add").otherwise("keep"))
+    return terms.join(keywords, group, "left").withColumn("is_keyword", F.coalesce("found", F.lit(False))).drop(
+        "found").withColumn("action", action)

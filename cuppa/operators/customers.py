@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import MONEY, ratio, zero_money
@@ -55,3 +55,51 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("revenue"), zero_money()).cast(MONEY).alias("revenue"))
     size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
     return cells.withColumn("cohort_size", size).withColumn("retention", ratio("customers", "cohort_size"))
+
+
+def _coarse(whole: Column) -> Column:
+    """A number that never falls as ``whole`` rises, with at most some 40,000 values: sign, length and three leading digits."""
+    digits = F.abs(whole).cast("string")
+    return F.signum(whole).cast("int") * (F.length(digits) * 1000 + F.substring(digits, 1, 3).cast("int"))
+
+
+def with_fifths(rows: DataFrame, figures: dict[str, Column]) -> DataFrame:
+    """Score rows from 1 (lowest fifth) to 5 by each figure, given as whole numbers; equal figures score alike.
+
+    A score depends on how many rows lie strictly below. Rows are counted per value;
+    values are added up within coarse ranges first and then over those ranges, so no
+    task ever orders the whole table.
+    """
+    total = rows.select(F.count("*")).scalar()
+    for name, figure in figures.items():
+        values = rows.groupBy(figure.cast("decimal(38,0)").alias("_value")).agg(F.count("*").alias("_rows")).withColumn(
+            "_range", _coarse(F.col("_value")))
+        before = lambda window: F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ranges = values.groupBy("_range").agg(F.sum("_rows").alias("_rows")).select(
+            "_range", before(Window.partitionBy().orderBy("_range")).alias("_below_range"))
+        inside = before(Window.partitionBy("_range").orderBy("_value"))
+        below = values.withColumn("_inside", inside).join(F.broadcast(ranges), "_range")
+        score = F.lit(1) + F.floor((F.col("_inside") + F.col("_below_range")) * 5 / total)
+        scores = below.select(F.col("_value"), score.cast("int").alias(name))
+        rows = rows.withColumn("_value", figure.cast("decimal(38,0)")).join(scores, "_value").drop("_value")
+    return rows
+
+
+def customer_value_scores(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Recency, frequency and value of every customer, each scored from 1 to 5, with the newest e-mail address.
+
+    ``orders`` has one row per order: ``id``, ``customer_id``, ``email``, ``created_at``,
+    ``business_date``, ``total_price`` and ``financial_status``. Revenue is net of
+    refunds; a voided order counts as an order without revenue.
+    """
+    known = orders.where(F.col("customer_id").isNotNull() & F.col("business_date").isNotNull())
+    paid_back = refunds.groupBy("order_id").agg(F.sum("refunded").alias("refunded"))
+    voided = F.coalesce(F.col("financial_status") == "voided", F.lit(False))
+    left = F.coalesce("total_price", F.lit(0)) - F.coalesce("refunded", F.lit(0))
+    email = F.lower(F.regexp_replace("email", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    mailed = F.when(email != "", F.struct("created_at", "id", email.alias("email")))
+    customers = known.join(paid_back, F.col("id") == F.col("order_id"), "left").groupBy("customer_id").agg(
+        F.max(mailed)["email"].alias("email"), F.max("business_date").alias("last_order"), F.count("*").alias("orders"),
+        F.sum(F.when(voided, 0).otherwise(left)).cast(MONEY).alias("revenue"))
+    return with_fifths(customers, {"recency": F.unix_date("last_order"), "frequency": F.col("orders"),
+                                   "value": F.col("revenue") * 100})

@@ -2,14 +2,13 @@
 
 Inputs are the decoded web tables of :mod:`cuppa.sources.web` (one row per
 property, date and source / page / search term). Figures relative to all
-sources (the best source's sessions, all sessions) are taken over the
-per-source aggregate, which holds one row per traffic source: a whole-table
-window there gathers only that short list in one task, never raw rows.
+sources (the best source's sessions, all sessions) are plain aggregates, whose
+single row is attached to every source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuppa.functions.exprs import MONEY, contains_any_ci, filter_range, ranked, ratio, round_even, zero_money
@@ -20,9 +19,9 @@ NOT_SET = "(not set)"
 SOURCE_FAMILIES = ["direct", "instagram", "google"]
 
 
-def over_sources(agg: Column) -> Column:
-    """``agg`` over every row of a per-source aggregate (one row per source)."""
-    return agg.over(Window.partitionBy())
+def with_overall(per_source: DataFrame, **figures: Column) -> DataFrame:
+    """Attach figures over all sources, such as the best one's sessions, to each row: one row is broadcast."""
+    return per_source.crossJoin(F.broadcast(per_source.agg(*(c.alias(name) for name, c in figures.items()))))
 
 
 def _money_sum(c: str | Column) -> Column:
@@ -117,7 +116,7 @@ def top_efficient_sources(source_revenue_df: DataFrame, k: int = 3, min_sessions
 
 def top_source_share(source_revenue_df: DataFrame, k: int = 5) -> DataFrame:
     """Top k sources by sessions with each one's share of all sessions."""
-    with_total = source_revenue_df.withColumn("_total", over_sources(F.sum("sessions")))
+    with_total = with_overall(source_revenue_df, _total=F.sum("sessions"))
     top = ranked(with_total, [F.col("sessions").desc(), F.col("source").asc()], k=k)
     return top.select(F.col("rank").cast("int"), "source", "sessions",
                       F.when(F.col("_total") != 0, ratio(F.col("sessions") * 100, "_total")).alias("share_pct"))
@@ -237,11 +236,10 @@ def source_engagement(web_source: DataFrame, web_page: DataFrame, web_search: Da
     means = merged_page_means(web_source, web_page, web_search, start, end)
     per = s.join(means, s["source"].eqNullSafe(means["source"]), "left").select(
         s["source"], "sessions", "mean_duration", "mean_bounce")
-    big_s, big_d = over_sources(F.max("sessions")), over_sources(F.max("mean_duration"))
-    small_b = over_sources(F.min("mean_bounce"))
-    score = (0.4 * ratio("sessions", big_s) + 0.4 * ratio("mean_duration", big_d)
-             + 0.2 * ratio(100 - F.col("mean_bounce"), 100 - small_b))
-    return per.withColumn("score", F.coalesce(score, F.lit(0.0)))
+    best = {"_s": F.max("sessions"), "_d": F.max("mean_duration"), "_b": F.min("mean_bounce")}
+    score = (0.4 * ratio("sessions", "_s") + 0.4 * ratio("mean_duration", "_d")
+             + 0.2 * ratio(100 - F.col("mean_bounce"), 100 - F.col("_b")))
+    return with_overall(per, **best).withColumn("score", F.coalesce(score, F.lit(0.0))).drop(*best)
 
 
 def traffic_type(source: Column) -> Column:

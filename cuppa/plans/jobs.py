@@ -14,9 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuppa.functions.exprs import DEFAULT_ZONE, business_date, filter_range, money
+from cuppa.functions.exprs import DEFAULT_ZONE, business_date, filter_range, instant, money
 from cuppa.operators import ads as ads_ops
-from cuppa.operators import attribution, content, customers, quality, recommend, sales, stock, traffic
+from cuppa.operators import anomalies, attribution, content, customers, forecast, monthly, quality, recommend, sales, stock, traffic
 from cuppa.plans.catalog import Catalog, open_catalog
 from cuppa.sources import orders as orders_src
 from cuppa.sources.ads import ads_segments
@@ -419,3 +419,59 @@ def feed_quality_report(spark, base_dir) -> DataFrame:
 def latest_order_snapshot(spark, folder) -> DataFrame:
     """The order lines of the newest snapshot in ``folder`` by the time in its name, with that time."""
     return read_newest_csv_snapshot(spark, folder, "order_lines", ORDER_SNAPSHOT, DEFAULT_ZONE)
+
+
+# ---------------------------------------------------------------- reviews and plans
+
+def monthly_result(spark, base_dir) -> DataFrame:
+    """What the business keeps each month: sales after refunds, less card fees and ad cost."""
+    c = _cat(spark, base_dir)
+    return monthly.monthly_result(net_online_revenue(spark, base_dir), c.payments, c.ads_campaign)
+
+
+def kpi_anomalies(spark, base_dir, k: float = 8) -> DataFrame:
+    """Days on which online revenue, in-store amount, sessions or ad cost leave their usual range."""
+    c = _cat(spark, base_dir)
+    by_day = lambda rows, day, value: rows.groupBy(F.col(day).alias("date")).agg(F.sum(value).alias("value"))
+    return anomalies.kpi_anomalies({
+        "online_revenue": by_day(c.order_totals, "business_date", "total_price"),
+        "in_store_amount": by_day(c.payment_amounts, "business_date", "amount_money_amount"),
+        "sessions": by_day(c.web_source, "date", "sessions"),
+        "ad_cost": by_day(c.ads_campaign, "date", "cost")}, k)
+
+
+def sales_forecast(spark, base_dir, as_of=None, horizon: int = 28) -> DataFrame:
+    """Expected units of every product for the days after ``as_of``.
+
+    By default that is 28 days before the last order day, so that forecasts can be judged.
+    """
+    c = _cat(spark, base_dir)
+    day = F.date_sub(c.last_order_date(), 28) if as_of is None else F.lit(as_of).cast("date")
+    return forecast.sales_forecast(c.sale_lines, day, c.last_order_date(), horizon)
+
+
+def search_term_actions(spark, base_dir, max_cpa: float = ads_ops.TARGETS["cpa_max"]) -> DataFrame:
+    """Which search terms to exclude because they only cost money, and which to add as keywords."""
+    return ads_ops.search_term_actions(ads_segment_report(spark, base_dir), _cat(spark, base_dir).ads_keyword, max_cpa)
+
+
+def _orders_of_customers(c: Catalog) -> DataFrame:
+    """Current orders with their customer, e-mail address and status."""
+    feed = c.raw.shop_orders.select("id", "fetched_at", "created_at", "total_price", "financial_status",
+                                    F.col("customer.id").alias("customer_id"), F.col("customer.email").alias("email"))
+    return orders_src.current_orders(feed).select(
+        "id", "customer_id", "email", "financial_status", instant("created_at").alias("created_at"),
+        business_date("created_at", c.zone).alias("business_date"), money("total_price").alias("total_price"))
+
+
+def campaign_new_customers(spark, base_dir) -> DataFrame:
+    """First and repeat orders per month and campaign, with the ad cost of each new customer."""
+    c = _cat(spark, base_dir)
+    credited = attribution.attributed_orders(c.orders_for_attribution, c.raw.ad_clicks, c.raw.campaign_aliases, c.ads_campaign)
+    return monthly.campaign_new_customers(credited, _orders_of_customers(c), c.ads_campaign)
+
+
+def customer_value_scores(spark, base_dir) -> DataFrame:
+    """Recency, frequency and value scores of every online customer, with an e-mail address."""
+    c = _cat(spark, base_dir)
+    return customers.customer_value_scores(_orders_of_customers(c), orders_src.refund_amounts(c.raw.shop_refunds))

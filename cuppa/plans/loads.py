@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from cuppa.functions.exprs import filter_range
 from cuppa.operators import attribution
 from cuppa.plans.catalog import Catalog, TableCatalog
+from cuppa.sources import ad_files
 from cuppa.sources import payments as payments_src
-from cuppa.sources.sinks import latest_rows, replace_days, run_stamp, upsert_partitions, write_table
+from cuppa.sources.sinks import latest_rows, read_table, replace_days, run_stamp, upsert_partitions, write_table
 from cuppa.streaming.runner import output_dir
 
 #: Tables kept current by id, with what tells the rows of one version apart.
@@ -139,6 +140,21 @@ def campaign_top_products(spark: SparkSession, base_dir: str, k: int = 3, out_di
     return spark.read.parquet(f"{out}/top_products").select("date", "campaign_name", "rank", "product_title", "quantity")
 
 
+def load_ads_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows of all ad reports that landed as CSV files in ``folder``, by day, and quarantine malformed lines.
+
+    Returns both: a malformed line has its text in ``bad_line`` and no other value.
+    """
+    out, rows = output_dir(spark, "ads_csv", out_dir), ad_files.ad_csv_rows(spark, folder)
+    bad = F.col("bad_line").isNotNull()
+    replace_days(rows.where(~bad).drop("bad_line"), f"{out}/ads_csv", "date")
+    write_table(rows.where(bad).select("path", "line_number", "bad_line"), f"{out}/ads_csv_quarantine")
+    stored = [read_table(spark, f"{out}/{name}", rows.select(*columns).schema) for name, columns in {
+        "ads_csv": [c for c in rows.columns if c != "bad_line"],
+        "ads_csv_quarantine": ["path", "line_number", "bad_line"]}.items()]
+    return stored[0].unionByName(stored[1], allowMissingColumns=True).select(*rows.columns)
+
+
 #: Tables of a full load, with the name of the load that writes each alone.
 LOADED = {"order_lines": "load_order_lines", "product_variants": "load_product_variants", "payments": "load_payments",
           "web_source": "load_web_source", "web_page": "load_web_page", "web_search": "load_web_search",

@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isDirectory()
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without its scheme and host."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().getPath()
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files and folders in ``folder``."""
     system, target = _resolve(spark, folder)
