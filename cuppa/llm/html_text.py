@@ -9,6 +9,7 @@ of a table are aligned in columns.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -29,13 +30,16 @@ _DESCRIPTIONS = set("title desc metadata annotation annotation-xml".split())
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())  # blank lines around them
 _BLOCKS = _SPACED | set("html body div article section nav header footer main aside address form fieldset li dt dd "
                         "hr caption figcaption details summary legend option tr".split())
+#: Elements whose content has nothing to do with a list around them.
+_CELLS = {"td", "th", "caption", "table"}
 #: Elements that a start tag ends if they are open, and the elements beyond which it does not look.
 _IMPLIED_ENDS = {
-    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "li": ({"li"}, {"ul", "ol"} | _CELLS), "dt": ({"dt", "dd"}, {"dl"} | _CELLS), "dd": ({"dt", "dd"}, {"dl"} | _CELLS),
     "option": ({"option"}, {"select"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr", "caption"}, {"table"}), "body": ({"head"}, set()),
 } | {t: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")}
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_NOT_DISPLAYED = re.compile(r"(?:^|[;\s])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:.*[;\s])?visibility\s*:\s*(visible|initial|hidden|collapse)", re.I | re.S)
 #: Cells with longer lines are not padded: layout tables hold whole articles.
 _PADDED = 40
 #: Tables nested deeper are rendered as plain blocks.
@@ -52,7 +56,7 @@ class Node:
 
     def visible(self) -> bool:
         a = self.attrs
-        return not (self.tag in _HIDDEN or a and ("hidden" in a or a.get("style") and _INVISIBLE.search(a["style"])))
+        return not (self.tag in _HIDDEN or a and ("hidden" in a or a.get("style") and _NOT_DISPLAYED.search(a["style"])))
 
 
 class TreeBuilder(HTMLParser):
@@ -119,6 +123,29 @@ class TreeBuilder(HTMLParser):
         self._open[-1].children.append(data)
 
 
+def drop_concealed_text(root: Node) -> None:
+    """Take the text out of elements with hidden visibility, but not out of parts that are made visible again.
+
+    The elements stay, as they keep their place on the page.
+    """
+    waiting = [(root, False)]
+    while waiting:
+        node, concealed = waiting.pop()
+        own = _VISIBILITY.match(node.attrs.get("style") or "")
+        if own:
+            concealed = own[1].lower() in ("hidden", "collapse")
+        if concealed:
+            node.children = [c for c in node.children if isinstance(c, Node) and c.tag != "br"]
+        waiting += [(c, concealed) for c in node.children if isinstance(c, Node)]
+
+
+def width(text: str) -> int:
+    """Columns that a text takes in a fixed-width font: two for wide characters, none for combining marks."""
+    if text.isascii():
+        return len(text)
+    return sum(0 if unicodedata.combining(c) else 1 + (unicodedata.east_asian_width(c) in "WF") for c in text)
+
+
 class Page:
     """Lines of text as they are written, with white space collapsed outside ``pre``."""
 
@@ -179,28 +206,48 @@ def _table_lines(table: Node, depth: int) -> list[str]:
                 loose.append(child)
         elif isinstance(child, str):
             loose.append(child)
-    cells = [[(render(cell.children, depth + 1), _span(cell)) for cell in row] for row in rows]
+    cells = _grid(rows, depth)
     widths: Counter = Counter()
     for row in cells:
         column = 0
         for lines, span in row:
             if span == 1:
-                widths[column] = max(widths[column], *(len(line) for line in lines if len(line) <= _PADDED), 0)
+                widths[column] = max(widths[column], *(w for w in map(width, lines) if w <= _PADDED), 0)
             column += span
     out = render(loose, depth + 1)
     for row in cells:
         for i in range(max((len(lines) for lines, _ in row), default=0)):
             parts, column = [], 0
             for lines, span in row:
-                width = sum(widths[c] for c in range(column, column + span)) + 2 * (span - 1)
-                parts.append((lines[i] if i < len(lines) else "").ljust(width))
+                text = lines[i] if i < len(lines) else ""
+                room = sum(widths[c] for c in range(column, column + span)) + 2 * (span - 1)
+                parts.append(text + " " * (room - width(text)))
                 column += span
             out.append("  ".join(parts).rstrip())
     return out
 
 
-def _span(cell: Node) -> int:
-    value = (cell.attrs.get("colspan") or "1").strip()
+def _grid(rows: list[list[Node]], depth: int) -> list[list[tuple[list[str], int]]]:
+    """Lines and column span of each row's cells, with empty cells where one from a row above reaches down."""
+    grid, held = [], {}  # held: how many more rows each column is taken
+    for row in rows:
+        placed, column, taken = [], 0, {}
+        for cell in row:
+            while held.get(column):
+                placed.append(([], 1))
+                column += 1
+            span, down = _span(cell, "colspan"), _span(cell, "rowspan")
+            placed.append((render(cell.children, depth + 1), span))
+            if down > 1:
+                taken |= dict.fromkeys(range(column, column + span), down)
+            column += span
+        held = {c: n - 1 for c, n in (held | taken).items() if n > 1}
+        grid.append(placed)
+    return grid
+
+
+def _span(cell: Node, attribute: str) -> int:
+    value = (cell.attrs.get(attribute) or "1").strip()
     return min(1000, max(1, int(value))) if value.isascii() and value.isdigit() and len(value) < 6 else 1
 
 
@@ -265,11 +312,16 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    if html and "visibility" in html.lower():
+        drop_concealed_text(builder.root)
     return "\n".join(render(builder.root.children)).strip("\n")
 
 
 def with_text(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``text`` of every page, one row per row of ``pages``; other columns are ignored."""
+    """``page_id`` and ``text`` of every page, one row per row of ``pages``; other columns are ignored.
+
+    Null and empty html gives an empty text, and an empty table an empty result.
+    """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "html"):
             texts = [visible_text(html) for html in batch["html"].to_pylist()]

@@ -120,6 +120,30 @@ def test_page_text_layout():
     assert visible_text("<pre>a\n  b</pre>") == "a\n  b"
 
 
+def test_parts_of_hidden_elements_can_be_visible():
+    assert visible_text("<div style='visibility:hidden'>no<br><b>no</b><p style='color: red; visibility: visible'>yes"
+                        "<i>too</i></p></div><p style='backface-visibility: hidden'>and this") == "yestoo\n\nand this"
+    assert visible_text("<div style='display:none'><p style='visibility:visible'>no</p></div>ok") == "ok"
+
+
+def test_lists_and_tables_within_each_other():
+    assert visible_text("<ul><li>a<table><tr><td><li>in a cell<td>b</table><li>c</ul>").split() == (
+        "- a - in a cell b - c".split())
+    assert visible_text("<ul><li>x<table><tr><td>1<td>2<tr><td><li>3</td><td>4</table></ul>").splitlines()[-2:] == [
+        "  1    2", "  - 3  4"]
+
+
+def test_cells_over_several_rows_and_wide_characters_keep_columns_aligned():
+    assert visible_text("<table><tr><td rowspan=2>Kenya<td>AA<td>10<tr><td>AB<td>8<tr><td>Peru<td>A<td>7</table>") == (
+        "Kenya  AA  10\n       AB  8\nPeru   A   7")
+    assert visible_text("<table><tr><td>珈琲<td>1<tr><td>tea<td>2</table>") == "珈琲  1\ntea   2"
+
+
+def test_archive_paths_may_use_the_names_of_hadoop():
+    system, path = warc.open_path("s3a://bucket/archives/a.zip?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/archives/a.zip")
+
+
 def test_text_after_an_open_head_is_visible():
     assert visible_text("<head><title>T</title>Hello <b>world</b>") == "Hello world"
     assert visible_text("<head>\n<meta charset=utf-8><title>T</title>\n<a href=x>Link</a> and text") == "Link and text"
