@@ -41,6 +41,8 @@ def open_path(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path or URI, and the path within it."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
+    if path.startswith(("s3a:", "s3n:")):  # Hadoop's names for the same store
+        path = "s3" + path[3:]
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
