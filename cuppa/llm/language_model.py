@@ -39,6 +39,8 @@ _DISCOUNT = 0.75
 _SPELLED = 0.7
 #: Languages with weights of their own; documents of all others share one set.
 _LANGUAGES = 8
+#: A text's language is told by about this many of the most frequent words, however many are kept in every task.
+_TELLING_WORDS = 100_000
 
 
 def words_of_text(text: str | None) -> list[bytes]:
@@ -99,6 +101,7 @@ class UnigramModel:
     by_language: np.ndarray  # training tokens and distinct ones of each language
     documents: np.ndarray  # training documents of each language
     piece_weights: np.ndarray
+    telling_count: float  # words at least this frequent tell a text's language
     frequent: pa.Table | None = None
 
     def for_tasks(self) -> UnigramModel:
@@ -150,7 +153,7 @@ def train(docs: DataFrame, vocabulary_file: str, frequent_words: int = 300_000)
 
     Pieces are weighted by the distinct words they occur in, since spelling is
     for rare and new words. ``frequent_words`` bounds the words kept in every
-    task. They also decide which language a text is scored in, so a very small bound changes scores.
+    task beside those that tell languages apart; it changes no score.
     """
     names = []
     if "lang" in docs.columns:
@@ -184,20 +187,28 @@ def train(docs: DataFrame, vocabulary_file: str, frequent_words: int = 300_000)
     level = F.floor(F.log2("count") * 8).cast("int")
     sizes = sorted(((r["level"], r["n"]) for r in table.groupBy(level.alias("level")).agg(
         F.count("*").alias("n")).collect()), reverse=True)  # a few hundred rows at most
-    kept, least = 0, 1 << 30
-    for at, n in sizes:
-        kept += n
-        if kept > frequent_words:
-            break
-        least = at
+    telling = _least_level(sizes, _TELLING_WORDS)
+    least = min(telling, _least_level(sizes, frequent_words))
     model = UnigramModel(vocabulary_file, names, table, int(numbers[0]), int(numbers[1]),
                          np.array([numbers[2:2 + many], numbers[2 + many:2 + 2 * many]]),
-                         np.array(numbers[2 + 2 * many:]), np.log(weights / weights.sum(axis=1, keepdims=True)))
+                         np.array(numbers[2 + 2 * many:]), np.log(weights / weights.sum(axis=1, keepdims=True)),
+                         telling_count=0 if telling <= 0 else 2 ** (telling / 8) + 1e-6)
     frequent = table.where(level >= least).repartition(table.sparkSession.sparkContext.defaultParallelism * 2)
     model.frequent = _with_probabilities(frequent, model).toArrow()
     return model
 
 
+def _least_level(sizes: list[tuple[int, int]], bound: int) -> int:
+    """The lowest frequency level down to which there are at most ``bound`` words; ``sizes`` goes from high to low."""
+    kept, least = 0, 1 << 10
+    for level, n in sizes:
+        kept += n
+        if kept > bound:
+            break
+        least = level
+    return least
+
+
 def _log10_token(model: UnigramModel, count, own, language: int, spelled: np.ndarray) -> np.ndarray:
     """log10 of the probability of tokens with these counts; ``spelled`` is log10 of their piece lattice."""
     tokens, distinct = np.maximum(model.by_language[:, language], 1)
@@ -252,6 +263,7 @@ def _document_parts(docs: DataFrame, model: UnigramModel) -> DataFrame:
         number = {w: i for i, w in enumerate(m.frequent["word"].to_pylist())}
         base = np.log10(m.frequent["count"].to_numpy() + 0.5)
         scores = m.frequent["scores"].combine_chunks().flatten().to_numpy().reshape(-1, len(weights))
+        tells = m.frequent["count"].to_numpy() >= m.telling_count
         share = np.log10((m.documents + 0.5) / (m.documents.sum() + 0.5 * len(weights)))
         spelled: list[dict[bytes, float]] = [{} for _ in weights]
 
@@ -272,12 +284,13 @@ def _document_parts(docs: DataFrame, model: UnigramModel) -> DataFrame:
                 at = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
                 times = np.fromiter(tokens.values(), np.int64, len(tokens))
                 known, words = at >= 0, list(tokens)
-                sums = times[known] @ scores[at[known]] + share
-                language = int(np.argmax(sums))
+                telling = known & tells[at] if len(tells) else known
+                language = int(np.argmax(times[telling] @ scores[at[telling]] + share))
+                frequent = float(times[known] @ scores[at[known], language] + share[language])
                 rare = [{"word": words[i], "n": n, "spelled": spell(words[i], language)}
                         for i, n in zip(np.flatnonzero(~known).tolist(), times[~known].tolist())]
                 out.append((row, doc_id, int(times.sum()), language, int(times[known].sum()),
-                            float(times[known] @ base[at[known]]), float(sums[language]), rare))
+                            float(times[known] @ base[at[known]]), frequent, rare))
                 row += 1
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.list_(
                 pa.struct([("word", pa.binary()), ("n", pa.int32()), ("spelled", pa.float64())]))]
@@ -292,8 +305,8 @@ def likelihoods(docs: DataFrame, vocabulary_file: str, folds: int = 5, held_out:
     """Score every document with a model of those outside the held-out fold.
 
     Takes ``doc_id``, ``text`` and, if there is one, ``lang``, which groups the
-    training documents only: a scored text gets the language that its frequent
-    words fit best. Returns one row per document: ``doc_id``, ``held_out``,
+    training documents only: a scored text gets the language that its most
+    frequent words fit best. Returns one row per document: ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 likelihood under word counts plus one half) and
     ``score`` (log10 probability under the model). Null and empty texts are one

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cuppa.llm import language_model, quality, toxicity
 from tests.llm.rows import documents, empty, sentence
@@ -90,16 +91,19 @@ def _pieces():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_language_model_counts_every_token(spark):
-    docs = documents(spark)
+def test_language_model_counts_every_token(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_TELLING_WORDS", 10)
+    docs = documents(spark).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "de").otherwise("en"))
+    scores = []
     words = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate({i: i + 32 for i in range(65, 91)})), ""]
     texts = {r.doc_id: words(r.text) for r in docs.collect()}
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
     counts = collections.Counter(w for i, t in texts.items() if not held[i] for w in t)
     total, distinct = sum(counts.values()), len(counts)
-    for kept in (300_000, 20):  # with all words in every task, and with most looked up by a join
+    for kept in (300_000, 1):  # with all words in every task, and with most looked up by a join
         got = {r.doc_id: r for r in language_model.likelihoods(docs, _pieces(), frequent_words=kept).collect()}
         assert len(got) == len(texts)
+        scores.append([got[i].score for i in sorted(got)])
         for i, tokens in texts.items():
             base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens)
             r = got[i]
@@ -107,6 +111,7 @@ def test_language_model_counts_every_token(spark):
                 held[i], len(tokens), sum(counts[w] > 0 for w in tokens), total)
             assert math.isclose(r.base_score, base, rel_tol=1e-9)
             assert math.isfinite(r.score) and r.score < 0
+    assert np.allclose(*scores, rtol=1e-9)  # how many words are kept changes no score
     assert language_model.likelihoods(empty(spark), _pieces()).count() == 0
 
 
