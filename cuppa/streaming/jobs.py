@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, base_dir, out_dir=None)``: it streams the feed in
 ``base_dir`` into state tables under ``out_dir`` (a new folder in the shared
-folder when omitted) and returns the maintained result read back from them.
+folder when omitted) and returns the maintained result read back from them. A
+micro-batch is read from its files again by every step that needs it, with that
+step's columns and rows only: whole landed pages would not fit in memory.
 """
 
 from __future__ import annotations
@@ -15,24 +17,13 @@ from cuppa.sources import ads as ads_src
 from cuppa.sources.latest import latest_by_key
 from cuppa.sources.schemas import RAW_SCHEMAS
 from cuppa.sources.sinks import latest_rows, read_table, upsert_partitions, write_days
-from cuppa.sources.web import report_rows
+from cuppa.sources.web import latest_report_pages, report_rows
 from cuppa.streaming.runner import output_dir, run_available, stream_feed
 
 ORDER_STREAM_COLUMNS = ["id", "line_number", "business_date", "financial_status", "total_price",
                         "product_id", "variant_id", "quantity", "price", "fetched_at"]
 
 
-def _persisted(process):
-    """Run ``process`` on a cached micro-batch (it is read more than once)."""
-    def run(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        try:
-            process(batch, epoch)
-        finally:
-            batch.unpersist()
-    return run
-
-
 # ---------------------------------------------------------------- orders
 
 def order_line_rows(raw_orders: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -61,7 +52,7 @@ def order_lines_stream(spark: SparkSession, base_dir: str, out_dir: str | None =
         upsert_partitions(spark, table, order_line_rows(batch, zone), "business_date", reduce, ["id"])
 
     run_available(stream_feed(spark, base_dir, "shop_orders", max_files_per_trigger),
-                  _persisted(process), out + "/_checkpoint")
+                  process, out + "/_checkpoint")
     schema = order_line_rows(spark.createDataFrame([], RAW_SCHEMAS["shop_orders"]), zone).schema
     return _read_or_empty(spark, table, schema).select(*ORDER_STREAM_COLUMNS)
 
@@ -100,7 +91,7 @@ def payments_stream_daily(spark: SparkSession, base_dir: str, out_dir: str | Non
         write_days(per_day, daily, "date", days - {None})
 
     run_available(stream_feed(spark, base_dir, "pos_payments", max_files_per_trigger),
-                  _persisted(process), out + "/_checkpoint")
+                  process, out + "/_checkpoint")
     schema = "date date, amount bigint, refunded bigint, payments bigint"
     return _read_or_empty(spark, daily, spark.createDataFrame([], schema).schema) \
         .select("date", "amount", "refunded", "payments")
@@ -128,10 +119,11 @@ def web_sessions_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     reduce = latest_rows(["property_id", "start_date", "end_date"], "fetched_at", distinct_on=["id", "pos"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        upsert_partitions(spark, table, web_source_rows(batch), "start_date", reduce)
+        rows = web_source_rows(latest_report_pages(batch, "source"))
+        upsert_partitions(spark, table, rows, "start_date", reduce, reduced=True)
 
     run_available(stream_feed(spark, base_dir, "web_reports", max_files_per_trigger),
-                  _persisted(process), out + "/_checkpoint")
+                  process, out + "/_checkpoint")
     schema = web_source_rows(spark.createDataFrame([], RAW_SCHEMAS["web_reports"])).schema
     rows = _read_or_empty(spark, table, schema).where("pos IS NOT NULL")  # without: a fetch that came back empty
     return rows.groupBy("date", "source").agg(F.sum("sessions").cast("long").alias("sessions"),
@@ -162,7 +154,7 @@ def ads_stream_latest(spark: SparkSession, base_dir: str, out_dir: str | None =
         upsert_partitions(spark, table, ads_src.valid_rows(batch, "keyword"), "date", reduce)
 
     run_available(stream_feed(spark, base_dir, "ad_report_rows", max_files_per_trigger),
-                  _persisted(process), out + "/_checkpoint")
+                  process, out + "/_checkpoint")
     schema = ads_src.valid_rows(spark.createDataFrame([], RAW_SCHEMAS["ad_report_rows"]), "keyword").schema
     state = _read_or_empty(spark, table, schema)
     return ads_src.derive_metrics(state, "keyword").select(*ADS_STREAM_COLUMNS)

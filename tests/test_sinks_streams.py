@@ -104,6 +104,25 @@ def test_an_empty_newer_web_fetch_clears_the_older_one_in_either_order(spark, sc
         assert got.count() == (1 if len(parts) == 1 else 0)
 
 
+def test_streams_keep_no_whole_batch_in_memory(spark, scratch, monkeypatch):
+    cached, held = spark.sparkContext._jsc.getPersistentRDDs, []
+
+    def upsert(*args, **kwargs):
+        days = sinks.upsert_partitions(*args, **kwargs)
+        held.append(set(cached()) - before)
+        return days
+
+    before = set(cached())
+    monkeypatch.setattr(streams, "upsert_partitions", upsert)
+    pages = [report(i, "source", "2024-07-01", "2024-07-01", "2024-07-02T00:00:00", ["date", "sessionSource"],
+                    ["sessions", "totalRevenue"], [(["20240701", "google"], ["3", "100"])]) for i in (1, 1, 2)]
+    base = _split_feed(spark, scratch, "web_reports", [pages])
+    assert [r.sessions for r in streams.web_sessions_stream(spark, base, str(scratch / "web_uncached")).collect()] == [6]
+    base = _split_feed(spark, scratch, "pos_payments", [[payment("a", "2024-07-01T01:00:00.000Z", 1000, "2024-07-01T20:00:00")]])
+    assert streams.payments_stream_daily(spark, base, str(scratch / "pay_uncached")).count() == 1
+    assert held == [set(), set()]
+
+
 def test_newest_csv_snapshot_is_read(spark, scratch):
     out = str(scratch / "snapshots")
     schema = "id bigint, v string"
