@@ -20,8 +20,9 @@ SOURCE_FAMILIES = ["direct", "instagram", "google"]
 
 
 def with_overall(per_source: DataFrame, **figures: Column) -> DataFrame:
-    """Attach figures over all sources, such as the best one's sessions, to each row: one row is broadcast."""
-    return per_source.crossJoin(F.broadcast(per_source.agg(*(c.alias(name) for name, c in figures.items()))))
+    """Attach figures over all sources, such as the best one's sessions, to each row, as a scalar subquery."""
+    overall = per_source.select(F.struct(*(c.alias(name) for name, c in figures.items()))).scalar()
+    return per_source.withColumns({name: overall[name] for name in figures})
 
 
 def _money_sum(c: str | Column) -> Column:
