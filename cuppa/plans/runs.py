@@ -9,6 +9,8 @@ newest-version shuffles run once per run instead of once per output.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from cuppa.operators import content, recommend, sales, traffic
 from cuppa.plans.catalog import open_catalog
 from cuppa.sources import files
 from cuppa.sources.schemas import ORDER_SNAPSHOT
-from cuppa.sources.sinks import run_stamp, write_csv_snapshot, write_table
+from cuppa.sources.sinks import run_side_by_side, run_stamp, write_csv_snapshot, write_table
 from cuppa.streaming.runner import output_dir
 
 
@@ -117,15 +119,17 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
     """
     c = open_catalog(spark, base_dir)
     out = output_dir(spark, "dashboard", out_dir)
-    orders, pays, ws, wp, wq, camp, kw, lines = _persist(
-        c.order_totals, c.payment_amounts, c.web_source, c.web_page, c.web_search, c.ads_campaign,
+    inputs = orders, pays, ws, wp, wq, wc, camp, kw, lines = _persist(
+        c.order_totals, c.payment_amounts, c.web_source, c.web_page, c.web_search, c.web_campaign, c.ads_campaign,
         c.ads_keyword, c.sale_lines)
+    run_side_by_side(spark, (df.count for df in inputs))  # computed once, before panels ask for them at the same time
     ws_sel = ws.filter(F.col("source").isin(list(sources))) if sources else ws
     yoy_end = F.lit(end).cast("date") if end is not None else c.last_order_date()
     yoy_start = F.lit(start).cast("date") if start is not None else F.date_sub(yoy_end, 29)
-    rollup = filter_range(c.campaign_rollup, "date", start, end)
+    rollup, = _persist(filter_range(c.campaign_rollup, "date", start, end))
     revenue = traffic.source_revenue(ws_sel, start, end)
-    engagement = traffic.source_engagement(ws_sel, wp, wq, start, end)
+    engagement, = _persist(traffic.source_engagement(ws_sel, wp, wq, start, end))
+    run_side_by_side(spark, [rollup.count, engagement.count])
     pages = content.page_performance(wp, start, end)
     terms = content.search_term_value(wq, start, end)
     products = sales.product_sales(filter_range(lines, "business_date", start, end))
@@ -148,16 +152,13 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, start=None, end=None,
         "campaign_summary": ads_ops.campaign_summary(camp, start, end),
         "keyword_summary": ads_ops.keyword_summary(kw, start, end),
         "high_roas_keywords": ads_ops.high_roas_keywords(ads_ops.keyword_summary(kw, start, end)),
-        "bridge_summary": ads_ops.bridge_summary(filter_range(c.web_campaign, "date", start, end)),
+        "bridge_summary": ads_ops.bridge_summary(filter_range(wc, "date", start, end)),
         "daily_ad_performance": ads_ops.daily_ad_performance(rollup),
         "blended_roas": ads_ops.blended_roas(rollup, start, end),
     }
-    written = []
-    for name, df in panels.items():
-        path = f"{out}/{name}"
-        write_table(df, path)
-        written.append((name, path))
-    _release(orders, pays, ws, wp, wq, camp, kw, lines)
+    written = [(name, f"{out}/{name}") for name in panels]
+    run_side_by_side(spark, (partial(write_table, panels[name], path) for name, path in written))
+    _release(*inputs, rollup, engagement)
     listing = [spark.read.parquet(p).select(F.lit(n).alias("panel"), F.count("*").alias("rows"),
                                             F.lit(p).alias("path")) for n, p in written]
     result = listing[0]

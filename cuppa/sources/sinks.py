@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def run_side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]], at_once: int = 4) -> None:
+    """Run writes or counts that don't depend on each other, a few at once: the last tasks of one leave cores for the next."""
+    with ThreadPoolExecutor(at_once) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+            done.result()
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """Read a written table with a known schema; None when it does not exist yet."""
     try:

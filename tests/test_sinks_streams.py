@@ -123,6 +123,17 @@ def test_streams_keep_no_whole_batch_in_memory(spark, scratch, monkeypatch):
     assert held == [set(), set()]
 
 
+def test_writes_run_at_the_same_time_and_their_errors_are_raised(spark):
+    import threading
+    import pytest
+    meet, done = threading.Barrier(2, timeout=20), []
+    sinks.run_side_by_side(spark, [lambda: done.append(meet.wait())] * 2)
+    assert sorted(done) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        sinks.run_side_by_side(spark, [lambda: 1 / 0, lambda: done.append(2)])
+    assert done[-1] == 2
+
+
 def test_newest_csv_snapshot_is_read(spark, scratch):
     out = str(scratch / "snapshots")
     schema = "id bigint, v string"
