@@ -10,7 +10,7 @@ quarantine table with the rule they break. Running a load again changes nothing.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from cuppa.operators import attribution
 from cuppa.plans.catalog import Catalog, TableCatalog
 from cuppa.sources import ad_files
 from cuppa.sources import payments as payments_src
-from cuppa.sources.sinks import latest_rows, read_table, replace_days, run_stamp, upsert_partitions, write_table
+from cuppa.sources.sinks import (latest_rows, read_table, replace_days, run_side_by_side, run_stamp, upsert_partitions,
+                                 write_table)
 from cuppa.streaming.runner import output_dir
 
 #: Tables kept current by id, with what tells the rows of one version apart.
@@ -31,12 +32,13 @@ _REPLACED = ("web_source", "web_page", "web_search", "web_campaign", "ads_campai
 
 
 def write_typed_table(spark: SparkSession, base_dir: str, name: str, out: str, start=None, end=None,
-                      replace: bool = False) -> None:
+                      replace: bool = False, catalog: Catalog | None = None) -> None:
     """Write one typed table of the landing folder ``base_dir`` under ``out``.
 
     With ``replace``, orders and payments take over the requested days as the other tables do, instead of by id.
+    A ``catalog`` of the same folder lets several writes share its persisted tables.
     """
-    c, path = Catalog(spark, base_dir), f"{out}/{name}"
+    c, path = catalog or Catalog(spark, base_dir), f"{out}/{name}"
     if name in _UPSERTED:
         rows = c.order_lines if name == "order_lines" else payments_src.payments(c.raw.pos_payments, c.zone, with_fetch=True)
         rows = filter_range(rows, "business_date", start, end)
@@ -169,8 +171,14 @@ def load_tables(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     jobs accept ``out_dir`` in place of a landing folder.
     """
     out = output_dir(spark, "tables", out_dir)
-    for name in (*LOADED, "ads_rejects", "product_history"):
-        write_typed_table(spark, base_dir, name, out, start, end, replace=True)
+    c = Catalog(spark, base_dir)
+    shared = [c.ads_campaign.persist(), c.web_campaign.persist(), c.store_sales.persist()]  # the rollup needs them again
+    try:
+        run_side_by_side(spark, (partial(write_typed_table, spark, base_dir, name, out, start, end, replace=True, catalog=c)
+                                 for name in (*LOADED, "ads_rejects", "product_history")))
+    finally:
+        for df in shared:
+            df.unpersist()
     tables = TableCatalog(spark, out)
     counts = []
     for name, load in LOADED.items():
