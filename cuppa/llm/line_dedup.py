@@ -293,7 +293,10 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
     result.
     """
     repeats = staged(repeated_lines(docs, threshold, shingle_words), "removed")
-    touched = KeyFilter.of(repeats.select("doc_id"))
+    cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("text_id").alias("_repeat_text"),
+                          F.col("removed").alias("_repeat_lines"))
+    doc_id = F.col("doc_id").cast("long")
+    same_text = (doc_id == F.col("_repeat_doc")) & (_text_id() == F.col("_repeat_text"))
 
     @F.pandas_udf("string")
     def cut(text, removed):
@@ -303,16 +306,16 @@ def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle_word
                           for t, r in zip(text, removed) for set_of in [set(() if r is None else r.tolist())]],
                          dtype=object)
 
-    flagged = docs.withColumn("_may_change", touched.column(F.col("doc_id").cast("long")))
-    others = [c for c in docs.columns if c != "text"]
-    same = flagged.where("NOT _may_change").select(*others, F.col("text").cast("string").alias("text"),
-                                                   F.lit(0).alias("removed_lines"))
-    cuts = repeats.select(F.col("doc_id").alias("_repeat_doc"), F.col("text_id").alias("_repeat_text"),
-                          F.col("removed").alias("_repeat_lines"))
+    cut = cut.asNondeterministic()  # else a filter on the new text would run it a second time
+    # Every Python function of a task is a process with its own memory, so where tasks cut lines nothing else needs one.
     if (repeats.agg(F.sum(F.size("removed") + 10)).first()[0] or 0) <= BROADCAST_ENTRIES:
         cuts = F.broadcast(cuts)  # spares the texts a shuffle
-    same_text = (F.col("doc_id").cast("long") == F.col("_repeat_doc")) & (_text_id() == F.col("_repeat_text"))
-    joined = flagged.where("_may_change").join(cuts, same_text, "left")
+        untouched, joined = docs.join(cuts, same_text, "left_anti"), docs.join(cuts, same_text)
+    else:
+        may_change = KeyFilter.of(repeats.select("doc_id")).column(doc_id)
+        untouched, joined = docs.where(~may_change), docs.where(may_change).join(cuts, same_text, "left")
+    others = [c for c in docs.columns if c != "text"]
+    same = untouched.select(*others, F.col("text").cast("string").alias("text"), F.lit(0).alias("removed_lines"))
     changed = joined.select(*others, cut(F.col("text").cast("string"), "_repeat_lines").alias("text"),
                             F.coalesce(F.size("_repeat_lines"), F.lit(0)).alias("removed_lines"))
     return same.unionAll(changed).select(*docs.columns, "removed_lines")

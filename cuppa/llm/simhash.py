@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuppa.llm.components import smallest_reachable
-from cuppa.llm.shared import staged
+from cuppa.llm.shared import KeyFilter, staged
 
 _SEED = 42
 #: Shingles whose bits are added up at once.
@@ -169,9 +169,12 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
         groups.select(F.col("doc_id").alias("_text_id"), "component_id").distinct(), "_text_id"), "members")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), *keys)
     firsts = members.groupBy("component_id").agg(F.min(place).alias("first"))
-    kept = members.join(firsts, "component_id").withColumn("stays", place == F.col("first"))
-    among = lambda rows: rows.select(F.col("doc_id").alias("_id"), F.col("_text_id").alias("_hash"))
+    judged = members.join(firsts, "component_id").withColumn("leaves", place != F.col("first"))
+    touched = staged(judged.where("leaves OR count > 1").select(*keys, "leaves"), "touched")
+    # Most texts stay as they are and where they are; only those that may leave or stand twice are shuffled.
+    key = F.xxhash64(*keys)
+    may_change = KeyFilter.of(touched.select(key.alias("key"))).column(key)
+    leaving = touched.where("leaves").select(F.col("doc_id").alias("_id"), F.col("_text_id").alias("_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_id") == F.col("_hash"))
-    once = texts.join(among(kept.where("NOT stays OR count > 1")), same, "left_anti")
-    again = texts.join(among(kept.where("stays AND count > 1")), same, "left_semi").dropDuplicates(keys)
-    return once.unionAll(again).select(*docs.columns)
+    checked = texts.where(may_change).dropDuplicates(keys).join(leaving, same, "left_anti")
+    return texts.where(~may_change).unionAll(checked).select(*docs.columns)

@@ -128,6 +128,21 @@ def test_texts_that_share_an_id_keep_their_own_lines(spark):
         (1, line), (2, "first text of its own here"), (2, "short\nsecond text with a line of its own")]
 
 
+def test_tasks_that_cut_lines_run_one_python_function(spark):
+    rows = [(i, f"a line that stands in every text\nand one of its own {i}") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.cut_repeated_lines(spark, docs, "")  # looks at the new texts once more
+    assert got._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert {r.doc_id: r.text for r in got.collect()} == _without_repeats(rows)
+
+
+def test_many_repeats_are_cut_without_a_broadcast(spark, monkeypatch):
+    docs = documents(spark)
+    expected = _without_repeats([(r.doc_id, r.text) for r in docs.orderBy("doc_id").collect()])
+    monkeypatch.setattr(line_dedup, "BROADCAST_ENTRIES", 0)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()} == expected
+
+
 def test_long_candidate_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_BLOCK_ENTRIES", 1024)
     base = texts()[34].split("\n")[1].split()

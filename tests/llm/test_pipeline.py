@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cuppa.llm.decontamination import without_contaminated
 from cuppa.llm.simhash import fingerprint, without_near_duplicates
@@ -50,6 +52,22 @@ def test_one_row_of_every_group_of_near_duplicates_stays(spark):
     assert without_near_duplicates(empty(spark)).count() == 0
 
 
+def test_texts_without_near_duplicates_are_not_shuffled(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 40)) for i in range(60)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows + [(90, rows[0][1])] + rows[1:2], 6), "doc_id long, text string")
+    place = F.spark_partition_id().alias("place")
+    before = {r.doc_id: r.place for r in docs.select("doc_id", place).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large for it
+    try:
+        after = without_near_duplicates(docs).select("doc_id", place).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.doc_id for r in after) == list(range(60))
+    assert all(r.place == before[r.doc_id] for r in after if r.doc_id > 1)
+
+
 def test_a_clean_text_is_kept_whatever_its_id(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     rows = [(1, "x " + passage, None, 1, None, None), (1, "clean", None, 1, None, None), (None, passage, None, 1, None, None),
