@@ -26,6 +26,8 @@ from cuppa.llm.tokenize import word_tokenizer
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces whose ranks are counted in one task.
 _RANK_ROWS = 500_000
+#: Text bytes tokenised at once. Each different word in them is merged once, so more bytes are less work a text.
+_STEP_BYTES = 1 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1,
@@ -36,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, e
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = word_tokenizer(tokenizer_file), end_id.to_bytes(4, "little")
-        for batch in text_steps(batches):
+        for batch in text_steps(batches, step_bytes=_STEP_BYTES):
             rows: list[tuple] = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode_batch(batch["text"].to_pylist())):
                 ids += end

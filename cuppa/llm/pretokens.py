@@ -43,7 +43,7 @@ _BLOCK = 256
 
 
 @lru_cache(maxsize=1)
-def _code_point_classes() -> np.ndarray:
+def code_point_classes() -> np.ndarray:
     kinds = {"L": LETTER, "N": NUMBER}
     table = np.full(0x110000, OTHER, np.uint8)  # no letters or numbers from plane 4 on
     table[:0x40000] = [kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x40000)]
@@ -54,12 +54,6 @@ def _code_point_classes() -> np.ndarray:
     return table
 
 
-def character_set(kind: int) -> str:
-    """The letters or numbers as ranges for a character set of a regular expression."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], _code_point_classes() == kind, [False]]).astype(np.int8)))
-    return "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in edges.reshape(-1, 2).tolist())
-
-
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
     """For class c and state s, at ``8 * c + s``: the next state, and whether a piece begins at the character."""
     to, begins = np.zeros((9, 8), np.uint8), np.ones((9, 8), bool)
@@ -79,7 +73,7 @@ _NEXT, _BEGINS = _automaton()
 
 def character_classes(points: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     """The class of every code point; ``text_ends`` are the places of the characters that separate texts."""
-    classes = _code_point_classes()[points]
+    classes = code_point_classes()[points]
     classes[text_ends] = TEXT_END
     white = np.flatnonzero(classes == GAP)
     after = classes[white + 1]  # the last character of all ends a text, so there is always a next one

@@ -1,6 +1,7 @@
 """Packing: tokens as the tokenizer gives them, gapless sequences, and few of them."""
 
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 from cuppa.llm.jobs import word_vocabulary
 from cuppa.llm.packing import fullest_combination, pack_documents, plan_packing
+from cuppa.llm.tokenize import WordTokenizer
 from tests.llm.rows import documents, empty
 
 
@@ -33,6 +35,33 @@ def test_pieces_are_whole_texts_and_fill_sequences(spark):
     assert os.path.basename(word_vocabulary()) == "word_bpe_49k.json"
 
 
+def test_word_endings_and_white_space_as_the_library_has_them():
+    parts = ["'", "'s", "'re", "'ll", "'v", "'S", "s", "e", "l", "ab", "1", "23", "½", "é", "a\u0301", "漢", "😀", " ", "\n",
+             "\x1d", "\x85", "\u3000", "\u200b", "-", "--", ".", "Σ", "\0", "x" * 60]
+    rng = np.random.default_rng(7)
+    texts = [None, "", " ", *("".join(rng.choice(parts, n)) for n in rng.integers(1, 25, 2000))]  # made up for this test
+    library = Tokenizer.from_file(word_vocabulary())
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(word_vocabulary()).encode_batch(texts)]
+    assert got == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_tokenising_makes_no_python_calls_per_word():
+    tokenizer, rng = WordTokenizer(word_vocabulary()), np.random.default_rng(11)
+
+    def calls(words: int) -> int:
+        text = " ".join("".join(word) for word in rng.choice(list("aeinorst"), (words, 9)))  # made up for this test
+        seen = []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            tokenizer.encode_batch([text])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(10)
+    assert calls(20_000) < 2 * calls(1_000)
+
+
 def test_fullest_combination_finds_the_best_sum():
     rng = np.random.default_rng(5)
     for _ in range(50):
